@@ -88,6 +88,7 @@ def write_shards(
     offset_col: str = "offset",
     ids_col: str = "ids",
     size_col: str = "shard_tokens",
+    store_col: str | None = None,
 ) -> DataFrame:
     """Write one .npy file per shard and return one row per written file.
 
@@ -98,19 +99,22 @@ def write_shards(
     task writes its shards under a temporary name and renames them when
     complete: a retried or speculative task rewrites identical bytes, and no
     reader ever sees half a file. Gaps or overlaps in the offsets fail the
-    task. Returns ``shard_id, file_name, n_tokens, n_bytes, ids_md5``; the
-    caller runs the action.
+    task. With ``store_col`` each store's shards go to the subfolder named
+    by its id. Returns ``[store_id,] shard_id, file_name, n_tokens, n_bytes,
+    ids_md5``; the caller runs the action.
     """
+    store = F.col(store_col) if store_col else F.lit(None).cast("long")
     ordered = pieces.select(
+        store.alias("store_id"),
         F.col(shard_col).alias("shard_id"),
         F.col(offset_col).alias("offset"),
         F.col(ids_col).alias("ids"),
         F.col(size_col).alias("shard_tokens"),
-    ).repartition("shard_id").sortWithinPartitions("shard_id", "offset")
+    ).repartition("store_id", "shard_id").sortWithinPartitions("store_id", "shard_id", "offset")
 
     def writer(batches):
         fsys, base = filesystem(folder)
-        out = {"shard_id": [], "file_name": [], "n_tokens": [], "n_bytes": [], "ids_md5": []}
+        out = {"store_id": [], "shard_id": [], "file_name": [], "n_tokens": [], "n_bytes": [], "ids_md5": []}
         state = None
 
         def finish(st):
@@ -119,6 +123,7 @@ def write_shards(
                 fsys.delete_file(st["tmp"])
                 raise ValueError(f"shard {st['shard']} has {st['digest'].n} of {st['total']} tokens")
             fsys.move(st["tmp"], st["path"])
+            out["store_id"].append(st["store"])
             out["shard_id"].append(st["shard"])
             out["file_name"].append(st["name"])
             out["n_tokens"].append(st["total"])
@@ -126,20 +131,24 @@ def write_shards(
             out["ids_md5"].append(st["digest"].hexdigest())
 
         for batch in batches:
+            stores = batch.column("store_id").to_pylist()
             shards = batch.column("shard_id").to_pylist()
             offs = batch.column("offset").to_pylist()
             totals = batch.column("shard_tokens").to_pylist()
             for i, ids in _rows(batch, "ids"):
                 shard = shards[i]
-                if state is None or state["shard"] != shard:
+                if state is None or (state["store"], state["shard"]) != (stores[i], shard):
                     if state is not None:
                         finish(state)
                     name = f"{prefix}_{shard:05d}.npy"
-                    path = f"{base.rstrip('/')}/{name}"
+                    where = base.rstrip("/") if stores[i] is None else f"{base.rstrip('/')}/{stores[i]}"
+                    if stores[i] is not None:
+                        fsys.create_dir(where, recursive=True)
+                    path = f"{where}/{name}"
                     tmp = f"{path}.{uuid.uuid4().hex}.tmp"
                     stream = fsys.open_output_stream(tmp)
                     stream.write(npy_header(totals[i]))
-                    state = {"shard": shard, "name": name, "path": path, "tmp": tmp,
+                    state = {"store": stores[i], "shard": shard, "name": name, "path": path, "tmp": tmp,
                              "stream": stream, "total": int(totals[i]), "digest": _DigestState()}
                 if offs[i] != state["digest"].n:
                     raise ValueError(f"shard {shard}: fragment at {offs[i]}, expected {state['digest'].n}")
@@ -149,13 +158,14 @@ def write_shards(
             finish(state)
         yield pa.RecordBatch.from_pydict(
             out,
-            schema=pa.schema([("shard_id", pa.int64()), ("file_name", pa.string()), ("n_tokens", pa.int64()),
+            schema=pa.schema([("store_id", pa.int64()), ("shard_id", pa.int64()), ("file_name", pa.string()), ("n_tokens", pa.int64()),
                               ("n_bytes", pa.int64()), ("ids_md5", pa.string())]),
         )
 
-    return ordered.mapInArrow(
-        writer, "shard_id long, file_name string, n_tokens long, n_bytes long, ids_md5 string"
+    written = ordered.mapInArrow(
+        writer, "store_id long, shard_id long, file_name string, n_tokens long, n_bytes long, ids_md5 string"
     )
+    return written if store_col else written.drop("store_id")
 
 
 def store_file_uri(folder: str, name: str) -> str:
