@@ -109,15 +109,17 @@ def global_offsets(
     key: str,
     sizes: Sequence[tuple[str | Column, str]],
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    order_cols: Sequence[str] | None = None,
 ) -> DataFrame:
     """Exclusive running sums over the whole table in ``key`` order.
 
-    ``key`` must be unique. The result does not depend on partitioning. The
-    input is read several times (count, sketch, totals, windows), so pass a
+    ``key`` must be unique, or ``order_cols`` (whose first column is
+    ``key``) must be. The result does not depend on partitioning. The input
+    is read several times (count, sketch, totals, windows), so pass a
     materialized table.
     """
     bucketed, bound = quantile_buckets(df, key, "_bucket", rows_per_bucket=rows_per_bucket)
-    out = running_totals(bucketed, sizes, [key], (), "_bucket", coarse_bound=bound)
+    out = running_totals(bucketed, sizes, list(order_cols or [key]), (), "_bucket", coarse_bound=bound)
     return out.drop("_bucket")
 
 

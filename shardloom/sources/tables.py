@@ -123,3 +123,24 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
+
+
+def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` of ``folder`` as a file stream with its declared schema.
+
+    A table that is a folder of part files streams file by file; a table
+    stored as one ``<name>.parquet`` file is picked out of ``folder`` with
+    a glob filter.
+    """
+    from pyarrow import fs as pafs
+
+    from shardloom.sources.files import filesystem
+
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    path = table_path(folder, name)
+    fsys, local = filesystem(path)
+    if fsys.get_file_info(local).type == pafs.FileType.Directory:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

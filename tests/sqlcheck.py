@@ -1,5 +1,6 @@
 """Compare a Spark result with a DuckDB statement over the same Parquet tables."""
 
+import datetime
 import math
 
 import duckdb
@@ -26,6 +27,8 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "isoformat"):
+        if getattr(v, "tzinfo", None) is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     return v
 
