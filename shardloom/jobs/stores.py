@@ -24,13 +24,19 @@ class StoreView:
         self.spark = spark
         self.folder = folder
         self.raw = read_table(spark, folder, "shard_chunks")
-        self.chunks = store_ops.shard_file_chunks(self.raw)
-        self.catalog = store_ops.shard_catalog(self.chunks)
+        self.sizes = store_ops.chunk_sizes(self.raw)
+        self.catalog = store_ops.shard_catalog(self.sizes)
         self.lengths = store_ops.store_lengths(self.catalog)
+        self.starts = store_ops.chunk_starts(self.sizes, self.catalog)
+
+    @property
+    def chunks(self) -> DataFrame:
+        """Deduplicated shard-file chunks with their ids (one shuffle of the token arrays)."""
+        return store_ops.shard_file_chunks(self.raw)
 
     @property
     def positions(self) -> DataFrame:
-        return store_ops.chunk_positions(self.chunks, self.catalog)
+        return store_ops.chunk_positions(self.chunks, self.starts)
 
     def manifests(self) -> DataFrame:
         return audits.current_manifests(read_table(self.spark, self.folder, "store_manifests"))
@@ -51,13 +57,13 @@ def shard_offsets(spark: SparkSession, folder: str) -> DataFrame:
 def token_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Single-position reads answered from the stores."""
     v = StoreView(spark, folder)
-    return store_ops.token_lookup(read_table(spark, folder, "token_requests"), v.positions, v.lengths)
+    return store_ops.token_lookup(read_table(spark, folder, "token_requests"), v.raw, v.starts, v.lengths)
 
 
 def token_range(spark: SparkSession, folder: str) -> DataFrame:
     """Range reads across shard edges, wrapping at the end of the store."""
     v = StoreView(spark, folder)
-    return store_ops.token_range(read_table(spark, folder, "token_requests"), v.positions, v.lengths)
+    return store_ops.token_range(read_table(spark, folder, "token_requests"), v.raw, v.starts, v.lengths)
 
 
 def token_requests_validate(spark: SparkSession, folder: str) -> DataFrame:

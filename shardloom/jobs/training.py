@@ -205,10 +205,24 @@ def plan_training_batches(spark: SparkSession, folder: str, output: str | None =
     return plan.select("run_id", "stage_name", "step", "rank", "micro_batch", "slot", "position", "sample_id")
 
 
+def write_batches(batches: DataFrame, path: str) -> None:
+    """Write batches partitioned by run, rank and step.
+
+    Run and rank are folders (one per data-parallel rank, so a trainer rank
+    reads only its own); steps are range-partitioned and sorted inside a
+    rank's files, so a reader streams them in step order and prunes by
+    Parquet statistics. A folder per step would create steps x ranks tiny
+    files per run.
+    """
+    ordered = batches.repartitionByRange("run_id", "rank", "step").sortWithinPartitions(
+        "run_id", "rank", "step", "micro_batch", "slot")
+    ordered.write.partitionBy("run_id", "rank").parquet(path)
+
+
 def materialize_batches(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fill the plan with tokens: inputs and labels per rank, micro-batch and step.
 
-    The batches are written partitioned by run, step and rank.
+    The batches are written with ``write_batches``.
     """
     v = TrainingView(spark, folder)
     plan = write_plan(plan_rows(v), new_scratch_dir(spark, "plan"))
@@ -217,13 +231,13 @@ def materialize_batches(spark: SparkSession, folder: str, output: str | None = N
     batches = plan.join(samples, ["store_id", "sequence_length", "sample_id"]).select(
         "run_id", "stage_name", "step", "rank", "micro_batch", "slot", "sample_id", "input_md5", "label_md5")
     path = output or new_scratch_dir(spark, "batches")
-    batches.write.partitionBy("run_id", "step", "rank").parquet(path)
+    write_batches(batches, path)
     schema = T.StructType([
-        T.StructField("stage_name", T.StringType()), T.StructField("micro_batch", T.LongType()),
+        T.StructField("stage_name", T.StringType()), T.StructField("step", T.LongType()),
+        T.StructField("micro_batch", T.LongType()),
         T.StructField("slot", T.IntegerType()), T.StructField("sample_id", T.LongType()),
         T.StructField("input_md5", T.StringType()), T.StructField("label_md5", T.StringType()),
-        T.StructField("run_id", T.LongType()), T.StructField("step", T.LongType()),
-        T.StructField("rank", T.IntegerType()),
+        T.StructField("run_id", T.LongType()), T.StructField("rank", T.IntegerType()),
     ])
     out = spark.read.schema(schema).parquet(path)
     return out.select("run_id", "stage_name", "step", "rank", "micro_batch", "slot", "sample_id",

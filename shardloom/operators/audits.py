@@ -66,10 +66,10 @@ def store_audit(shard_chunks: DataFrame, catalog: DataFrame, chunks: DataFrame,
     partial = shard_chunks.where(~is_shard_file(F.col("file_name"))).groupBy("store_id").agg(
         F.countDistinct("file_name").cast("long").alias("partial_files")
     )
-    ids = chunks.select("store_id", F.explode("ids").alias("id"))
-    id_stats = ids.groupBy("store_id").agg(
-        F.max("id").cast("long").alias("max_id"),
-        F.count(F.when((F.col("id") < 0) | (F.col("id") >= F.lit(vocab_size)), 1)).cast("long").alias("out_of_vocab"),
+    outside = F.size(F.filter("ids", lambda x: (x < 0) | (x >= F.lit(vocab_size))))
+    id_stats = chunks.groupBy("store_id").agg(
+        F.max(F.array_max("ids")).cast("long").alias("max_id"),
+        F.sum(outside).cast("long").alias("out_of_vocab"),
     )
     valid = manifests.where("valid").select("store_id", F.col("num_shards").alias("m_shards"),
                                             F.col("total_tokens").alias("m_tokens"))
@@ -137,14 +137,14 @@ def vocab_range_audit(runs: DataFrame, chunks: DataFrame, manifests: DataFrame)
     """Per run: stored ids against the run's vocabulary and EOS.
 
     ``run_id, store_id, vocab_size, max_id, out_of_range, eos_matches, ok``.
-    Ids are compared per (store, vocabulary) after a map-side combine, so a
-    store read by many runs is scanned once per distinct vocabulary.
+    Ids are checked per chunk with array functions (no row per token) and
+    summed per (store, vocabulary) after a map-side combine.
     """
     vocabs = runs.select("store_id", "vocab_size").distinct()
-    ids = chunks.select("store_id", F.explode("ids").alias("id")).join(vocabs, "store_id")
-    stats = ids.groupBy("store_id", "vocab_size").agg(
-        F.max("id").cast("long").alias("max_id"),
-        F.count(F.when((F.col("id") < 0) | (F.col("id") >= F.col("vocab_size")), 1)).cast("long").alias("out_of_range"),
+    outside = F.size(F.filter("ids", lambda x: (x < 0) | (x >= F.col("vocab_size"))))
+    stats = chunks.join(vocabs, "store_id").groupBy("store_id", "vocab_size").agg(
+        F.max(F.array_max("ids")).cast("long").alias("max_id"),
+        F.sum(outside).cast("long").alias("out_of_range"),
     )
     valid = manifests.where("valid").select("store_id", F.col("eos_token_id").alias("m_eos"))
     out = runs.join(stats, ["store_id", "vocab_size"], "left").join(valid, "store_id", "left")

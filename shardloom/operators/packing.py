@@ -20,13 +20,18 @@ TOKENS_PER_SHARD = 100_000_000
 TARGET_TOKENS = 2_000_000_000
 
 
-def stream_offsets(tokens: DataFrame, order_col: str = "doc_id") -> DataFrame:
-    """Add ``start``: the sum of ``n_tokens`` of all documents earlier in order.
+def stream_offsets(tokens: DataFrame, order_col: str = "doc_id", with_ordinal: bool = False) -> DataFrame:
+    """Narrow placement: ``order_col, start`` (and ``ordinal``) from ``n_tokens``.
 
-    ``order_col`` must be unique. The input is read several times; pass a
+    ``start`` is the sum of ``n_tokens`` of all documents earlier in order.
+    Only the key and length take part, so the running-sum windows sort a
+    few bytes per document whatever the documents' sizes. ``order_col``
+    must be unique; the input is read several times, so pass a
     materialized table. The result does not depend on partitioning.
     """
-    return global_offsets(tokens, order_col, [("n_tokens", "start")])
+    sizes = [("n_tokens", "start")] + ([(F.lit(1), "ordinal")] if with_ordinal else [])
+    placed = global_offsets(tokens.select(order_col, "n_tokens"), order_col, sizes)
+    return placed.drop("n_tokens")
 
 
 def cut_windows(

@@ -16,6 +16,8 @@ from shardloom.functions import is_shard_file, shard_number
 from shardloom.operators.digest import ordered_digest
 from shardloom.operators.offsets import grouped_offsets
 
+CHUNK_KEY = ["store_id", "file_name", "chunk_no"]
+
 # Width of the join blocks for reads; a chunk of up to BLOCK ids touches at
 # most two blocks.
 BLOCK = 4096
@@ -29,10 +31,20 @@ def shard_file_chunks(shard_chunks: DataFrame) -> DataFrame:
     writes are identical rows and collapse in a partial aggregate.
     """
     files = shard_chunks.where(is_shard_file(F.col("file_name")))
-    dedup = files.groupBy("store_id", "file_name", "chunk_no").agg(F.first("ids").alias("ids"))
+    dedup = files.groupBy(*CHUNK_KEY).agg(F.first("ids").alias("ids"))
     return dedup.withColumn("n", F.size("ids").cast("long"))
 
 
+def chunk_sizes(shard_chunks: DataFrame) -> DataFrame:
+    """``store_id, file_name, chunk_no, n`` of shard-file chunks, without moving ids.
+
+    The length is taken on the scan side, so the shuffle that removes
+    repeated chunks carries four small columns instead of token arrays.
+    """
+    files = shard_chunks.where(is_shard_file(F.col("file_name")))
+    return files.groupBy(*CHUNK_KEY).agg(F.max(F.size("ids")).cast("long").alias("n"))
+
+
 def shard_catalog(chunks: DataFrame) -> DataFrame:
     """One row per shard file: ``store_id, file_name, shard_no, shard_index, n_tokens, start, end, store_tokens``.
 
@@ -61,21 +73,28 @@ def store_lengths(catalog: DataFrame) -> DataFrame:
     return catalog.groupBy("store_id").agg(F.sum("n_tokens").cast("long").alias("T"))
 
 
-def chunk_positions(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Chunks with their place in the store stream.
+def chunk_starts(sizes: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Narrow chunk placement: ``store_id, file_name, chunk_no, shard_index, shard_start, cstart, n``.
 
-    ``store_id, file_name, shard_index, shard_start, chunk_no, cstart, n, ids``
-    where ``cstart`` is the stream position of the chunk's first id. The
-    in-file running sum is computed in buckets of 1024 chunks, so a huge
-    file is not one window task.
+    ``cstart`` is the stream position of the chunk's first id. The in-file
+    running sum is computed in buckets of 1024 chunks, so a huge file is
+    not one window task.
     """
-    in_file = grouped_offsets(chunks, ["store_id", "file_name"], "chunk_no", [("n", "in_file")])
+    in_file = grouped_offsets(sizes, ["store_id", "file_name"], "chunk_no", [("n", "in_file")])
     cat = catalog.select("store_id", "file_name", "shard_index", F.col("start").alias("shard_start"))
-    joined = in_file.join(cat, ["store_id", "file_name"])
-    return joined.select(
-        "store_id", "file_name", "shard_index", "shard_start", "chunk_no",
-        (F.col("shard_start") + F.col("in_file")).alias("cstart"), "n", "ids",
-    )
+    return in_file.join(cat, ["store_id", "file_name"]).select(
+        *CHUNK_KEY, "shard_index", "shard_start", (F.col("shard_start") + F.col("in_file")).alias("cstart"), "n")
+
+
+def chunk_positions(chunks: DataFrame, starts: DataFrame) -> DataFrame:
+    """Deduplicated chunks with their ids and stream placement.
+
+    ``store_id, file_name, shard_index, shard_start, chunk_no, cstart, n, ids``.
+    The join runs along the chunk-key partitioning the deduplication
+    already produced, so token arrays are shuffled once.
+    """
+    joined = chunks.drop("n").join(starts, CHUNK_KEY)
+    return joined.select("store_id", "file_name", "shard_index", "shard_start", "chunk_no", "cstart", "n", "ids")
 
 
 def shard_scan(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -90,13 +109,25 @@ def _chunk_blocks(positions: DataFrame) -> DataFrame:
     """Each non-empty chunk once per join block it touches."""
     first = F.floor(F.col("cstart") / F.lit(BLOCK)).cast("long")
     last = F.floor((F.col("cstart") + F.col("n") - 1) / F.lit(BLOCK)).cast("long")
-    return positions.where(F.col("n") > 0).select(
-        "store_id", "shard_index", "shard_start", "cstart", "n", "ids",
-        F.explode(F.sequence(first, last)).alias("block"),
-    )
+    cols = [c for c in positions.columns if c in ("store_id", "file_name", "chunk_no", "shard_index",
+                                                    "shard_start", "cstart", "n", "ids")]
+    return positions.where(F.col("n") > 0).select(*cols, F.explode(F.sequence(first, last)).alias("block"))
+
+
+def chunks_for_blocks(shard_chunks: DataFrame, starts: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Deduplicated chunks (with ids and placement) that touch the wanted ``store_id, block`` pairs.
+
+    Reads find their chunks on the narrow placement first; only those
+    chunks' ids are shuffled, not the whole store.
+    """
+    wanted = _chunk_blocks(starts).join(blocks.distinct(), ["store_id", "block"], "left_semi").select(
+        *CHUNK_KEY).distinct()
+    files = shard_chunks.where(is_shard_file(F.col("file_name"))).join(wanted, CHUNK_KEY, "left_semi")
+    chunks = files.groupBy(*CHUNK_KEY).agg(F.first("ids").alias("ids"))
+    return chunk_positions(chunks, starts)
 
 
-def token_lookup(requests: DataFrame, positions: DataFrame, lengths: DataFrame) -> DataFrame:
+def token_lookup(requests: DataFrame, shard_chunks: DataFrame, starts: DataFrame, lengths: DataFrame) -> DataFrame:
     """Single-position reads: ``request_id, store_id, shard_index, local, token``.
 
     Requests with length null or 1 at 0 <= start < T are answered. The
@@ -108,6 +139,7 @@ def token_lookup(requests: DataFrame, positions: DataFrame, lengths: DataFrame)
         "request_id", "store_id", F.col("start").alias("pos"),
         F.floor(F.col("start") / F.lit(BLOCK)).cast("long").alias("block"),
     )
+    positions = chunks_for_blocks(shard_chunks, starts, reqs.select("store_id", "block"))
     hits = reqs.join(_chunk_blocks(positions), ["store_id", "block"]).where(
         (F.col("cstart") <= F.col("pos")) & (F.col("pos") < F.col("cstart") + F.col("n"))
     )
@@ -118,7 +150,7 @@ def token_lookup(requests: DataFrame, positions: DataFrame, lengths: DataFrame)
     )
 
 
-def range_pieces(requests: DataFrame, positions: DataFrame, lengths: DataFrame) -> DataFrame:
+def range_pieces(requests: DataFrame, shard_chunks: DataFrame, starts: DataFrame, lengths: DataFrame) -> DataFrame:
     """Pieces of range reads: ``request_id, store_id, length, req_offset, piece``.
 
     A read of ``length`` ids from ``start`` takes stream[(start + i) mod T]
@@ -148,7 +180,9 @@ def range_pieces(requests: DataFrame, positions: DataFrame, lengths: DataFrame)
         "*", F.explode(F.sequence(F.floor(F.col("a") / F.lit(BLOCK)).cast("long"),
                                   F.floor((F.col("b") - 1) / F.lit(BLOCK)).cast("long"))).alias("block")
     )
-    hits = seg.join(_chunk_blocks(positions).drop("shard_index", "shard_start"), ["store_id", "block"])
+    positions = chunks_for_blocks(shard_chunks, starts, seg.select("store_id", "block"))
+    hits = seg.join(_chunk_blocks(positions).drop("shard_index", "shard_start", "file_name", "chunk_no"),
+                    ["store_id", "block"])
     lo = F.greatest(F.col("a"), F.col("cstart"), F.col("block") * F.lit(BLOCK))
     hi = F.least(F.col("b"), F.col("cstart") + F.col("n"), (F.col("block") + 1) * F.lit(BLOCK))
     hits = hits.where(lo < hi)
@@ -159,13 +193,13 @@ def range_pieces(requests: DataFrame, positions: DataFrame, lengths: DataFrame)
     )
 
 
-def token_range(requests: DataFrame, positions: DataFrame, lengths: DataFrame) -> DataFrame:
+def token_range(requests: DataFrame, shard_chunks: DataFrame, starts: DataFrame, lengths: DataFrame) -> DataFrame:
     """Range reads: ``request_id, store_id, length, first_token, last_token, ids_md5``.
 
     Unknown stores, empty stores and lengths <= 0 give no row; a null length
     reads one token.
     """
-    pieces = range_pieces(requests, positions, lengths)
+    pieces = range_pieces(requests, shard_chunks, starts, lengths)
     digests = ordered_digest(pieces.select("request_id", "req_offset", "piece"),
                              ["request_id"], ["req_offset"], ids_col="piece")
     meta = pieces.select("request_id", "store_id", "length").dropDuplicates(["request_id"])

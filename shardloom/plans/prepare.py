@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from shardloom.functions import EOS_ID, VOCAB_SIZE
 from shardloom.operators import packing
-from shardloom.operators.offsets import global_offsets
 from shardloom.operators.tokenize import tokenize_word_hash, with_eos
 from shardloom.session import write_scratch_table
 from shardloom.sources.files import create_fresh_dir, join, read_bytes, write_bytes_atomic
@@ -121,7 +120,7 @@ def prepare_store(corpus: DataFrame, folder: str, settings: PrepareSettings = Pr
     """
     tokens = write_scratch_table(with_eos(tokenize_word_hash(corpus.select("doc_id", "text")), settings.eos_id),
                                  "prepare-tokens")
-    stream = global_offsets(tokens, "doc_id", [("n_tokens", "start")])
+    stream = tokens.join(packing.stream_offsets(tokens, "doc_id"), "doc_id")
     return write_store(stream, folder, settings)
 
 
@@ -162,5 +161,5 @@ def prepare_store_in_waves(corpus: DataFrame, folder: str, settings: PrepareSett
         if seen >= need:
             break
     tokens = spark.read.parquet(table)
-    stream = global_offsets(tokens, "doc_id", [("n_tokens", "start")])
+    stream = tokens.join(packing.stream_offsets(tokens, "doc_id"), "doc_id")
     return write_store(stream, folder, settings), waves

@@ -104,8 +104,10 @@ def pack_stream(stream: DataFrame, output: str, work: str, checkpoint: str,
         tok_folder = state.new_folder("tokens")
         toks.withColumn("_akey", F.unix_micros("arrived_at")).write.parquet(join(work, tok_folder))
         toks = spark.read.parquet(join(work, tok_folder))
-        placed = global_offsets(toks, "_akey", [("n_tokens", "start")], order_cols=["_akey", "doc_id"])
-        placed = placed.select("doc_id", (F.col("start") + F.lit(st["base"])).alias("start"), "n_tokens", "ids")
+        narrow = global_offsets(toks.select("_akey", "doc_id", "n_tokens"), "_akey", [("n_tokens", "start")],
+                                order_cols=["_akey", "doc_id"])
+        placed = toks.select("doc_id", "n_tokens", "ids").join(narrow.select("doc_id", "start"), "doc_id").select(
+            "doc_id", (F.col("start") + F.lit(st["base"])).alias("start"), "n_tokens", "ids")
         open_rows = placed if st["open"] is None else state.read([st["open"]], OPEN_SCHEMA).unionByName(placed)
         added = toks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
         base = st["base"] + int(added)

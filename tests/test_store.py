@@ -45,20 +45,22 @@ def _tiny_store(spark):
     rows.append((1, "s_00001.npy", 0, "<u4", stream[8:11]))
     rows.append((1, "s_00000.npy.tmp", 0, "<u4", [9, 9, 9]))
     raw = spark.createDataFrame(rows, "store_id long, file_name string, chunk_no int, dtype string, ids array<int>")
-    chunks = store_ops.shard_file_chunks(raw)
-    catalog = store_ops.shard_catalog(chunks)
-    return stream, chunks, catalog, store_ops.chunk_positions(chunks, catalog), store_ops.store_lengths(catalog)
+    sizes = store_ops.chunk_sizes(raw)
+    catalog = store_ops.shard_catalog(sizes)
+    starts = store_ops.chunk_starts(sizes, catalog)
+    positions = store_ops.chunk_positions(store_ops.shard_file_chunks(raw), starts)
+    return stream, raw, starts, catalog, positions, store_ops.store_lengths(catalog)
 
 
 def test_tiny_catalog_and_reads(spark):
-    stream, chunks, catalog, positions, lengths = _tiny_store(spark)
+    stream, raw, starts, catalog, positions, lengths = _tiny_store(spark)
     assert sorted((r.shard_index, r.start, r.end) for r in catalog.collect()) == [(0, 0, 8), (1, 8, 16), (2, 16, 24)]
     reqs = spark.createDataFrame([(1, 1, 7, None), (2, 1, 8, 1), (3, 1, 23, None), (4, 1, 22, 4), (5, 1, -2, 3),
                                   (6, 1, 24, 2), (7, 2, 0, 1), (8, 1, 5, 0)],
                                  "request_id long, store_id long, start long, length int")
-    got = {r.request_id: (r.shard_index, r.local, r.token) for r in store_ops.token_lookup(reqs, positions, lengths).collect()}
+    got = {r.request_id: (r.shard_index, r.local, r.token) for r in store_ops.token_lookup(reqs, raw, starts, lengths).collect()}
     assert got == {1: (0, 7, 22), 2: (1, 0, 23), 3: (2, 7, 52)}
-    pieces = store_ops.range_pieces(reqs, positions, lengths).collect()
+    pieces = store_ops.range_pieces(reqs, raw, starts, lengths).collect()
     reads = {}
     for p in sorted(pieces, key=lambda r: (r.request_id, r.req_offset)):
         reads.setdefault(p.request_id, []).extend(p.piece)
@@ -71,7 +73,7 @@ def test_tiny_catalog_and_reads(spark):
 
 
 def test_tiny_sample_windows(spark):
-    stream, chunks, catalog, positions, lengths = _tiny_store(spark)
+    stream, raw, starts, catalog, positions, lengths = _tiny_store(spark)
     pairs = spark.createDataFrame([(1, 4), (1, 30)], "store_id long, sequence_length int")
     counts = sample_counts(pairs, lengths)
     samples = assemble_samples(sample_pieces(positions, counts)).collect()
@@ -83,9 +85,9 @@ def test_tiny_sample_windows(spark):
 
 
 def test_range_reads_wrap_several_times(spark):
-    stream, chunks, catalog, positions, lengths = _tiny_store(spark)
+    stream, raw, starts, catalog, positions, lengths = _tiny_store(spark)
     reqs = spark.createDataFrame([(1, 1, 20, 60)], "request_id long, store_id long, start long, length int")
-    row = store_ops.token_range(reqs, positions, lengths).first()
+    row = store_ops.token_range(reqs, raw, starts, lengths).first()
     want = [stream[(20 + i) % 24] for i in range(60)]
     import hashlib
     assert row.ids_md5 == hashlib.md5(",".join(map(str, want)).encode()).hexdigest()
