@@ -99,9 +99,9 @@ def exact_order(groups: DataFrame) -> DataFrame:
     ``numpy.random.RandomState(seed).permutation(N)``: MT19937 seeded with
     the 32-bit seed and a Fisher-Yates pass from the end with masked
     rejection sampling. That pass is sequential by definition, so each group
-    is one task holding 8*N bytes; positions are emitted in Arrow batches
-    and spread over the cluster by the following shuffle. The hash order
-    scales without that limit.
+    is one task holding the permuted ids (4 bytes each below 2**31 samples);
+    positions are emitted in Arrow batches and spread over the cluster by
+    the following shuffle. The hash order scales without that limit.
     """
     g = groups.where(F.col("N") > 0).select(*GROUP, "N", "limit")
     g = g.repartition(*GROUP)
@@ -115,7 +115,8 @@ def exact_order(groups: DataFrame) -> DataFrame:
                 n, limit = int(row["N"]), min(int(row["limit"]), int(row["N"]))
                 if limit <= 0:
                     continue
-                perm = np.random.RandomState(int(row["seed"]) & 0xFFFFFFFF).permutation(n)[:limit]
+                perm = np.arange(n, dtype=np.int32 if n < 2 ** 31 else np.int64)
+                np.random.RandomState(int(row["seed"]) & 0xFFFFFFFF).shuffle(perm)
                 step = 1 << 20
                 for lo in range(0, limit, step):
                     hi = min(limit, lo + step)

@@ -56,3 +56,70 @@ class VersionedTable:
         df.select(*[f.name for f in self.schema.fields]).write.parquet(join(self.path, folder))
         write_bytes_atomic(join(self.path, POINTER),
                            json.dumps({"version": version, "folder": folder, "batch": batch}).encode())
+
+
+class KeyedLog:
+    """A keyed table kept as a log of update segments (merge on read).
+
+    ``upsert`` appends one segment per batch holding the complete new rows
+    of the keys it touched, so a write costs the batch, not the table.
+    ``read`` keeps, per key, the row of the latest segment (a ``max_by``
+    aggregate that combines on the map side). When the log grows past
+    ``max_segments`` it is compacted into one segment. The pointer file is
+    the commit point and records the last applied batch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
+                 max_segments: int = 32):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys)
+        self.max_segments = max_segments
+
+    def _pointer(self) -> dict:
+        if POINTER not in list_names(self.path):
+            return {"segments": [], "batch": None}
+        return json.loads(read_bytes(join(self.path, POINTER)))
+
+    @property
+    def last_batch(self):
+        return self._pointer().get("batch")
+
+    @property
+    def segments(self) -> int:
+        return len(self._pointer()["segments"])
+
+    def _write(self, df: DataFrame, seq: int) -> str:
+        from pyspark.sql import functions as F
+
+        folder = f"s{seq:010d}-{uuid.uuid4().hex[:8]}"
+        df.select(*self.schema.fieldNames()).withColumn("_seq", F.lit(seq).cast("long")).write.parquet(
+            join(self.path, folder))
+        return folder
+
+    def _merged(self, segments) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        if not segments:
+            return self.spark.createDataFrame([], self.schema)
+        schema = T.StructType(self.schema.fields + [T.StructField("_seq", T.LongType())])
+        rows = self.spark.read.schema(schema).parquet(*[join(self.path, f) for f in segments])
+        others = [c for c in self.schema.fieldNames() if c not in self.keys]
+        best = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*others), F.col("_seq")).alias("_b"))
+        return best.select(*self.keys, *[F.col(f"_b.{c}").alias(c) for c in others]).select(
+            *self.schema.fieldNames())
+
+    def read(self) -> DataFrame:
+        return self._merged(self._pointer()["segments"])
+
+    def upsert(self, updates: DataFrame, batch_id: int) -> bool:
+        """Append the batch's rows; a batch id already applied is skipped."""
+        p = self._pointer()
+        if p["batch"] is not None and batch_id <= p["batch"]:
+            return False
+        segments = p["segments"] + [self._write(updates, 2 * batch_id + 1)]
+        if len(segments) > self.max_segments:
+            segments = [self._write(self._merged(segments), 2 * batch_id + 2)]
+        write_bytes_atomic(join(self.path, POINTER), json.dumps({"segments": segments, "batch": batch_id}).encode())
+        return True

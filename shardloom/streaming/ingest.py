@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shardloom.sources.versioned import VersionedTable
+from shardloom.sources.versioned import KeyedLog
 from shardloom.streaming.common import run_available
 
 DOCUMENT_SCHEMA = T.StructType([
@@ -34,18 +34,13 @@ def document_aggregate(rows: DataFrame) -> DataFrame:
                       "first_arrived_at", "deliveries")
 
 
-def replace_by_key(table: VersionedTable, updates: DataFrame, keys: list[str], batch_id: int) -> None:
-    """Replace the rows of ``keys`` present in ``updates``; a replayed batch is skipped."""
-    if table.last_batch is not None and batch_id <= table.last_batch:
-        return
-    current = table.read()
-    merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(
-        updates.select(*table.schema.fieldNames()))
-    table.commit(merged, batch=batch_id)
+def ingest_corpus(stream: DataFrame, table_path: str, checkpoint: str) -> KeyedLog:
+    """Upsert the document table from a stream of web_docs rows; returns the table.
 
-
-def ingest_corpus(stream: DataFrame, table_path: str, checkpoint: str) -> VersionedTable:
-    """Upsert the document table from a stream of web_docs rows; returns the table."""
-    table = VersionedTable(stream.sparkSession, table_path, DOCUMENT_SCHEMA)
-    run_available(document_aggregate(stream), lambda b, i: replace_by_key(table, b, ["doc_id"], i), checkpoint)
+    Each batch appends the new values of the documents it touched (update
+    mode), so a batch costs its own size; readers take each document's
+    latest values.
+    """
+    table = KeyedLog(stream.sparkSession, table_path, DOCUMENT_SCHEMA, ["doc_id"])
+    run_available(document_aggregate(stream), lambda b, i: table.upsert(b, i), checkpoint)
     return table

@@ -9,9 +9,8 @@ from pyspark.sql import types as T
 
 from shardloom.functions import is_shard_file, stage_key
 from shardloom.plans.tables import PROGRESS_SCHEMA
-from shardloom.sources.versioned import VersionedTable
+from shardloom.sources.versioned import KeyedLog
 from shardloom.streaming.common import run_available
-from shardloom.streaming.ingest import replace_by_key
 
 CHUNK_SCHEMA = T.StructType([
     T.StructField("store_id", T.LongType()), T.StructField("file_name", T.StringType()),
@@ -20,7 +19,7 @@ CHUNK_SCHEMA = T.StructType([
 ])
 
 
-def track_chunks(stream: DataFrame, table_path: str, checkpoint: str) -> VersionedTable:
+def track_chunks(stream: DataFrame, table_path: str, checkpoint: str) -> KeyedLog:
     """Keep a catalog of (store, file, chunk) with raw row counts and ids per chunk.
 
     Retried writes repeat identical chunks; the catalog counts them in
@@ -28,8 +27,8 @@ def track_chunks(stream: DataFrame, table_path: str, checkpoint: str) -> Version
     """
     agg = stream.groupBy("store_id", "file_name", "chunk_no").agg(
         F.count(F.lit(1)).cast("long").alias("rows"), F.max(F.size("ids")).cast("long").alias("n"))
-    table = VersionedTable(stream.sparkSession, table_path, CHUNK_SCHEMA)
-    run_available(agg, lambda b, i: replace_by_key(table, b, ["store_id", "file_name", "chunk_no"], i), checkpoint)
+    table = KeyedLog(stream.sparkSession, table_path, CHUNK_SCHEMA, ["store_id", "file_name", "chunk_no"])
+    run_available(agg, lambda b, i: table.upsert(b, i), checkpoint)
     return table
 
 
@@ -55,15 +54,14 @@ def best_progress(checkpoints: DataFrame) -> DataFrame:
     return best.select("run_id", "stage_name", "_b.step", "_b.consumed_train_samples", "_b.saved_at")
 
 
-def follow_progress(stream: DataFrame, table_path: str, checkpoint: str) -> VersionedTable:
+def follow_progress(stream: DataFrame, table_path: str, checkpoint: str) -> KeyedLog:
     """Keep the progress table current from a checkpoint stream.
 
     The aggregation state holds the best row ever seen per key, so a late
     row with a smaller step never replaces a larger one.
     """
-    table = VersionedTable(stream.sparkSession, table_path, PROGRESS_SCHEMA)
-    run_available(best_progress(stream), lambda b, i: replace_by_key(table, b, ["run_id", "stage_name"], i),
-                  checkpoint)
+    table = KeyedLog(stream.sparkSession, table_path, PROGRESS_SCHEMA, ["run_id", "stage_name"])
+    run_available(best_progress(stream), lambda b, i: table.upsert(b, i), checkpoint)
     return table
 
 

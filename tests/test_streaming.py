@@ -57,10 +57,24 @@ def test_ingest_survives_restart(spark, sf001, out_dir):
         _stage(paths, live, upto)
         stream = read_table_stream(spark, feed, "web_docs", max_files_per_trigger=1)
         result = ingest.ingest_corpus(stream, table, ck)
-    assert result.version >= 4
+    assert result.segments >= 4
     assert_same(result.read(), sf001, jobs.STREAM_CORPUS_INGEST_SQL)
 
 
+def test_keyed_log_compacts_and_skips_replays(spark, out_dir):
+    from pyspark.sql import types as T
+    from shardloom.sources.versioned import KeyedLog
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    log = KeyedLog(spark, os.path.join(out_dir, "log"), schema, ["k"], max_segments=3)
+    for b in range(6):
+        log.upsert(spark.createDataFrame([(b % 2, b), (10 + b, b)], schema), b)
+    assert not log.upsert(spark.createDataFrame([(0, 99)], schema), 5)
+    assert log.segments <= 3
+    got = {r.k: r.v for r in log.read().collect()}
+    assert got == {0: 4, 1: 5, **{10 + b: b for b in range(6)}}
+
+
 def _arrival_stream(folder, settings):
     """Sequential reference: first deliveries in arrival order, EOS after each, cut into shards."""
     import hashlib
