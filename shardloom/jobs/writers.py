@@ -86,3 +86,21 @@ def store_catalog_upsert(spark: SparkSession, folder: str, output: str | None =
 
 
 __all__ = ["write_shards", "packing"]
+
+
+def npy_store_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Round trip through .npy files: reshard every store, read the files back, digest each file.
+
+    The stores of ``shard_chunks`` are rewritten as .npy shards (as
+    ``reshard_store`` does), then read through the ``npyshards`` data source
+    and digested per file in chunk order: ``store_id, file_name, n_tokens,
+    ids_md5``. Equal digests to the writer's prove that files hold the ids.
+    """
+    from shardloom.operators.digest import ordered_digest
+    from shardloom.sources.npy_source import read_npy_store
+
+    out = output or new_scratch_dir(spark, "npy")
+    reshard_store(spark, folder, out)
+    chunks = read_npy_store(spark, out)
+    digests = ordered_digest(chunks, ["store_id", "file_name"], ["chunk_no"])
+    return digests.select("store_id", "file_name", "n_tokens", "ids_md5")

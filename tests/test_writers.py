@@ -115,3 +115,32 @@ def test_store_catalog_upsert_keeps_latest(spark, sf001):
     want = man.groupby("store_id").written_at.max()
     assert {k: v.replace(tzinfo=None) for k, v in got.items()} == {
         k: v.tz_convert(None).to_pydatetime() for k, v in want.items()}
+
+
+def test_npy_source_reads_back_written_stores(spark, sf001, out_dir):
+    from shardloom.sources.npy_source import read_npy_store
+
+    streams = brute.store_streams(sf001)
+    folder = os.path.join(out_dir, "np")
+    v = StoreView(spark, sf001)
+    written = {(r.store_id, r.shard_id): r.ids_md5 for r in
+               restore.reshard(v.positions, v.lengths, v.manifests(), folder, tokens_per_shard=30000).collect()}
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    rows = read_npy_store(spark, folder, chunk_size=1000).collect()
+    by_file = {}
+    for r in sorted(rows, key=lambda r: (r.store_id, r.file_name, r.chunk_no)):
+        by_file.setdefault((r.store_id, r.file_name), []).extend(r.ids)
+        assert r.dtype == "<u4"
+    for (store, name), ids in by_file.items():
+        k = int(name.split("_")[-1].split(".")[0])
+        assert written[(store, k)] == _md5(ids)
+    for store, ids in streams.items():
+        names = sorted(n for s, n in by_file if s == store)
+        assert [i for n in names for i in by_file[(store, n)]] == ids
+
+
+def test_npy_store_scan_job(spark, sf001):
+    rows = writers.npy_store_scan(spark, sf001).collect()
+    streams = brute.store_streams(sf001)
+    assert {r.store_id for r in rows} == set(streams)
+    assert sum(r.n_tokens for r in rows) == sum(len(v) for v in streams.values())
