@@ -9,6 +9,7 @@ from shardloom.functions.text import (
     append_eos,
     blank_text,
     ids_md5,
+    word_count,
     word_hash_ids,
 )
 from shardloom.functions.names import (
@@ -34,5 +35,6 @@ __all__ = [
     "shard_number",
     "stage_key",
     "trimmed",
+    "word_count",
     "word_hash_ids",
 ]

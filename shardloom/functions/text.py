@@ -34,6 +34,11 @@ def word_hash_ids(text: Column) -> Column:
     )
 
 
+def word_count(text: Column) -> Column:
+    """Number of word-hash tokens of ``text`` without computing any id."""
+    return F.size(F.filter(F.split(text, WORD_SEPARATORS), lambda w: F.length(w) > 0)).cast("long")
+
+
 def append_eos(ids: Column, eos_id: int = EOS_ID) -> Column:
     """ids followed by exactly one EOS; no BOS."""
     return F.concat(ids, F.array(F.lit(eos_id).cast("int")))
