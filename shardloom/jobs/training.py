@@ -184,10 +184,10 @@ PLAN_SCHEMA = T.StructType([
 ])
 
 
-def plan_rows(v: TrainingView) -> DataFrame:
+def plan_rows(v: TrainingView, order: str = ORDER) -> DataFrame:
     """The resumable plan: one row per position still to serve, with rank, micro-batch and step."""
     bounds = st.serve_bounds(v.progress(), skip_consumed=True)
-    sched = st.schedule(st.stage_positions(bounds, ORDER))
+    sched = st.schedule(st.stage_positions(bounds, order))
     return sched.where(F.col("position") >= F.col("first_position"))
 
 
@@ -219,6 +219,19 @@ def write_batches(batches: DataFrame, path: str) -> None:
     ordered.write.partitionBy("run_id", "rank").parquet(path)
 
 
+def plan_training_batches_hash(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The resumable plan with the partition-independent hash order.
+
+    Identical rules to ``plan_training_batches``; only the sample order
+    differs. No step of it holds a whole permutation in one task, so it is
+    the plan to use when a store holds billions of samples.
+    """
+    v = TrainingView(spark, folder)
+    path = output or new_scratch_dir(spark, "plan-hash")
+    plan = write_plan(plan_rows(v, "hash"), path)
+    return plan.select("run_id", "stage_name", "step", "rank", "micro_batch", "slot", "position", "sample_id")
+
+
 def materialize_batches(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fill the plan with tokens: inputs and labels per rank, micro-batch and step.
 

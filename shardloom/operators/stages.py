@@ -175,12 +175,13 @@ def stage_positions(bounds: DataFrame, order: str = "exact") -> DataFrame:
     (store, L, seed) order is computed once, up to the largest M of its
     stages. The stage table is broadcast when its row count is within
     ``BROADCAST_STAGE_ROWS``; beyond that positions are generated per stage
-    and joined on (group, position).
+    and joined on (group, position). The stage table is cached (one row per
+    stage) because it is counted for that check and then joined.
     """
-    need = bounds.where(F.col("M") > 0)
+    need = bounds.where(F.col("M") > 0).cache()
+    n_stages = need.count()
     groups = need.groupBy(*GROUP).agg(F.max("N").alias("N"), F.max("M").alias("limit"))
     orders = sample_order(groups, order)
-    n_stages = need.count()
     if n_stages <= BROADCAST_STAGE_ROWS:
         joined = orders.join(F.broadcast(need), GROUP).where(F.col("position") < F.col("M"))
     else:

@@ -125,3 +125,15 @@ def test_cycle_repeats_order(spark, sf001):
         if (r.run_id, r.position) in limited:
             assert limited[(r.run_id, r.position)] == r.sample_id
     assert any(len(p) > 1 for p in n_by_run.values())
+
+
+def test_hash_plan_follows_hash_order(spark, sf001):
+    order = {(r.store_id, r.sequence_length, r.position): r.sample_id
+             for r in jobs.shuffle_samples_hash(spark, sf001).collect()}
+    runs = {r.run_id: (r.store_id, r.sequence_length) for r in brute.load(sf001, "train_runs").itertuples()}
+    exact = jobs.plan_training_batches(spark, sf001).collect()
+    hashed = jobs.plan_training_batches_hash(spark, sf001).collect()
+    assert sorted((r.run_id, r.stage_name, r.position, r.rank, r.step) for r in exact) == sorted(
+        (r.run_id, r.stage_name, r.position, r.rank, r.step) for r in hashed)
+    for r in hashed:
+        assert order[(*runs[r.run_id], r.position)] == r.sample_id
