@@ -45,6 +45,11 @@ class PrepareSettings:
     eos_id: int = EOS_ID
     source: str = "web_docs hin_Deva/train"
     keep_tail: bool = False
+    # Reproduce a writer that only tokenizes full batches of batch_size documents.
+    drop_last_batch: bool = False
+    batch_size: int = 1000
+    # Reproduce a writer that flushes at most one shard per document.
+    one_shard_per_doc: bool = False
 
 
 def write_manifest(folder: str, settings: PrepareSettings, total_tokens: int, num_shards: int) -> dict:
@@ -89,6 +94,10 @@ def write_store(stream: DataFrame, folder: str, settings: PrepareSettings) -> Pr
     s = settings.tokens_per_shard
     c = packing.stream_length(stream)
     k = packing.budget_shards(c, s, settings.target_tokens)
+    if settings.one_shard_per_doc:
+        ordinals = packing.stream_offsets(stream.select("doc_id", "n_tokens"), "doc_id", with_ordinal=True)
+        placed = stream.select("doc_id", "n_tokens").join(ordinals, "doc_id")
+        k = min(k, packing.reference_shard_count(placed, s).first()["reference_shards"])
     tail = 0
     if settings.keep_tail and k == c // s and c % s:
         tail = c - k * s
@@ -118,8 +127,13 @@ def prepare_store(corpus: DataFrame, folder: str, settings: PrepareSettings = Pr
     ``corpus`` has ``doc_id, text`` with one row per document. Tokens are
     written to the scratch folder once and read by every later step.
     """
-    tokens = write_scratch_table(with_eos(tokenize_word_hash(corpus.select("doc_id", "text")), settings.eos_id),
-                                 "prepare-tokens")
+    docs = corpus.select("doc_id", "text")
+    if settings.drop_last_batch:
+        from shardloom.operators.corpus import doc_batches
+
+        kept = doc_batches(docs.select("doc_id"), settings.batch_size, drop_last=True)
+        docs = docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    tokens = write_scratch_table(with_eos(tokenize_word_hash(docs), settings.eos_id), "prepare-tokens")
     stream = tokens.join(packing.stream_offsets(tokens, "doc_id"), "doc_id")
     return write_store(stream, folder, settings)
 

@@ -144,3 +144,30 @@ def test_npy_store_scan_job(spark, sf001):
     streams = brute.store_streams(sf001)
     assert {r.store_id for r in rows} == set(streams)
     assert sum(r.n_tokens for r in rows) == sum(len(v) for v in streams.values())
+
+
+def _stream_of(spark, lengths):
+    # Made-up documents of the given lengths (EOS included) with ids 10, 11, ...
+    docs = [(d, list(range(10, 9 + n)) + [3]) for d, n in enumerate(lengths)]
+    df = spark.createDataFrame(docs, "doc_id long, ids array<int>").withColumn("n_tokens", F.size("ids").cast("long"))
+    from shardloom.operators.packing import stream_offsets
+    return df.join(stream_offsets(df, "doc_id"), "doc_id")
+
+
+def test_one_shard_per_document_reproduces_the_reference_writer(spark, out_dir):
+    stream = _stream_of(spark, [14, 2])
+    full = prepare.write_store(stream, os.path.join(out_dir, "full"),
+                               prepare.PrepareSettings(tokens_per_shard=4, target_tokens=100))
+    ref = prepare.write_store(stream, os.path.join(out_dir, "ref"),
+                              prepare.PrepareSettings(tokens_per_shard=4, target_tokens=100, one_shard_per_doc=True))
+    assert (full.manifest["num_shards"], ref.manifest["num_shards"]) == (4, 2)
+
+
+def test_dropping_the_last_batch_can_leave_no_shards(spark, out_dir):
+    docs = spark.range(999).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"))
+    store = prepare.prepare_store(docs, os.path.join(out_dir, "s"), prepare.PrepareSettings(
+        tokens_per_shard=8, target_tokens=80, drop_last_batch=True))
+    assert store.manifest["num_shards"] == 0 and store.manifest["total_tokens"] == 0
+    kept = prepare.prepare_store(docs, os.path.join(out_dir, "t"), prepare.PrepareSettings(
+        tokens_per_shard=8, target_tokens=80))
+    assert kept.manifest["num_shards"] == 10
