@@ -10,6 +10,7 @@ from shardloom.operators import audits, sketches
 from shardloom.operators import store as store_ops
 from shardloom.operators.samples import sample_counts, sample_pieces, sample_windows as windows_of
 from shardloom.operators.stages import run_config_problems
+from shardloom.session import write_quarantine
 from shardloom.sources.tables import read_table
 
 VOCAB_SIZE = 64014
@@ -66,10 +67,11 @@ def token_range(spark: SparkSession, folder: str) -> DataFrame:
     return store_ops.token_range(read_table(spark, folder, "token_requests"), v.raw, v.starts, v.lengths)
 
 
-def token_requests_validate(spark: SparkSession, folder: str) -> DataFrame:
-    """Read requests that cannot be served as asked, with the first reason."""
+def token_requests_validate(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Read requests that cannot be served as asked, with the first reason, written to their own table."""
     v = StoreView(spark, folder)
-    return store_ops.validate_requests(read_table(spark, folder, "token_requests"), v.lengths)
+    bad = store_ops.validate_requests(read_table(spark, folder, "token_requests"), v.lengths)
+    return write_quarantine(bad, "requests", quarantine)
 
 
 def manifest_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,10 +125,11 @@ def heavy_hitter_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.heavy_hitters(audits.token_frequency(v.chunks), v.lengths, HEAVY_PHI)
 
 
-def run_config_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Run configurations no loader could serve, with the first reason."""
+def run_config_validation(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Run configurations no loader could serve, with the first reason, written to their own table."""
     v = StoreView(spark, folder)
-    return run_config_problems(read_table(spark, folder, "train_runs"), v.lengths)
+    return write_quarantine(run_config_problems(read_table(spark, folder, "train_runs"), v.lengths), "runs",
+                            quarantine)
 
 
 def run_capacity(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from shardloom.jobs.stores import StoreView
 from shardloom.operators import stages as st
 from shardloom.operators.offsets import dense_positions
 from shardloom.operators.samples import GROUP, collated_samples, sample_counts, sample_order, sample_pieces
-from shardloom.session import new_scratch_dir
+from shardloom.session import new_scratch_dir, write_quarantine
 from shardloom.sources.tables import read_table
 
 SEED = 42
@@ -135,9 +135,9 @@ def clm_collate(spark: SparkSession, folder: str) -> DataFrame:
                          "first_input", "last_label")
 
 
-def stage_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage rows that would make planning ambiguous, with the first reason."""
-    return TrainingView(spark, folder).problems()
+def stage_validation(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Stage rows that would make planning ambiguous, with the first reason, written to their own table."""
+    return write_quarantine(TrainingView(spark, folder).problems(), "stages", quarantine)
 
 
 def latest_progress(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,8 +198,13 @@ def write_plan(plan: DataFrame, path: str) -> DataFrame:
 
 
 def plan_training_batches(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write which sample every rank trains on in each micro-batch and step."""
+    """Write which sample every rank trains on in each micro-batch and step.
+
+    Rejected stage rows go to a quarantine table and their runs are not
+    planned; runs with missing or corrupt progress are not planned either.
+    """
     v = TrainingView(spark, folder)
+    write_quarantine(v.problems(), "stages")
     path = output or new_scratch_dir(spark, "plan")
     plan = write_plan(plan_rows(v), path)
     return plan.select("run_id", "stage_name", "step", "rank", "micro_batch", "slot", "position", "sample_id")
@@ -342,8 +347,8 @@ def stage_plan_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.col("N").alias("samples_available"), F.least(needed, F.col("N")).alias("samples_planned"))
 
 
-def checkpoint_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Checkpoint rows a restart must not rely on, with the first reason and their copies."""
+def checkpoint_validation(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Checkpoint rows a restart must not rely on, with the first reason and their copies (written to their own table)."""
     v = TrainingView(spark, folder)
     rows = v.checkpoints.groupBy("run_id", "step", "stage_name", "consumed_train_samples", "saved_at").agg(
         F.count(F.lit(1)).cast("long").alias("copies"))
@@ -361,8 +366,9 @@ def checkpoint_validation(spark: SparkSession, folder: str) -> DataFrame:
         .when(F.col("step") < F.col("start_step"), F.lit("not_started"))
         .when(c != expected, F.lit("inconsistent"))
     )
-    return j.select("run_id", "step", "stage_name", "consumed_train_samples", reason.alias("reason"),
-                    "copies").where(F.col("reason").isNotNull())
+    bad = j.select("run_id", "step", "stage_name", "consumed_train_samples", reason.alias("reason"),
+                   "copies").where(F.col("reason").isNotNull())
+    return write_quarantine(bad, "checkpoints", quarantine)
 
 
 def training_throughput(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,8 @@ from shardloom.sources.files import create_fresh_dir, join
 from shardloom.sources.npy import write_shards
 
 NEW_SHARD_TOKENS = 1_048_576
+# Store tables (one row per store) up to this size are broadcast.
+BROADCAST_STORES = 100_000
 
 
 def reshard(positions: DataFrame, lengths: DataFrame, manifests: DataFrame, folder: str,
@@ -64,9 +66,11 @@ def merge(positions: DataFrame, lengths: DataFrame, folder: str, store_order: Da
         "store_id", F.col("store_id").alias("rank"))
     stores = lengths.join(order, "store_id")
     w = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
-    bases = stores.select("store_id", F.coalesce(F.sum("T").over(w), F.lit(0)).alias("base"))
-    total = stores.agg(F.coalesce(F.sum("T"), F.lit(0))).first()[0]
-    rows = positions.join(F.broadcast(bases), "store_id").select(
+    bases = stores.select("store_id", F.coalesce(F.sum("T").over(w), F.lit(0)).alias("base")).cache()
+    summary = stores.agg(F.coalesce(F.sum("T"), F.lit(0)).alias("t"), F.count(F.lit(1)).alias("n")).first()
+    total = summary["t"]
+    small = F.broadcast(bases) if summary["n"] <= BROADCAST_STORES else bases
+    rows = positions.join(small, "store_id").select(
         "store_id", (F.col("base") + F.col("cstart")).alias("start"), "n", "ids")
     cut = cut_windows(rows, s, start_col="start", len_col="n", window_col="shard_id")
     pieces = cut.select("store_id", "shard_id", "offset", F.col("piece").alias("ids"),

@@ -47,21 +47,15 @@ def new_scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def first_row(df: DataFrame):
-    """Run a one-row aggregate and return its Row (a bounded driver result)."""
-    rows = df.limit(1).collect()
-    return rows[0] if rows else None
+def write_quarantine(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write rejected rows to their own table (``path`` or a scratch folder) and read them back.
 
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
-
-    Used where a result is read twice (prefix sums) or is expensive to
-    recompute after an executor loss (tokenized text). Reliable checkpoints
-    survive executor loss; local checkpoints do not.
+    Rejected input is kept, never silently dropped: a data team inspects or
+    repairs it from this table.
     """
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    target = path or new_scratch_dir(df.sparkSession, f"quarantine-{name}")
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
 def write_scratch_table(df: DataFrame, name: str) -> DataFrame:
