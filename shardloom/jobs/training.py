@@ -384,3 +384,142 @@ def training_throughput(spark: SparkSession, folder: str) -> DataFrame:
     tokens = ((F.col("step") - F.col("prev_step")) * F.col("G") * F.col("L")).cast("long")
     return s.select("run_id", "step", "prev_step", elapsed.alias("elapsed_seconds"), tokens.alias("tokens"),
                     F.when(elapsed > 0, tokens / elapsed).alias("tokens_per_second"))
+
+
+# Plain-SQL statements of the run, stage and progress results (tests compare the jobs with them).
+_KEY = "lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
+_TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+STAGE_VALIDATION_SQL = f"""
+WITH s AS (
+  SELECT d.run_id, d.stage_name, d.start_training_step, d.store_id, r.train_steps,
+         count(*) OVER (PARTITION BY d.run_id, {_KEY.format(c='d.stage_name')}) AS same_name,
+         count(*) OVER (PARTITION BY d.run_id, d.start_training_step) AS same_start
+  FROM data_stages d LEFT JOIN train_runs r USING (run_id)
+),
+v AS (
+  SELECT run_id, stage_name, start_training_step,
+         CASE WHEN train_steps IS NULL THEN 'unknown_run'
+              WHEN same_name > 1 THEN 'duplicate_stage'
+              WHEN start_training_step < 1 OR start_training_step > train_steps OR same_start > 1 THEN 'bad_start'
+              WHEN store_id IS NOT NULL AND store_id NOT IN (SELECT DISTINCT store_id FROM shard_chunks)
+                THEN 'unknown_store' END AS reason
+  FROM s
+)
+SELECT * FROM v WHERE reason IS NOT NULL
+"""
+
+_LENGTHS = """
+SELECT store_id, sum(n) AS T FROM (
+  SELECT store_id, file_name, chunk_no, max(len(ids)) AS n FROM shard_chunks
+  WHERE regexp_full_match(file_name, '[A-Za-z0-9_]+_[0-9]+\\.npy') GROUP BY ALL) GROUP BY store_id
+"""
+
+_STAGES = f"""
+WITH problems AS ({STAGE_VALIDATION_SQL}),
+lengths AS ({_LENGTHS}),
+t AS (
+  SELECT d.run_id, {_TRIM.format(c='d.stage_name')} AS stage_name, {_KEY.format(c='d.stage_name')} AS k,
+         d.start_training_step AS start_step, d.seed, coalesce(d.store_id, r.store_id) AS store_id,
+         coalesce(lead(d.start_training_step) OVER (PARTITION BY d.run_id ORDER BY d.start_training_step),
+                  r.train_steps + 1) - d.start_training_step AS steps,
+         r.dp, r.micro_batch_size AS mbs, r.batch_accumulation_per_replica AS acc,
+         r.dp::BIGINT * r.micro_batch_size * r.batch_accumulation_per_replica AS g, r.sequence_length AS l
+  FROM data_stages d JOIN train_runs r USING (run_id)
+  WHERE d.run_id NOT IN (SELECT run_id FROM problems)
+    AND r.dp >= 1 AND r.micro_batch_size >= 1 AND r.batch_accumulation_per_replica >= 1
+    AND r.sequence_length >= 1 AND r.train_steps >= 0
+)
+SELECT t.*, coalesce(lengths.T, 0) // (t.l + 1) AS n FROM t LEFT JOIN lengths USING (store_id)
+"""
+
+STAGE_PLAN_SUMMARY_SQL = f"""
+SELECT run_id, stage_name, start_step, start_step + steps - 1 AS end_step, steps, seed, store_id,
+       g * steps AS samples_needed, n AS samples_available, least(g * steps, n) AS samples_planned
+FROM ({_STAGES})
+"""
+
+DROPPED_SAMPLES_REPORT_SQL = f"""
+WITH m AS (SELECT run_id, stage_name, g * steps AS requested, least(g * steps, n) AS m, dp, mbs FROM ({_STAGES}))
+SELECT run_id, stage_name, requested, m - m % dp - dp * ((m // dp) % mbs) AS served, requested - m AS capped,
+       m % dp AS rank_drop, dp * ((m // dp) % mbs) AS batch_drop
+FROM m
+"""
+
+_PROGRESS = f"""
+WITH t AS ({_STAGES}),
+last AS (SELECT run_id, max(step) AS s FROM checkpoints GROUP BY run_id),
+ckpt AS (
+  SELECT run_id, step, {_KEY.format(c='stage_name')} AS k,
+         max(CASE WHEN consumed_train_samples >= 0 THEN consumed_train_samples END) AS good
+  FROM checkpoints GROUP BY ALL
+)
+SELECT t.run_id, t.stage_name, t.store_id, t.l, last.s AS checkpoint_step,
+       CASE WHEN last.s IS NULL OR t.start_step > last.s THEN 0 WHEN ckpt.k IS NULL THEN NULL ELSE ckpt.good END AS consumed,
+       CASE WHEN last.s IS NULL THEN t.steps
+            ELSE t.steps - least(greatest(last.s - t.start_step + 1, 0), t.steps) END AS remaining_steps,
+       CASE WHEN last.s IS NULL THEN 'fresh' WHEN t.start_step > last.s THEN 'not_started'
+            WHEN ckpt.k IS NULL THEN 'missing' WHEN ckpt.good IS NULL THEN 'corrupt' ELSE 'ok' END AS status
+FROM t LEFT JOIN last USING (run_id) LEFT JOIN ckpt ON ckpt.run_id = t.run_id AND ckpt.step = last.s AND ckpt.k = t.k
+"""
+
+LATEST_PROGRESS_SQL = f"""
+SELECT run_id, stage_name, checkpoint_step, consumed, remaining_steps, status FROM ({_PROGRESS})
+"""
+
+CONSUMPTION_STATS_SQL = f"""
+SELECT run_id, stage_name, store_id, consumed AS consumed_samples, consumed * l AS consumed_tokens
+FROM ({_PROGRESS}) WHERE status IN ('ok', 'fresh', 'not_started')
+"""
+
+CHECKPOINT_VALIDATION_SQL = f"""
+WITH t AS ({_STAGES}),
+c AS (SELECT run_id, step, stage_name, consumed_train_samples, saved_at, count(*) AS copies FROM checkpoints GROUP BY ALL),
+v AS (
+  SELECT c.run_id, c.step, c.stage_name, c.consumed_train_samples,
+         CASE WHEN r.run_id IS NULL THEN 'unknown_run'
+              WHEN t.start_step IS NULL THEN 'unknown_stage'
+              WHEN c.consumed_train_samples IS NULL THEN 'null_count'
+              WHEN c.consumed_train_samples < 0 THEN 'negative_count'
+              WHEN c.step < t.start_step THEN 'not_started'
+              WHEN c.consumed_train_samples <> t.g * least(c.step - t.start_step + 1, t.steps) THEN 'inconsistent'
+         END AS reason, c.copies
+  FROM c LEFT JOIN train_runs r USING (run_id)
+  LEFT JOIN t ON t.run_id = c.run_id AND t.k = {_KEY.format(c='c.stage_name')}
+)
+SELECT * FROM v WHERE reason IS NOT NULL
+"""
+
+TRAINING_THROUGHPUT_SQL = """
+WITH s AS (SELECT run_id, step, max(saved_at) AS t FROM checkpoints GROUP BY ALL),
+j AS (
+  SELECT s.run_id, s.step, s.t, r.dp::BIGINT * r.micro_batch_size * r.batch_accumulation_per_replica AS g,
+         r.sequence_length AS l,
+         lag(s.step) OVER (PARTITION BY s.run_id ORDER BY s.step) AS prev_step,
+         lag(s.t) OVER (PARTITION BY s.run_id ORDER BY s.step) AS prev_t
+  FROM s JOIN train_runs r USING (run_id)
+),
+k AS (
+  SELECT run_id, step, prev_step, (epoch_us(t) - epoch_us(prev_t)) / 1e6 AS elapsed_seconds,
+         (step - prev_step) * g * l AS tokens
+  FROM j WHERE prev_step IS NOT NULL
+)
+SELECT *, CASE WHEN elapsed_seconds > 0 THEN tokens / elapsed_seconds END AS tokens_per_second FROM k
+"""
+
+RUN_CONFIG_VALIDATION_SQL = f"""
+WITH l AS ({_LENGTHS}),
+v AS (
+  SELECT r.run_id, r.config_name,
+         CASE WHEN r.dp < 1 OR r.micro_batch_size < 1 OR r.batch_accumulation_per_replica < 1 THEN 'bad_parallelism'
+              WHEN r.sequence_length < 1 THEN 'bad_length'
+              WHEN r.train_steps < 0 THEN 'bad_steps'
+              WHEN r.pad_token_id IS NULL OR r.pad_token_id < 0 OR r.pad_token_id >= r.vocab_size
+                OR r.bos_token_id IS NULL OR r.bos_token_id < 0 OR r.bos_token_id >= r.vocab_size
+                OR r.eos_token_id IS NULL OR r.eos_token_id < 0 OR r.eos_token_id >= r.vocab_size THEN 'bad_special_ids'
+              WHEN l.T IS NULL THEN 'unknown_store'
+              WHEN l.T < r.sequence_length + 1 THEN 'short_store' END AS reason
+  FROM train_runs r LEFT JOIN l USING (store_id)
+)
+SELECT * FROM v WHERE reason IS NOT NULL
+"""

@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from shardloom.jobs import corpus as corpus_jobs
 from shardloom.jobs.stores import StoreView
-from shardloom.operators import packing
 from shardloom.plans import prepare, restore
 from shardloom.plans.tables import CATALOG_SCHEMA, PROGRESS_SCHEMA, upsert_catalog, upsert_progress
 from shardloom.session import new_scratch_dir, write_quarantine
-from shardloom.sources.npy import write_shards
 from shardloom.sources.tables import read_table
 from shardloom.sources.versioned import VersionedTable
 
@@ -65,34 +63,36 @@ def merge_stores(spark: SparkSession, folder: str, output: str | None = None) ->
     return restore.merge(v.positions, v.lengths, output or new_scratch_dir(spark, "merged"))
 
 
-def _loads(df: DataFrame, cols, n: int = 3):
-    """Split a table into ``n`` deterministic loads by a hash of ``cols``."""
-    part = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(n))
-    return [df.where(part == i) for i in range(n)]
+def _loads_by_time(df: DataFrame, time_col: str):
+    """The table as it arrived: rows up to the median time, then the later rows.
+
+    The loads are applied newest first and the whole table is then loaded
+    again, so the merge is exercised out of order and with a replay; every
+    row takes part.
+    """
+    cut = df.select(F.unix_micros(time_col).alias("t")).approxQuantile("t", [0.5], 0.0)
+    if not cut:
+        return [df]
+    t = F.unix_micros(time_col)
+    return [df.where(t > F.lit(int(cut[0]))), df.where(t <= F.lit(int(cut[0]))), df]
 
 
 def progress_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Merge checkpoint rows, in several loads and one repeated load, into a progress table."""
+    """Merge checkpoint rows into a progress table: newer rows, older rows, then a full replay."""
     table = VersionedTable(spark, output or new_scratch_dir(spark, "progress"), PROGRESS_SCHEMA)
-    loads = _loads(read_table(spark, folder, "checkpoints"), ["run_id", "step", "stage_name"])
-    for i in (2, 0, 1):
-        upsert_progress(table, loads[i])
-    upsert_progress(table, loads[0])
+    for load in _loads_by_time(read_table(spark, folder, "checkpoints"), "saved_at"):
+        upsert_progress(table, load)
     return table.read()
 
 
 def store_catalog_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Merge manifest rows, in several loads and one repeated load, into a store catalog."""
+    """Merge manifest rows into a store catalog: newer rows, older rows, then a full replay."""
     table = VersionedTable(spark, output or new_scratch_dir(spark, "catalog"), CATALOG_SCHEMA)
-    loads = _loads(read_table(spark, folder, "store_manifests"), ["store_id", "written_at"])
-    for i in (1, 2, 0):
-        upsert_catalog(table, loads[i])
-    upsert_catalog(table, loads[1])
+    for load in _loads_by_time(read_table(spark, folder, "store_manifests"), "written_at"):
+        upsert_catalog(table, load)
     return table.read()
 
 
-__all__ = ["write_shards", "packing"]
-
 
 def npy_store_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Round trip through .npy files: reshard every store, read the files back, digest each file.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shardloom.functions import stage_key
-from shardloom.operators.audits import PARSED_COLUMNS, parse_manifest
+from shardloom.operators.audits import parse_manifest
 from shardloom.sources.versioned import VersionedTable
 
 PROGRESS_SCHEMA = T.StructType([
@@ -78,6 +78,3 @@ def upsert_catalog(table: VersionedTable, manifests: DataFrame, load_id=None) ->
         return False
     table.commit(merge_catalog(table.read(), manifests), batch=load_id)
     return True
-
-
-__all__ = ["PARSED_COLUMNS", "keep_best", "merge_progress", "merge_catalog", "upsert_progress", "upsert_catalog"]

@@ -137,3 +137,17 @@ def test_hash_plan_follows_hash_order(spark, sf001):
         (r.run_id, r.stage_name, r.position, r.rank, r.step) for r in hashed)
     for r in hashed:
         assert order[(*runs[r.run_id], r.position)] == r.sample_id
+
+
+SQL_CHECKED = ["stage_validation", "stage_plan_summary", "dropped_samples_report", "latest_progress",
+               "consumption_stats", "checkpoint_validation", "training_throughput", "run_config_validation"]
+
+
+@pytest.mark.parametrize("name", SQL_CHECKED)
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_training_reports_match_sql(spark, data_dir, folder_name, name):
+    from tests.sqlcheck import assert_same
+    folder = f"{data_dir}/{folder_name}"
+    mod = jobs if hasattr(jobs, name) else None
+    fn = getattr(mod, name) if mod else getattr(__import__("shardloom.jobs.stores", fromlist=[name]), name)
+    assert_same(fn(spark, folder), folder, getattr(jobs, name.upper() + "_SQL"))
