@@ -282,3 +282,89 @@ FROM t JOIN p USING (store_id) JOIN l USING (store_id)
 WHERE t.pos < (l.T // (p.sequence_length + 1)) * (p.sequence_length + 1)
 GROUP BY 1, 2, 3
 """
+
+
+def _number(key: str) -> str:
+    v = f"trim(json_extract_string(m, '$.{key}'))"
+    return f"CASE WHEN regexp_full_match({v}, '[0-9]{{1,18}}') THEN {v}::BIGINT END AS {key}"
+
+
+MANIFEST_PARSE_SQL = f"""
+WITH latest AS (
+  SELECT store_id, arg_max(metadata, written_at) AS metadata, max(written_at) AS written_at, count(*) AS n_versions
+  FROM store_manifests GROUP BY store_id
+),
+p AS (
+  SELECT store_id, written_at, n_versions,
+         CASE WHEN json_valid(metadata) AND json_type(metadata) = 'OBJECT' THEN metadata END AS m
+  FROM latest
+),
+v AS (
+  SELECT store_id, written_at, n_versions, m IS NOT NULL AS readable,
+         json_extract_string(m, '$.tokenizer') AS tokenizer,
+         {_number('vocab_size')}, {_number('eos_token_id')}, {_number('total_tokens')},
+         {_number('num_shards')}, {_number('tokens_per_shard')},
+         json_extract_string(m, '$.source') AS source
+  FROM p
+)
+SELECT store_id, written_at, n_versions,
+       coalesce(readable AND tokenizer IS NOT NULL AND vocab_size IS NOT NULL AND eos_token_id IS NOT NULL
+                AND total_tokens IS NOT NULL AND num_shards IS NOT NULL AND tokens_per_shard IS NOT NULL, false) AS valid,
+       tokenizer, vocab_size, eos_token_id, total_tokens, num_shards, tokens_per_shard, source
+FROM v
+"""
+
+_VALID_MANIFESTS = f"SELECT * FROM ({MANIFEST_PARSE_SQL}) WHERE valid"
+
+STRAY_SHARDS_SQL = f"""
+SELECT c.store_id, c.file_name, c.shard_index, c.n_tokens
+FROM ({CATALOG_SQL}) c JOIN ({_VALID_MANIFESTS}) m USING (store_id)
+WHERE c.shard_index >= m.num_shards
+"""
+
+STORE_AUDIT_SQL = f"""
+WITH stores AS (SELECT store_id FROM shard_chunks UNION SELECT store_id FROM store_manifests),
+cat AS (SELECT store_id, count(*) AS n_shards, sum(n_tokens) AS n_tokens, sum(128 + 4 * n_tokens) AS n_bytes
+        FROM ({CATALOG_SQL}) GROUP BY store_id),
+partial AS (SELECT store_id, count(DISTINCT file_name) AS partial_files FROM shard_chunks
+            WHERE NOT regexp_full_match(file_name, '[A-Za-z0-9_]+_[0-9]+\\.npy') GROUP BY store_id),
+ids AS (SELECT store_id, max(id) AS max_id, count(*) FILTER (WHERE id < 0 OR id >= 64014) AS oov
+        FROM ({STORE_TOKENS_SQL}) GROUP BY store_id),
+m AS ({_VALID_MANIFESTS}),
+stray AS (SELECT store_id, count(*) AS stray FROM ({STRAY_SHARDS_SQL}) GROUP BY store_id)
+SELECT s.store_id,
+       CASE WHEN cat.n_shards IS NULL THEN 'missing' WHEN cat.n_tokens = 0 THEN 'empty' ELSE 'present' END AS status,
+       coalesce(cat.n_shards, 0) AS n_shards, coalesce(cat.n_tokens, 0) AS n_tokens, coalesce(cat.n_bytes, 0) AS n_bytes,
+       coalesce(partial.partial_files, 0) AS partial_files, m.store_id IS NOT NULL AS has_manifest,
+       CASE WHEN m.store_id IS NOT NULL THEN coalesce(cat.n_shards, 0) = m.num_shards
+            AND coalesce(cat.n_tokens, 0) = m.total_tokens END AS counts_agree,
+       coalesce(stray.stray, 0) AS stray_shards, ids.max_id::BIGINT AS max_id, coalesce(ids.oov, 0) AS out_of_vocab
+FROM stores s LEFT JOIN cat USING (store_id) LEFT JOIN partial USING (store_id) LEFT JOIN m USING (store_id)
+LEFT JOIN stray USING (store_id) LEFT JOIN ids USING (store_id)
+"""
+
+VOCAB_RANGE_AUDIT_SQL = f"""
+WITH t AS ({STORE_TOKENS_SQL}),
+m AS ({_VALID_MANIFESTS}),
+stats AS (
+  SELECT r.run_id, max(t.id) AS max_id, count(t.id) FILTER (WHERE t.id < 0 OR t.id >= r.vocab_size) AS oor
+  FROM train_runs r LEFT JOIN t ON t.store_id = r.store_id GROUP BY r.run_id
+)
+SELECT r.run_id, r.store_id, r.vocab_size, s.max_id::BIGINT AS max_id, coalesce(s.oor, 0) AS out_of_range,
+       CASE WHEN m.store_id IS NOT NULL THEN r.eos_token_id = m.eos_token_id END AS eos_matches,
+       coalesce(s.oor, 0) = 0 AND coalesce(r.eos_token_id = m.eos_token_id, true) AS ok
+FROM train_runs r LEFT JOIN stats s USING (run_id) LEFT JOIN m ON m.store_id = r.store_id
+"""
+
+EOS_AUDIT_SQL = f"""
+WITH f AS ({TOKEN_FREQUENCY_SQL}),
+l AS ({STORE_LENGTHS_SQL}),
+m AS ({_VALID_MANIFESTS}),
+top AS (SELECT store_id, token_id AS most_frequent_id FROM (
+          SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY n DESC, token_id) AS r FROM f) WHERE r = 1),
+e AS (SELECT l.store_id, l.T, coalesce(m.eos_token_id, 3) AS eos_id FROM l LEFT JOIN m USING (store_id))
+SELECT e.store_id, e.eos_id, coalesce(f.n, 0) AS eos_count,
+       CASE WHEN coalesce(f.n, 0) > 0 THEN e.T / f.n END AS mean_doc_tokens,
+       top.most_frequent_id, coalesce(top.most_frequent_id = e.eos_id, false) AS eos_is_most_frequent
+FROM e LEFT JOIN f ON f.store_id = e.store_id AND f.token_id = e.eos_id LEFT JOIN top ON top.store_id = e.store_id
+"""

@@ -127,3 +127,9 @@ def test_dirty_manifests(spark, dirty):
     assert not m[79].valid
     audit = {r.store_id: r for r in store_jobs.store_audit(spark, dirty).collect()}
     assert audit[78].status == "missing" and audit[77].status == "present" and audit[77].counts_agree
+
+
+@pytest.mark.parametrize("name", ["manifest_parse", "stray_shards", "store_audit", "vocab_range_audit", "eos_audit",
+                                  "shard_scan", "token_range", "token_lookup", "token_requests_validate"])
+def test_dirty_store_reports_match_sql(spark, dirty, name):
+    assert_same(getattr(store_jobs, name)(spark, dirty), dirty, getattr(store_jobs, name.upper() + "_SQL"))

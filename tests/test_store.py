@@ -11,7 +11,8 @@ from shardloom.sources.npy import npy_header, parse_npy_header
 from tests.sqlcheck import assert_same
 
 CHECKED = ["shard_scan", "shard_offsets", "token_lookup", "token_range", "token_requests_validate",
-           "token_frequency", "top_tokens", "heavy_hitter_tokens", "run_capacity", "sample_windows"]
+           "token_frequency", "top_tokens", "heavy_hitter_tokens", "run_capacity", "sample_windows",
+           "manifest_parse", "stray_shards", "store_audit", "vocab_range_audit", "eos_audit"]
 
 
 @pytest.mark.parametrize("name", CHECKED)
@@ -19,7 +20,8 @@ def test_store_jobs_match_sql(spark, sf001, name):
     assert_same(getattr(jobs, name)(spark, sf001), sf001, getattr(jobs, name.upper() + "_SQL"))
 
 
-@pytest.mark.parametrize("name", ["shard_scan", "token_range", "token_lookup", "token_requests_validate"])
+@pytest.mark.parametrize("name", ["shard_scan", "token_range", "token_lookup", "token_requests_validate",
+                                  "manifest_parse", "store_audit", "vocab_range_audit", "eos_audit"])
 def test_store_jobs_on_dirty_tables(spark, odd, name):
     assert_same(getattr(jobs, name)(spark, odd), odd, getattr(jobs, name.upper() + "_SQL"))
 
