@@ -523,3 +523,38 @@ v AS (
 )
 SELECT * FROM v WHERE reason IS NOT NULL
 """
+
+SHUFFLE_SAMPLES_HASH_SQL = f"""
+WITH g AS (
+  SELECT DISTINCT r.store_id, r.sequence_length, coalesce(l.T, 0) // (r.sequence_length + 1) AS n
+  FROM train_runs r LEFT JOIN ({_LENGTHS}) l USING (store_id)
+)
+SELECT store_id, sequence_length,
+       row_number() OVER (PARTITION BY store_id, sequence_length
+                          ORDER BY md5('42:' || sid::VARCHAR), sid) - 1 AS position,
+       sid AS sample_id
+FROM g, range(0, g.n::BIGINT) AS t(sid)
+"""
+
+PLAN_TRAINING_BATCHES_HASH_SQL = f"""
+WITH p AS ({_PROGRESS.replace("SELECT t.run_id, t.stage_name, t.store_id, t.l,",
+                              "SELECT t.run_id, t.stage_name, t.store_id, t.l, t.seed, t.n, t.g, t.dp, t.mbs, t.acc, t.start_step,")}),
+ok AS (SELECT * FROM p WHERE run_id NOT IN (SELECT run_id FROM p WHERE status IN ('missing', 'corrupt'))),
+b AS (SELECT *, least(g * remaining_steps + coalesce(consumed, 0), n) AS m FROM ok),
+groups AS (SELECT DISTINCT store_id, l, seed, n FROM b WHERE m > 0),
+orders AS (
+  SELECT store_id, l, seed,
+         row_number() OVER (PARTITION BY store_id, l, seed
+                            ORDER BY md5(seed::VARCHAR || ':' || sid::VARCHAR), sid) - 1 AS position,
+         sid AS sample_id
+  FROM groups, range(0, groups.n::BIGINT) AS t(sid)
+),
+pos AS (
+  SELECT b.*, o.position, o.sample_id, o.position // b.dp AS local
+  FROM b JOIN orders o ON o.store_id = b.store_id AND o.l = b.l AND o.seed = b.seed AND o.position < b.m
+)
+SELECT run_id, stage_name, start_step + (local // mbs) // acc AS step, (position % dp)::INTEGER AS rank,
+       local // mbs AS micro_batch, (local % mbs)::INTEGER AS slot, position, sample_id
+FROM pos
+WHERE local < ((m // dp) // mbs) * mbs AND position >= coalesce(consumed, 0)
+"""

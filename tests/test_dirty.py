@@ -94,7 +94,8 @@ def dirty(sf001):
     return folder
 
 
-@pytest.mark.parametrize("name", ["stage_validation", "stage_plan_summary", "dropped_samples_report",
+@pytest.mark.parametrize("name", ["shuffle_samples_hash", "plan_training_batches_hash",
+                                  "stage_validation", "stage_plan_summary", "dropped_samples_report",
                                   "latest_progress", "consumption_stats", "checkpoint_validation",
                                   "training_throughput", "run_config_validation"])
 def test_dirty_reports_match_sql(spark, dirty, name):
