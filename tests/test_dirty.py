@@ -86,6 +86,9 @@ def dirty(sf001):
                                 '"total_tokens": 3, "num_shards": "1", "tokens_per_shard": 8, "x": [1]}'),
         (78, "/made/up/78", T0, '{"tokenizer": "t", "vocab_size": 640'),
         (79, "/made/up/79", T0, '{"tokenizer": "t", "vocab_size": 10}'),
+        # A later manifest for store 1007 that records fewer shards than the folder holds.
+        (1007, "/data/stores/1007/", T0, '{"tokenizer": "indic-spm-64k", "vocab_size": 64014, "eos_token_id": 3, '
+                                         '"total_tokens": 81920, "num_shards": 10, "tokens_per_shard": 8192}'),
     ]
     _write(folder, "store_manifests", pd.concat([man, pd.DataFrame(extra, columns=man.columns)], ignore_index=True))
 
@@ -128,6 +131,9 @@ def test_dirty_manifests(spark, dirty):
     assert not m[79].valid
     audit = {r.store_id: r for r in store_jobs.store_audit(spark, dirty).collect()}
     assert audit[78].status == "missing" and audit[77].status == "present" and audit[77].counts_agree
+    assert audit[1007].stray_shards == 2 and audit[1007].counts_agree is False
+    strays = sorted((r.store_id, r.shard_index) for r in store_jobs.stray_shards(spark, dirty).collect())
+    assert strays == [(1007, 10), (1007, 11)]
 
 
 @pytest.mark.parametrize("name", ["manifest_parse", "stray_shards", "store_audit", "vocab_range_audit", "eos_audit",
