@@ -94,3 +94,30 @@ SELECT b.run_id, b.stage_name, b.step, b.consumed_train_samples AS consumed_samp
        b.consumed_train_samples * r.sequence_length AS consumed_tokens
 FROM best b LEFT JOIN train_runs r USING (run_id) WHERE rn = 1
 """
+
+STREAM_PACK_SQL = """
+WITH rows AS (SELECT * FROM web_docs WHERE subset = 'hin_Deva' AND split = 'train'),
+firsts AS (
+  SELECT doc_id, arrived_at, text FROM (
+    SELECT doc_id, arrived_at, text, row_number() OVER (PARTITION BY doc_id ORDER BY arrived_at) AS rn FROM rows)
+  WHERE rn = 1 AND text IS NOT NULL
+),
+toks AS (
+  SELECT doc_id, arrived_at,
+         list_append(list_transform(
+           list_filter(regexp_split_to_array(text, '[ \\t\\r\\n]+'), lambda w: length(w) > 0),
+           lambda w: (4 + (('0x' || substr(md5(w), 1, 8))::BIGINT % 64010))::INTEGER), 3) AS ids
+  FROM firsts
+),
+placed AS (
+  SELECT doc_id, ids, coalesce(sum(len(ids)) OVER (ORDER BY arrived_at, doc_id
+                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start
+  FROM toks
+),
+t AS (SELECT doc_id, start + i - 1 AS pos, ids[i] AS id FROM placed, range(1, len(ids) + 1) AS r(i)),
+k AS (SELECT least(20, count(*) // 100000000) AS k FROM t)
+SELECT pos // 100000000 AS shard_id, printf('hindi_shard_%05d.npy', pos // 100000000) AS file_name,
+       count(*) AS n_tokens, arg_min(doc_id, pos) AS first_doc_id, arg_max(doc_id, pos) AS last_doc_id,
+       md5(string_agg(id::VARCHAR, ',' ORDER BY pos)) AS ids_md5
+FROM t, k WHERE pos < k.k * 100000000 GROUP BY 1
+"""

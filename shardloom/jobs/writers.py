@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardloom.jobs import corpus as corpus_jobs
-from shardloom.jobs.stores import StoreView
+from shardloom.jobs.corpus import TOKENS_SQL
+from shardloom.jobs.stores import MANIFEST_PARSE_SQL, STORE_LENGTHS_SQL, STORE_TOKENS_SQL, StoreView
 from shardloom.plans import prepare, restore
 from shardloom.plans.tables import CATALOG_SCHEMA, PROGRESS_SCHEMA, upsert_catalog, upsert_progress
 from shardloom.session import new_scratch_dir, write_quarantine
@@ -110,3 +111,58 @@ def npy_store_scan(spark: SparkSession, folder: str, output: str | None = None)
     chunks = read_npy_store(spark, out)
     digests = ordered_digest(chunks, ["store_id", "file_name"], ["chunk_no"])
     return digests.select("store_id", "file_name", "n_tokens", "ids_md5")
+
+
+# Plain-SQL statements of the written results (tests compare the jobs with them).
+_SHARDS_SQL = f"""
+WITH toks AS ({TOKENS_SQL}),
+k AS (SELECT least(20, count(*) // 100000000) AS k FROM toks)
+SELECT pos // 100000000 AS shard_id, printf('hindi_shard_%05d.npy', pos // 100000000) AS file_name,
+       count(*) AS n_tokens, arg_min(doc_id, pos) AS first_doc_id, arg_max(doc_id, pos) AS last_doc_id,
+       md5(string_agg(id::VARCHAR, ',' ORDER BY pos)) AS ids_md5
+FROM toks, k WHERE pos < k.k * 100000000 GROUP BY 1
+"""
+
+BUILD_TOKEN_SHARDS_SQL = _SHARDS_SQL
+BUDGET_WAVES_SQL = _SHARDS_SQL
+
+SHARD_WRITE_SQL = f"""
+SELECT shard_id, file_name, n_tokens, 128 + 4 * n_tokens AS n_bytes, ids_md5 FROM ({_SHARDS_SQL})
+"""
+
+SHARD_MANIFEST_SQL = f"""
+WITH k AS (SELECT least(20, count(*) // 100000000) AS k FROM ({TOKENS_SQL}))
+SELECT 'word-hash-64014' AS tokenizer, 64014 AS vocab_size, 3 AS eos_token_id, k * 100000000 AS total_tokens,
+       k AS num_shards, 100000000 AS tokens_per_shard, 'web_docs hin_Deva/train' AS source
+FROM k
+"""
+
+RESHARD_STORE_SQL = f"""
+SELECT store_id, pos // 1048576 AS shard_id, count(*) AS n_tokens,
+       md5(string_agg(id::VARCHAR, ',' ORDER BY pos)) AS ids_md5
+FROM ({STORE_TOKENS_SQL}) GROUP BY 1, 2
+"""
+
+MERGE_STORES_SQL = f"""
+WITH t AS ({STORE_TOKENS_SQL}),
+b AS (SELECT store_id, coalesce(sum(T) OVER (ORDER BY store_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+             AS base FROM ({STORE_LENGTHS_SQL})),
+m AS (SELECT t.store_id, b.base + t.pos AS mpos, t.id FROM t JOIN b USING (store_id))
+SELECT mpos // 1048576 AS shard_id, count(*) AS n_tokens, arg_min(store_id, mpos) AS first_store_id,
+       arg_max(store_id, mpos) AS last_store_id, md5(string_agg(id::VARCHAR, ',' ORDER BY mpos)) AS ids_md5
+FROM m GROUP BY 1
+"""
+
+PROGRESS_UPSERT_SQL = """
+SELECT run_id, stage_name, step, consumed_train_samples, saved_at FROM (
+  SELECT run_id, lower(regexp_replace(stage_name, '^\\s+|\\s+$', '', 'g')) AS stage_name, step,
+         consumed_train_samples, saved_at,
+         row_number() OVER (PARTITION BY run_id, lower(regexp_replace(stage_name, '^\\s+|\\s+$', '', 'g'))
+                            ORDER BY step DESC, consumed_train_samples DESC, saved_at DESC) AS rn
+  FROM checkpoints WHERE consumed_train_samples >= 0) WHERE rn = 1
+"""
+
+STORE_CATALOG_UPSERT_SQL = f"""
+SELECT store_id, written_at, valid, tokenizer, vocab_size, eos_token_id, total_tokens, num_shards, tokens_per_shard,
+       source FROM ({MANIFEST_PARSE_SQL})
+"""

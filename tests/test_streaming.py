@@ -128,3 +128,12 @@ def test_replan_equals_batch_plan(spark, sf001, out_dir):
     cols = ["run_id", "stage_name", "step", "rank", "micro_batch", "slot", "position", "sample_id"]
     got = sorted(tuple(r[c] for c in cols) for r in plan.read().collect())
     assert got == sorted(brute.plan(sf001))
+
+
+@pytest.mark.parametrize("shard,budget", [(100000000, 20), (3000, 4)])
+def test_pack_stream_matches_sql(spark, sf001, out_dir, shard, budget):
+    settings = PrepareSettings(tokens_per_shard=shard, target_tokens=shard * budget)
+    rows = pack.pack_stream(read_table_stream(spark, sf001, "web_docs"), os.path.join(out_dir, "store"),
+                            os.path.join(out_dir, "state"), os.path.join(out_dir, "ck"), settings)
+    sql = jobs.STREAM_PACK_SQL.replace("100000000", str(shard)).replace("least(20,", f"least({budget},")
+    assert_same(rows, sf001, sql)

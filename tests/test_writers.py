@@ -171,3 +171,26 @@ def test_dropping_the_last_batch_can_leave_no_shards(spark, out_dir):
     kept = prepare.prepare_store(docs, os.path.join(out_dir, "t"), prepare.PrepareSettings(
         tokens_per_shard=8, target_tokens=80))
     assert kept.manifest["num_shards"] == 10
+
+
+WRITER_SQL = ["build_token_shards", "budget_waves", "shard_write", "shard_manifest", "reshard_store", "merge_stores",
+              "progress_upsert", "store_catalog_upsert"]
+
+
+@pytest.mark.parametrize("name", WRITER_SQL)
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_writer_jobs_match_sql(spark, data_dir, folder_name, name):
+    from tests.sqlcheck import assert_same
+    folder = f"{data_dir}/{folder_name}"
+    assert_same(getattr(writers, name)(spark, folder), folder, getattr(writers, name.upper() + "_SQL"))
+
+
+def test_small_shard_sql_matches_written_shards(spark, sf0001, out_dir):
+    # The same statement with S = 2000 and a 5-shard budget, so shards are really cut.
+    from tests.sqlcheck import assert_same
+    sql = writers.BUILD_TOKEN_SHARDS_SQL.replace("100000000", "2000").replace("least(20,", "least(5,")
+    settings = prepare.PrepareSettings(tokens_per_shard=2000, target_tokens=10000)
+    store = prepare.prepare_store(corpus_jobs.corpus(spark, sf0001), os.path.join(out_dir, "s"), settings)
+    report = prepare.shard_report(store)
+    assert report.count() == 3
+    assert_same(report, sf0001, sql)
