@@ -264,15 +264,15 @@ WHERE f.n >= 0.01 * l.T
 RUN_CAPACITY_SQL = f"""
 SELECT r.run_id, g AS global_batch, g * r.sequence_length AS tokens_per_step,
        g * r.sequence_length * r.train_steps AS tokens_requested, g * r.train_steps AS samples_needed,
-       n AS samples_available, least(r.train_steps, n // g) AS steps_covered,
+       n AS samples_available, least(r.train_steps, CASE WHEN g > 0 THEN n // g END) AS steps_covered,
        greatest(0, g * r.train_steps - n) AS shortfall_samples
 FROM (SELECT r.*, r.dp::BIGINT * r.micro_batch_size * r.batch_accumulation_per_replica AS g,
-             coalesce(l.T, 0) // (r.sequence_length + 1) AS n
+             CASE WHEN r.sequence_length >= 0 THEN coalesce(l.T, 0) // (r.sequence_length + 1) ELSE 0 END AS n
       FROM train_runs r LEFT JOIN ({STORE_LENGTHS_SQL}) l USING (store_id)) r
 """
 
 SAMPLE_WINDOWS_SQL = f"""
-WITH p AS (SELECT DISTINCT store_id, sequence_length FROM train_runs),
+WITH p AS (SELECT DISTINCT store_id, sequence_length FROM train_runs WHERE sequence_length >= 0),
 l AS ({STORE_LENGTHS_SQL}),
 t AS ({STORE_TOKENS_SQL})
 SELECT t.store_id, p.sequence_length, t.pos // (p.sequence_length + 1) AS sample_id,

@@ -526,7 +526,8 @@ SELECT * FROM v WHERE reason IS NOT NULL
 
 SHUFFLE_SAMPLES_HASH_SQL = f"""
 WITH g AS (
-  SELECT DISTINCT r.store_id, r.sequence_length, coalesce(l.T, 0) // (r.sequence_length + 1) AS n
+  SELECT DISTINCT r.store_id, r.sequence_length,
+         CASE WHEN r.sequence_length >= 0 THEN coalesce(l.T, 0) // (r.sequence_length + 1) ELSE 0 END AS n
   FROM train_runs r LEFT JOIN ({_LENGTHS}) l USING (store_id)
 )
 SELECT store_id, sequence_length,

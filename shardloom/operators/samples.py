@@ -24,12 +24,17 @@ DEFAULT_SEED = 42
 
 
 def sample_counts(pairs: DataFrame, lengths: DataFrame) -> DataFrame:
-    """``store_id, sequence_length, T, N`` for (store, L) pairs; N = T div (L+1), 0 for unknown stores."""
+    """``store_id, sequence_length, T, N`` for (store, L) pairs.
+
+    N = T div (L+1); 0 for unknown stores and for lengths below 0, which
+    no window can have.
+    """
     joined = pairs.join(lengths, "store_id", "left")
     t = F.coalesce(F.col("T"), F.lit(0)).cast("long")
+    width = F.col("sequence_length").cast("long") + 1
     return joined.select(
         *pairs.columns, t.alias("T"),
-        F.floor(t / (F.col("sequence_length").cast("long") + 1)).cast("long").alias("N"),
+        F.when(width > 0, F.floor(t / width)).otherwise(F.lit(0)).cast("long").alias("N"),
     )
 
 

@@ -44,7 +44,7 @@ def dirty(sf001):
     extra_runs = []
     for run_id, change in [(600, {"dp": 0}), (601, {"sequence_length": 0}), (602, {"train_steps": -1}),
                            (603, {"eos_token_id": 9000}), (604, {"store_id": 4242}), (605, {"store_id": 77}),
-                           (606, {"pad_token_id": None}), (607, {}), (608, {})]:
+                           (606, {"pad_token_id": None}), (607, {}), (608, {}), (609, {"sequence_length": -1})]:
         row = dict(base, run_id=run_id, config_name=f"made_up_{run_id}", created_at=T0, **change)
         extra_runs.append(row)
     runs = pd.concat([runs, pd.DataFrame(extra_runs)], ignore_index=True)
@@ -114,7 +114,7 @@ def test_dirty_validation_finds_every_case(spark, dirty):
     assert reasons[(608, "anneal")] == "unknown_store"
     runs = {r.run_id: r.reason for r in store_jobs.run_config_validation(spark, dirty).collect()}
     assert runs == {600: "bad_parallelism", 601: "bad_length", 602: "bad_steps", 603: "bad_special_ids",
-                    604: "unknown_store", 605: "short_store", 606: "bad_special_ids"}
+                    604: "unknown_store", 605: "short_store", 606: "bad_special_ids", 609: "bad_length"}
 
 
 def test_dirty_plan_matches_sequential_planner(spark, dirty):
@@ -137,6 +137,7 @@ def test_dirty_manifests(spark, dirty):
 
 
 @pytest.mark.parametrize("name", ["manifest_parse", "stray_shards", "store_audit", "vocab_range_audit", "eos_audit",
-                                  "shard_scan", "token_range", "token_lookup", "token_requests_validate"])
+                                  "shard_scan", "token_range", "token_lookup", "token_requests_validate",
+                                  "run_capacity", "sample_windows"])
 def test_dirty_store_reports_match_sql(spark, dirty, name):
     assert_same(getattr(store_jobs, name)(spark, dirty), dirty, getattr(store_jobs, name.upper() + "_SQL"))
