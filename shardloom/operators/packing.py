@@ -139,7 +139,7 @@ def token_budget(stream: DataFrame, tokens_per_shard: int = TOKENS_PER_SHARD,
     )
 
 
-def reference_shard_count(stream: DataFrame, tokens_per_shard: int = TOKENS_PER_SHARD) -> DataFrame:
+def single_flush_shard_count(stream: DataFrame, tokens_per_shard: int = TOKENS_PER_SHARD) -> DataFrame:
     """``full_shards, reference_shards, lost_shards`` for a writer that emits at most one shard per document.
 
     With c_j the stream length after j of m documents, such a writer emits

@@ -163,7 +163,7 @@ def hash_order(groups: DataFrame) -> DataFrame:
 
 
 def sample_order(groups: DataFrame, order: str = "exact") -> DataFrame:
-    """Dispatch to ``exact_order`` ('exact', the reference loader's) or ``hash_order`` ('hash')."""
+    """Dispatch to ``exact_order`` ('exact', the legacy NumPy permutation) or ``hash_order`` ('hash')."""
     if order == "exact":
         return exact_order(groups)
     if order == "hash":

@@ -97,7 +97,7 @@ def write_store(stream: DataFrame, folder: str, settings: PrepareSettings) -> Pr
     if settings.one_shard_per_doc:
         ordinals = packing.stream_offsets(stream.select("doc_id", "n_tokens"), "doc_id", with_ordinal=True)
         placed = stream.select("doc_id", "n_tokens").join(ordinals, "doc_id")
-        k = min(k, packing.reference_shard_count(placed, s).first()["reference_shards"])
+        k = min(k, packing.single_flush_shard_count(placed, s).first()["reference_shards"])
     tail = 0
     if settings.keep_tail and k == c // s and c % s:
         tail = c - k * s

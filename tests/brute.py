@@ -1,4 +1,4 @@
-"""Sequential reference planner over the raw tables (pandas and NumPy, no Spark).
+"""Sequential planner over the raw tables (pandas and NumPy, no Spark).
 
 It follows the loader rules one stage and one position at a time, so it
 shares no code or algorithm with the distributed jobs it checks.

@@ -66,11 +66,11 @@ def test_budget_rejects_non_positive():
         packing.budget_shards(100, 8, 0)
 
 
-def test_reference_shard_count_long_document(spark):
+def test_single_flush_count_long_document(spark):
     # Two documents of 14 and 2 tokens (EOS included) with S = 4.
     df = spark.createDataFrame([(0, 14), (1, 2)], "doc_id long, n_tokens long")
     stream = global_offsets(df, "doc_id", [("n_tokens", "start"), (F.lit(1), "ordinal")])
-    row = packing.reference_shard_count(stream, 4).first()
+    row = packing.single_flush_shard_count(stream, 4).first()
     assert (row.full_shards, row.reference_shards, row.lost_shards) == (4, 2, 2)
 
 

@@ -76,7 +76,7 @@ def test_keyed_log_compacts_and_skips_replays(spark, out_dir):
 
 
 def _arrival_stream(folder, settings):
-    """Sequential reference: first deliveries in arrival order, EOS after each, cut into shards."""
+    """Sequential version: first deliveries in arrival order, EOS after each, cut into shards."""
     import hashlib
     w = brute.load(folder, "web_docs")
     w = w[(w.subset == "hin_Deva") & (w.split == "train")].sort_values(["arrived_at", "doc_id"], kind="stable")

@@ -154,7 +154,7 @@ def _stream_of(spark, lengths):
     return df.join(stream_offsets(df, "doc_id"), "doc_id")
 
 
-def test_one_shard_per_document_reproduces_the_reference_writer(spark, out_dir):
+def test_one_shard_per_document_writer(spark, out_dir):
     stream = _stream_of(spark, [14, 2])
     full = prepare.write_store(stream, os.path.join(out_dir, "full"),
                                prepare.PrepareSettings(tokens_per_shard=4, target_tokens=100))
