@@ -96,18 +96,37 @@ def collated_samples(pieces: DataFrame, wanted: DataFrame | None = None) -> Data
     )
 
 
-def exact_order(groups: DataFrame) -> DataFrame:
+# Groups up to this many samples are permuted by NumPy inside one task
+# (at most 200 MB of int32); larger ones are resolved by joins.
+LOCAL_PERMUTATION_LIMIT = 50_000_000
+
+
+def exact_order(groups: DataFrame, local_limit: int | None = None) -> DataFrame:
     """The exact legacy NumPy order: ``store_id, sequence_length, seed, position, sample_id``.
 
     ``groups`` holds distinct (store_id, sequence_length, seed) with ``N``
     and ``limit`` (positions wanted). The permutation is
     ``numpy.random.RandomState(seed).permutation(N)``: MT19937 seeded with
     the 32-bit seed and a Fisher-Yates pass from the end with masked
-    rejection sampling. That pass is sequential by definition, so each group
-    is one task holding the permuted ids (4 bytes each below 2**31 samples);
-    positions are emitted in Arrow batches and spread over the cluster by
-    the following shuffle. The hash order scales without that limit.
+    rejection sampling. Groups of at most ``local_limit`` samples
+    (default ``LOCAL_PERMUTATION_LIMIT``) are permuted by NumPy in one task
+    (4 bytes per sample); larger groups go through
+    ``permutation.chain_order``, which keeps only the generator state in a
+    task and resolves the swaps with joins.
     """
+    from shardloom.operators.permutation import chain_order
+
+    if local_limit is None:
+        local_limit = LOCAL_PERMUTATION_LIMIT
+    big = groups.where(F.col("N") > F.lit(local_limit))
+    small = _local_order(groups.where(F.col("N") <= F.lit(local_limit)))
+    if big.limit(1).count() == 0:
+        return small
+    return small.unionByName(chain_order(big))
+
+
+def _local_order(groups: DataFrame) -> DataFrame:
+    """NumPy permutations of groups small enough for one task."""
     g = groups.where(F.col("N") > 0).select(*GROUP, "N", "limit")
     g = g.repartition(*GROUP)
 

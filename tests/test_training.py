@@ -151,3 +151,24 @@ def test_training_reports_match_sql(spark, data_dir, folder_name, name):
     mod = jobs if hasattr(jobs, name) else None
     fn = getattr(mod, name) if mod else getattr(__import__("shardloom.jobs.stores", fromlist=[name]), name)
     assert_same(fn(spark, folder), folder, getattr(jobs, name.upper() + "_SQL"))
+
+
+def test_chain_order_equals_numpy_permutation(spark):
+    g = spark.createDataFrame([(1, 2, 42, 8, 8), (2, 5, 9, 20011, 20011), (3, 5, 4294967295, 3001, 100),
+                               (4, 5, 42, 1, 1)],
+                              "store_id long, sequence_length int, seed long, N long, limit long")
+    got = {}
+    for r in exact_order(g, local_limit=0).collect():
+        got.setdefault(r.store_id, {})[r.position] = r.sample_id
+    assert [got[1][p] for p in range(8)] == [1, 5, 0, 7, 2, 4, 3, 6]
+    assert [got[2][p] for p in range(20011)] == list(np.random.RandomState(9).permutation(20011))
+    assert [got[3][p] for p in range(100)] == list(np.random.RandomState(4294967295).permutation(3001)[:100])
+    assert len(got[3]) == 100 and got[4] == {0: 0}
+
+
+def test_plan_with_distributed_permutation(spark, sf001, monkeypatch):
+    from shardloom.operators import samples
+
+    monkeypatch.setattr(samples, "LOCAL_PERMUTATION_LIMIT", 0)
+    got = _rows(jobs.plan_training_batches(spark, sf001), PLAN_COLS)
+    assert got == sorted(brute.plan(sf001))
