@@ -110,16 +110,23 @@ def shard_pieces(stream: DataFrame, tokens_per_shard: int, num_shards: int) -> D
     )
 
 
-def pack_shards(stream: DataFrame, tokens_per_shard: int = TOKENS_PER_SHARD, keep_tail: bool = False) -> DataFrame:
+def pack_shards(stream: DataFrame, tokens_per_shard: int = TOKENS_PER_SHARD, keep_tail: bool = False,
+                one_shard_per_doc: bool = False) -> DataFrame:
     """One row per (shard, document) piece: ``shard_id, doc_id, offset, n_tokens, ids_md5``.
 
     Shard k holds stream positions [k*S, (k+1)*S) for k < C div S; with
-    ``keep_tail`` the final partial shard is added.
+    ``keep_tail`` the final partial shard is added. ``one_shard_per_doc``
+    keeps only the shards a writer that flushes at most one shard per
+    document would emit (see ``single_flush_shard_count``).
     """
     c = stream_length(stream)
     k = c // tokens_per_shard
     if keep_tail and c % tokens_per_shard:
         k += 1
+    if one_shard_per_doc:
+        narrow = stream.select("doc_id", "n_tokens")
+        placed = narrow.join(stream_offsets(narrow, "doc_id", with_ordinal=True), "doc_id")
+        k = min(k, single_flush_shard_count(placed, tokens_per_shard).first()["reference_shards"])
     pieces = shard_pieces(stream, tokens_per_shard, k)
     return pieces.select("shard_id", "doc_id", "offset", "n_tokens", ids_md5(F.col("ids")).alias("ids_md5"))
 

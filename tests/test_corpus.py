@@ -66,6 +66,16 @@ def test_budget_rejects_non_positive():
         packing.budget_shards(100, 8, 0)
 
 
+def test_pack_shards_one_shard_per_document(spark):
+    # Two documents of 14 and 2 tokens (EOS included) with S = 4.
+    docs = spark.createDataFrame([(0, list(range(10, 23)) + [3]), (1, [30, 3])], "doc_id long, ids array<int>")
+    docs = docs.withColumn("n_tokens", F.size("ids").cast("long"))
+    stream = docs.join(packing.stream_offsets(docs, "doc_id"), "doc_id")
+    full = {r.shard_id for r in packing.pack_shards(stream, 4).collect()}
+    single = {r.shard_id for r in packing.pack_shards(stream, 4, one_shard_per_doc=True).collect()}
+    assert (full, single) == ({0, 1, 2, 3}, {0, 1})
+
+
 def test_single_flush_count_long_document(spark):
     # Two documents of 14 and 2 tokens (EOS included) with S = 4.
     df = spark.createDataFrame([(0, 14), (1, 2)], "doc_id long, n_tokens long")
