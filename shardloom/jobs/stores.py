@@ -10,7 +10,7 @@ from shardloom.operators import audits, sketches
 from shardloom.operators import store as store_ops
 from shardloom.operators.samples import sample_counts, sample_pieces, sample_windows as windows_of
 from shardloom.operators.stages import run_config_problems
-from shardloom.session import write_quarantine
+from shardloom.session import write_quarantine, write_scratch_table
 from shardloom.sources.tables import read_table
 
 VOCAB_SIZE = 64014
@@ -19,16 +19,37 @@ HEAVY_PHI = 0.01
 
 
 class StoreView:
-    """The chunks, shard catalog, chunk positions and lengths of every store in a folder."""
+    """The chunks, shard catalog, chunk positions and lengths of every store in a folder.
+
+    Chunk sizes (one small row per chunk) are computed once, on first use,
+    and written to the scratch folder: the catalog, the stream placement
+    and the store lengths all read that table instead of decoding the id
+    arrays again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.raw = read_table(spark, folder, "shard_chunks")
-        self.sizes = store_ops.chunk_sizes(self.raw)
-        self.catalog = store_ops.shard_catalog(self.sizes)
-        self.lengths = store_ops.store_lengths(self.catalog)
-        self.starts = store_ops.chunk_starts(self.sizes, self.catalog)
+        self._sizes = None
+
+    @property
+    def sizes(self) -> DataFrame:
+        if self._sizes is None:
+            self._sizes = write_scratch_table(store_ops.chunk_sizes(self.raw), "chunk-sizes")
+        return self._sizes
+
+    @property
+    def catalog(self) -> DataFrame:
+        return store_ops.shard_catalog(self.sizes)
+
+    @property
+    def lengths(self) -> DataFrame:
+        return store_ops.store_lengths(self.catalog)
+
+    @property
+    def starts(self) -> DataFrame:
+        return store_ops.chunk_starts(self.sizes, self.catalog)
 
     @property
     def chunks(self) -> DataFrame:
