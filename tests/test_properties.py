@@ -49,3 +49,19 @@ def test_schedule_ranks_are_equal_and_disjoint(spark, m, dp, mbs, acc, consumed)
     assert len(rows) == dp * ((m // dp) // mbs) * mbs
     for r in rows:
         assert r.step == 1 + r.micro_batch // acc
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from shardloom.jobs import corpus, stores, training
+
+    jobs = [corpus.token_offsets, corpus.doc_batches, stores.sample_windows, stores.token_range,
+            training.plan_training_batches, training.stage_samples]
+    first = [sorted(tuple(r) for r in job(spark, sf001).collect()) for job in jobs]
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        second = [sorted(tuple(r) for r in job(spark, sf001).collect()) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert first == second
