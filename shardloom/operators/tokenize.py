@@ -12,13 +12,20 @@ from pyspark.sql import functions as F
 from shardloom.functions import EOS_ID, append_eos, word_hash_ids
 
 
-def tokenize_word_hash(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def tokenize_word_hash(docs: DataFrame, text_col: str = "text", on_null: str = "raise") -> DataFrame:
     """``doc_id, ids, n_tokens`` (plus other columns of ``docs`` but the text).
 
-    No special tokens, truncation or padding. Null text is an error upstream:
-    the corpus reader quarantines it.
+    No special tokens, truncation or padding. Null text cannot be tokenized:
+    with ``on_null="raise"`` the job fails on the first such row, with
+    ``"drop"`` those documents are left out (the corpus jobs quarantine
+    them before tokenizing).
     """
-    ids = word_hash_ids(F.col(text_col))
+    if on_null == "drop":
+        docs = docs.where(F.col(text_col).isNotNull())
+    elif on_null != "raise":
+        raise ValueError("on_null must be 'raise' or 'drop'")
+    ids = F.when(F.col(text_col).isNull(), F.raise_error(F.lit("null text reached the tokenizer"))).otherwise(
+        word_hash_ids(F.col(text_col)))
     rest = [c for c in docs.columns if c != text_col]
     return docs.select(*rest, ids.alias("ids")).withColumn("n_tokens", F.size("ids").cast("long"))
 

@@ -107,7 +107,13 @@ def register(spark: SparkSession) -> None:
 
 
 def read_npy_store(spark: SparkSession, path: str, chunk_size: int = CHUNK_SIZE, store_id: int | None = None):
-    """Shard files below ``path`` as ``shard_chunks`` rows."""
+    """Shard files below ``path`` as ``shard_chunks`` rows; ``ValueError`` if there are none."""
+    fsys, base = filesystem(path)
+    found = fsys.get_file_info(base).type != pafs.FileType.NotFound and any(
+        e.type == pafs.FileType.File and e.base_name.endswith(".npy")
+        for e in fsys.get_file_info(pafs.FileSelector(base, recursive=True)))
+    if not found:
+        raise ValueError(f"no .npy shard files under {path}")
     register(spark)
     reader = spark.read.format("npyshards").option("path", path).option("chunk_size", str(chunk_size))
     if store_id is not None:

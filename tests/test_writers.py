@@ -194,3 +194,10 @@ def test_small_shard_sql_matches_written_shards(spark, sf0001, out_dir):
     report = prepare.shard_report(store)
     assert report.count() == 3
     assert_same(report, sf0001, sql)
+
+
+def test_reading_a_folder_without_shards_is_an_error(spark, out_dir):
+    from shardloom.sources.npy_source import read_npy_store
+
+    with pytest.raises(ValueError):
+        read_npy_store(spark, os.path.join(out_dir, "nothing-here"))
