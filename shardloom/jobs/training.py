@@ -237,6 +237,19 @@ def plan_training_batches_hash(spark: SparkSession, folder: str, output: str | N
     return plan.select("run_id", "stage_name", "step", "rank", "micro_batch", "slot", "position", "sample_id")
 
 
+def rank_cursor(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each rank resumes: ``run_id, stage_name, rank, first_position, first_step, remaining_samples``.
+
+    From the resumable plan: the first position and step each rank of each
+    stage serves after the latest checkpoint, and how many samples it still
+    has to serve. This is what a restarted trainer hands to every rank.
+    """
+    plan = plan_rows(TrainingView(spark, folder))
+    return plan.groupBy("run_id", "stage_name", "rank").agg(
+        F.min("position").alias("first_position"), F.min("step").alias("first_step"),
+        F.count(F.lit(1)).cast("long").alias("remaining_samples"))
+
+
 def materialize_batches(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fill the plan with tokens: inputs and labels per rank, micro-batch and step.
 
@@ -559,3 +572,10 @@ SELECT run_id, stage_name, start_step + (local // mbs) // acc AS step, (position
 FROM pos
 WHERE local < ((m // dp) // mbs) * mbs AND position >= coalesce(consumed, 0)
 """
+
+# Positions and steps do not depend on the sample order, so the cursor follows from the hash-order plan.
+RANK_CURSOR_SQL = f"""
+SELECT run_id, stage_name, rank, min(position) AS first_position, min(step) AS first_step,
+       count(*) AS remaining_samples
+FROM ({PLAN_TRAINING_BATCHES_HASH_SQL}) GROUP BY run_id, stage_name, rank
+"""

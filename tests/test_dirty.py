@@ -97,7 +97,7 @@ def dirty(sf001):
     return folder
 
 
-@pytest.mark.parametrize("name", ["shuffle_samples_hash", "plan_training_batches_hash",
+@pytest.mark.parametrize("name", ["shuffle_samples_hash", "plan_training_batches_hash", "rank_cursor",
                                   "stage_validation", "stage_plan_summary", "dropped_samples_report",
                                   "latest_progress", "consumption_stats", "checkpoint_validation",
                                   "training_throughput", "run_config_validation"])

@@ -139,7 +139,7 @@ def test_hash_plan_follows_hash_order(spark, sf001):
         assert order[(*runs[r.run_id], r.position)] == r.sample_id
 
 
-SQL_CHECKED = ["shuffle_samples_hash", "plan_training_batches_hash", "stage_validation", "stage_plan_summary", "dropped_samples_report", "latest_progress",
+SQL_CHECKED = ["shuffle_samples_hash", "plan_training_batches_hash", "rank_cursor", "stage_validation", "stage_plan_summary", "dropped_samples_report", "latest_progress",
                "consumption_stats", "checkpoint_validation", "training_throughput", "run_config_validation"]
 
 
