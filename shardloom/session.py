@@ -32,7 +32,11 @@ def scratch_root(spark: SparkSession) -> str:
     Jobs that must write (shard stores, plan tables, stream checkpoints) put
     their output below it unless the caller names a folder.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    try:
+        root = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) expose only the setting.
+        root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
