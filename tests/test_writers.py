@@ -201,3 +201,24 @@ def test_reading_a_folder_without_shards_is_an_error(spark, out_dir):
 
     with pytest.raises(ValueError):
         read_npy_store(spark, os.path.join(out_dir, "nothing-here"))
+
+
+def test_npy_source_splits_files_into_byte_ranges(spark, out_dir):
+    from shardloom.sources.npy_source import register
+
+    folder = os.path.join(out_dir, "ranges", "5")
+    os.makedirs(folder)
+    arrays = {"s_00000.npy": np.arange(0, 23, dtype="<u4"), "s_00001.npy": np.arange(100, 101, dtype="<u4"),
+              "s_00002.npy": np.zeros(0, dtype="<u4")}
+    for name, arr in arrays.items():
+        np.save(os.path.join(folder, name), arr)
+    register(spark)
+    df = (spark.read.format("npyshards").option("path", os.path.dirname(folder)).option("chunk_size", "3")
+          .option("chunks_per_partition", "2").load())
+    assert df.rdd.getNumPartitions() >= 5
+    rows = sorted(df.collect(), key=lambda r: (r.file_name, r.chunk_no))
+    for name, arr in arrays.items():
+        mine = [r for r in rows if r.file_name == name]
+        assert [r.chunk_no for r in mine] == list(range(len(mine)))
+        assert [i for r in mine for i in r.ids] == arr.tolist()
+        assert all(r.store_id == 5 for r in mine)
