@@ -45,3 +45,11 @@ def test_packing_reads_tokens_written_once(spark, sf001):
     plan = plan_of(pack_shards(corpus.token_stream(spark, sf001), 5000))
     assert "eos-tokens" in plan
     assert "split(" not in plan and "conv(" not in plan
+
+
+def test_sample_and_store_jobs_never_gather_into_one_partition(spark, sf001):
+    for df in (training.stage_samples(spark, sf001), training.clm_collate(spark, sf001),
+               stores.sample_windows(spark, sf001), stores.shard_scan(spark, sf001),
+               stores.token_range(spark, sf001)):
+        plan = plan_of(df)
+        assert "SinglePartition" not in plan
