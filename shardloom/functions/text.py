@@ -15,6 +15,7 @@ VOCAB_SIZE = WORD_HASH_BASE + WORD_HASH_BUCKETS
 
 # A word is a maximal run of characters other than space, tab, CR and LF.
 WORD_SEPARATORS = "[ \t\r\n]+"
+WORD_PATTERN = "[^ \t\r\n]+"
 
 
 def word_hash_ids(text: Column) -> Column:
@@ -35,8 +36,8 @@ def word_hash_ids(text: Column) -> Column:
 
 
 def word_count(text: Column) -> Column:
-    """Number of word-hash tokens of ``text`` without computing any id."""
-    return F.size(F.filter(F.split(text, WORD_SEPARATORS), lambda w: F.length(w) > 0)).cast("long")
+    """Number of word-hash tokens of ``text``, counted without building word arrays or ids."""
+    return F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long")
 
 
 def append_eos(ids: Column, eos_id: int = EOS_ID) -> Column:
