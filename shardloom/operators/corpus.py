@@ -34,6 +34,23 @@ def corpus_documents(web_docs: DataFrame, subset: str = SUBSET, split: str = SPL
     return best.select("doc_id", F.col("_row.text").alias("text"), F.col("_row.host").alias("host"))
 
 
+def corpus_lengths(web_docs: DataFrame, length, subset: str = SUBSET, split: str = SPLIT) -> DataFrame:
+    """``doc_id, host, n_tokens`` per document, without moving any text.
+
+    ``length`` is a column expression over ``text`` (for example a word
+    count plus EOS). It is evaluated on every raw row before the shuffle,
+    and each document keeps the value of its earliest-arriving row with
+    text. Rows of a document that arrived at the same time are copies, so
+    the text tie-break of ``corpus_documents`` cannot change the result;
+    only a few bytes per row cross the network.
+    """
+    rows = subset_rows(web_docs, subset, split).where(F.col("text").isNotNull())
+    per_row = rows.select("doc_id", "arrived_at", "host", length.alias("n_tokens"))
+    best = per_row.groupBy("doc_id").agg(
+        F.min_by(F.struct("n_tokens", "host"), F.col("arrived_at")).alias("_row"))
+    return best.select("doc_id", F.col("_row.host").alias("host"), F.col("_row.n_tokens").alias("n_tokens"))
+
+
 def corpus_quarantine(web_docs: DataFrame, subset: str = SUBSET, split: str = SPLIT) -> DataFrame:
     """Documents that cannot be tokenized: ``doc_id, reason, n_rows``.
 
