@@ -29,6 +29,8 @@ from shardloom.session import write_scratch_table
 
 #: Documents in a group, about.
 GROUP = 64
+#: Shingles whose tokens one task brings together.
+PART_SHINGLES = 5_000_000
 #: Shingles compared at once when groups are opened.
 COLUMNS = 1 << 15
 
@@ -87,24 +89,60 @@ class SetSlicer:
         return np.concatenate([x for c in {own, max(own - 1, 1)} for x in self._slices(hashes, c, c)]).view(np.int64)
 
 
-def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Size, identity, smallest shingle and matrix tokens of every document's set."""
+def _identity(s: np.ndarray) -> tuple[int, int]:
+    """Two numbers that tell sets apart."""
+    return tuple(int(mix(x).sum(dtype=np.uint64).view(np.int64)) for x in (s, s ^ np.uint64(0x5555)))
+
+
+def describe(docs: DataFrame, words: int) -> DataFrame:
+    """Size, identity and smallest shingle of every document's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slicer = SetSlicer(percent)
         for batch in batches:
-            rows = []
-            for s in shingle_sets(batch.column("text"), words):
-                identity = (mix(s).sum(dtype=np.uint64), mix(s ^ np.uint64(0x5555)).sum(dtype=np.uint64))
-                rows.append((len(s), *(int(np.int64(x.view(np.int64))) for x in identity),
-                             int(s[:1].view(np.int64)[0]) if len(s) else None, slicer.tokens(s)))
-            n, one, two, least, tokens = zip(*rows, strict=True) if rows else ([],) * 5
+            rows = [(len(s), *_identity(s), int(s.view(np.int64)[0]) if len(s) else None)
+                    for s in shingle_sets(batch.column("text"), words)]
+            columns = list(zip(*rows, strict=True)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()),
-                 pa.array(least, pa.int64()), pa.array(tokens, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "_one", "_two", "_least", "_tokens"])
+                [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns)],
+                names=["doc_id", "n_shingles", "_one", "_two", "_least"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, _one long, _two long, _least long, _tokens array<long>")
+        run, "doc_id long, n_shingles long, _one long, _two long, _least long")
+
+
+def matrix_tokens(docs: DataFrame, words: int, percent: int, parts: int) -> DataFrame:
+    """The tokens of all sets with the sets that have them, packed by part; equal sets count once in a batch."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slicer = SetSlicer(percent)
+        for batch in batches:
+            sets = {_identity(s)[0]: slicer.tokens(s) for s in shingle_sets(batch.column("text"), words) if len(s)}
+            if not sets:
+                continue
+            tokens = np.concatenate(list(sets.values())).view(np.uint64)
+            owners = np.repeat(np.array(list(sets), np.int64), [len(t) for t in sets.values()])
+            part = (tokens % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            found, first = np.unique(part[order], return_index=True)
+            split = np.split(order, first[1:])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found, pa.int64()), pa.array([tokens[k].tobytes() for k in split], pa.binary()),
+                 pa.array([owners[k].tobytes() for k in split], pa.binary())], names=["part", "tokens", "owners"])
+
+    return docs.select("text").mapInArrow(run, "part long, tokens binary, owners binary")
+
+
+def _shared_tokens(table: pa.Table) -> pa.Table:
+    """The tokens that several sets have, one for each combination of sets."""
+    tokens, owners = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in ("tokens", "owners"))
+    order = np.lexsort((owners, tokens))
+    tokens, owners = tokens[order], owners[order]
+    new = np.r_[True, (tokens[1:] != tokens[:-1]) | (owners[1:] != owners[:-1])][: len(tokens)]
+    tokens, owners = tokens[new], owners[new]
+    start = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]][: len(tokens)])
+    stop = np.r_[start[1:], len(tokens)][: len(start)]
+    several = stop - start > 1
+    chosen = {hash(owners[a:b].tobytes()): (a, b) for a, b in zip(start[several].tolist(), stop[several].tolist(), strict=True)}
+    at = np.concatenate([np.arange(a, b) for a, b in chosen.values()]) if chosen else np.empty(0, np.int64)
+    return pa.table({"token": pa.array(tokens[at], pa.int64()), "_one": pa.array(owners[at], pa.int64())})
 
 
 def _linked(ids: list[int], sets: list[np.ndarray], split: int, percent: int) -> list[tuple[int, int]]:
@@ -179,21 +217,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Two documents link when their sets share at least ``percent`` of their
     union. ``component_id`` is the smallest doc_id that links reach.
     """
-    described = write_scratch_table(describe(docs, words, percent), "shingle-sets")
+    described = write_scratch_table(describe(docs, words), "shingle-sets")
     same = ["n_shingles", "_one", "_two"]
     unique = write_scratch_table(described.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(
         F.min("doc_id").alias("first_id"), F.first("_least").alias("_least")), "distinct-sets")
 
     crowds = unique.groupBy("_least").agg(F.ceil(F.count("*") / GROUP).alias("_parts"))
     members = write_scratch_table(unique.join(crowds, "_least").select(
-        F.col("first_id").alias("doc_id"),
+        F.col("first_id").alias("doc_id"), "_one",
         F.xxhash64("_least", F.pmod(F.xxhash64("first_id"), F.col("_parts"))).alias("_group")), "set-groups")
 
-    matrix = (described.select("doc_id", "_tokens").join(members, "doc_id")
-              .select("_group", F.explode("_tokens").alias("token")).distinct())
-    # The groups of each token; a token of one group alone qualifies nothing.
+    parts = (described.agg(F.sum("n_shingles")).first()[0] or 0) // PART_SHINGLES + 1
+    shared = matrix_tokens(docs, words, percent, parts).groupBy("part").applyInArrow(_shared_tokens, "token long, _one long")
     shared = write_scratch_table(
-        matrix.groupBy("token").agg(F.sort_array(F.collect_list("_group")).alias("groups")).where("size(groups) > 1")
+        shared.join(members.select("_one", "_group"), "_one").groupBy("token")
+        .agg(F.sort_array(F.collect_set("_group")).alias("groups")).where("size(groups) > 1")
         .select("groups").distinct(), "token-groups")
     others = F.transform("groups", lambda g, i: F.struct(g.alias("_group"), F.slice("groups", i + 2, F.size("groups")).alias("others")))
     pairs = (shared.select(F.inline(others)).select("_group", F.explode("others").alias("_other")).distinct())
