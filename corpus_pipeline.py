@@ -17,8 +17,7 @@ from shardloom.session import write_scratch_table
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the base rule or a learned rule rejects."""
-    judged = quality_rules.judge(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return judged.where("kept").select(*docs.columns)
+    return quality_rules.keep_good(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

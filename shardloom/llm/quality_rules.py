@@ -43,23 +43,34 @@ def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def _repeat_words(words: Column) -> Column:
     """Words inside three-word windows that occur at least twice in ``words``."""
     def windows(hashes: Column) -> Column:
-        return F.transform(
-            F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - 2, F.lit(0))),
-            lambda h, i: F.struct(F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)).alias("h"), i.alias("i")))
+        return F.transform(F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - 2, F.lit(0))),
+                           lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)))
 
-    def repeated(ordered: Column) -> Column:
+    def starts_by_sorting(keys: Column) -> Column:
         same = lambda s, other: F.coalesce(s["h"] == other["h"], F.lit(False))
-        return F.sort_array(F.transform(
-            F.filter(ordered, lambda s, i: same(s, F.get(ordered, i + 1)) | same(s, F.get(ordered, i - 1))),
-            lambda s: s["i"]))
+        ordered = F.sort_array(F.transform(keys, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        return _bind(ordered, lambda o: F.sort_array(F.transform(
+            F.filter(o, lambda s, i: same(s, F.get(o, i + 1)) | same(s, F.get(o, i - 1))), lambda s: s["i"])))
+
+    def starts_by_lookup(keys: Column, repeated: Column) -> Column:
+        return F.filter(F.transform(keys, lambda h, i: F.when(F.array_contains(repeated, h), i)), lambda i: i.isNotNull())
 
     def covered(starts: Column) -> Column:
         return F.aggregate(
             F.transform(starts, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(starts, i + 1) - p, F.lit(3)))),
             F.lit(0).cast("long"), lambda total, n: total + n)
 
+    def count(keys: Column, repeated: Column) -> Column:
+        # Looking up a few repeated windows is cheaper than sorting all with their places.
+        return F.when(F.size(repeated) == 0, F.lit(0).cast("long")).otherwise(_bind(
+            F.when(F.size(repeated) <= 32, starts_by_lookup(keys, repeated)).otherwise(starts_by_sorting(keys)), covered))
+
+    def repeated(ordered: Column) -> Column:
+        return F.array_distinct(F.filter(ordered, lambda h, i: h == F.get(ordered, i + 1)))
+
     hashes = F.transform(words, lambda w: F.xxhash64(w))
-    return _bind(hashes, lambda h: _bind(F.sort_array(windows(h)), lambda w: _bind(repeated(w), covered)))
+    return _bind(_bind(hashes, windows), lambda keys: _bind(
+        _bind(F.sort_array(keys), repeated), lambda again: count(keys, again)))
 
 
 def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -215,6 +226,13 @@ def judge(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -> DataFr
             .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
 
 
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that neither the base rule nor a learned rule rejects."""
+    # A filter on a column that is not deterministic stays above the counts; else each test would count again.
+    judged = judge(docs, labels).withColumn("_partition", F.spark_partition_id())
+    return judged.where("kept and _partition >= 0").select(*docs.columns)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every row of ``documents`` with rules learnt from ``labels``."""
     judged = judge(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"),
