@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A shard file is '<prefix>_<digits>.npy' with a prefix of letters, digits and '_'.
-SHARD_FILE_PATTERN = r"^[A-Za-z0-9_]+_([0-9]+)\.npy$"
+SHARD_FILE_PATTERN = r"^[A-Za-z0-9_]+_([0-9]+)\.npy\z"
 
 
 def is_shard_file(file_name: Column) -> Column:

@@ -52,4 +52,4 @@ def ids_md5(ids: Column) -> Column:
 
 def blank_text(text: Column) -> Column:
     """True for empty text or text of only space, tab, CR and LF."""
-    return F.regexp_like(text, F.lit("^[ \t\r\n]*$"))
+    return F.regexp_like(text, F.lit("^[ \t\r\n]*\\z"))

@@ -23,11 +23,13 @@ def parse_manifest(metadata) -> list:
     (a tokenizer name and non-negative integers); extra keys are ignored.
     Unreadable text gives nulls and ``valid = false``.
     """
-    m = F.from_json(metadata, "map<string,string>")
+    # Inside brackets, text after the object makes a second element or an error instead of being ignored.
+    objects = F.from_json(F.concat(F.lit("["), metadata, F.lit("]")), "array<map<string,string>>")
+    m = F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
     nums = {}
     for k in NUMERIC_KEYS:
-        raw = F.trim(m.getItem(k))
-        nums[k] = F.when(F.regexp_like(raw, F.lit("^[0-9]{1,18}$")), raw.cast("long"))
+        raw = m.getItem(k)
+        nums[k] = F.when(F.regexp_like(raw, F.lit(r"^[0-9]+\z")), raw.try_cast("long"))
     tokenizer = m.getItem("tokenizer")
     usable = F.lit(True)
     for k in NUMERIC_KEYS:

@@ -119,9 +119,6 @@ def global_offsets(
     materialized table.
     """
     bucketed, bound = quantile_buckets(df, key, "_bucket", rows_per_bucket=rows_per_bucket)
-    if bound == 1:
-        # At most rows_per_bucket rows in all: one window task is the whole job.
-        return running_totals(df, sizes, list(order_cols or [key]))
     out = running_totals(bucketed, sizes, list(order_cols or [key]), (), "_bucket", coarse_bound=bound)
     return out.drop("_bucket")
 

@@ -3,7 +3,7 @@ sample orders into a per-rank, per-micro-batch schedule.
 
 Every table here has one row per run, stage or checkpoint and stays small;
 the only large tables are sample positions, produced by joining a stage
-table (broadcast after a size check) with a sample order.
+table with a sample order.
 """
 
 from __future__ import annotations
@@ -15,10 +15,6 @@ from shardloom.functions import stage_key, trimmed
 from shardloom.operators.offsets import dense_positions
 from shardloom.operators.samples import GROUP, sample_order
 
-# Stage tables up to this many rows are broadcast into the position join;
-# larger ones are expanded and joined on (group, position) instead.
-BROADCAST_STAGE_ROWS = 200_000
-
 
 def global_batch() -> F.Column:
     return (F.col("dp").cast("long") * F.col("micro_batch_size") * F.col("batch_accumulation_per_replica")).cast("long")
@@ -173,21 +169,14 @@ def stage_positions(bounds: DataFrame, order: str = "exact") -> DataFrame:
 
     Keeps the stage columns and adds ``position`` and ``sample_id``. Each
     (store, L, seed) order is computed once, up to the largest M of its
-    stages. The stage table is broadcast when its row count is within
-    ``BROADCAST_STAGE_ROWS``; beyond that positions are generated per stage
-    and joined on (group, position). The stage table is cached (one row per
-    stage) because it is counted for that check and then joined.
+    stages. Positions are generated per stage and joined on (group,
+    position), so no stage gathers in one task.
     """
-    need = bounds.where(F.col("M") > 0).cache()
-    n_stages = need.count()
+    need = bounds.where(F.col("M") > 0)
     groups = need.groupBy(*GROUP).agg(F.max("N").alias("N"), F.max("M").alias("limit"))
     orders = sample_order(groups, order)
-    if n_stages <= BROADCAST_STAGE_ROWS:
-        joined = orders.join(F.broadcast(need), GROUP).where(F.col("position") < F.col("M"))
-    else:
-        pos = dense_positions(need, ["run_id", "stage_key"], "M").select("run_id", "stage_key", "position")
-        joined = need.join(pos, ["run_id", "stage_key"]).join(orders, [*GROUP, "position"])
-    return joined
+    pos = dense_positions(need, ["run_id", "stage_key"], "M").select("run_id", "stage_key", "position")
+    return need.join(pos, ["run_id", "stage_key"]).join(orders, [*GROUP, "position"])
 
 
 def schedule(positions: DataFrame) -> DataFrame:

@@ -4,17 +4,17 @@ manifest last."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shardloom.operators.offsets import global_offsets
 from shardloom.operators.packing import cut_windows
 from shardloom.plans.prepare import PrepareSettings, write_manifest
+from shardloom.session import write_scratch_table
 from shardloom.sources.files import create_fresh_dir, join
 from shardloom.sources.npy import write_shards
 
 NEW_SHARD_TOKENS = 1_048_576
-# Store tables (one row per store) up to this size are broadcast.
-BROADCAST_STORES = 100_000
 
 
 def reshard(positions: DataFrame, lengths: DataFrame, manifests: DataFrame, folder: str,
@@ -58,19 +58,16 @@ def merge(positions: DataFrame, lengths: DataFrame, folder: str, store_order: Da
     """Concatenate stores (ascending store_id unless ``store_order`` gives ``store_id, rank``) and cut by S2.
 
     Returns ``shard_id, n_tokens, first_store_id, last_store_id, ids_md5``.
-    The store table has one row per store, so its running sum is small.
     """
     s = tokens_per_shard
     create_fresh_dir(folder)
     order = store_order if store_order is not None else lengths.select(
         "store_id", F.col("store_id").alias("rank"))
     stores = lengths.join(order, "store_id")
-    w = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
-    bases = stores.select("store_id", F.coalesce(F.sum("T").over(w), F.lit(0)).alias("base")).cache()
-    summary = stores.agg(F.coalesce(F.sum("T"), F.lit(0)).alias("t"), F.count(F.lit(1)).alias("n")).first()
-    total = summary["t"]
-    small = F.broadcast(bases) if summary["n"] <= BROADCAST_STORES else bases
-    rows = positions.join(small, "store_id").select(
+    stores = write_scratch_table(stores.select("store_id", "rank", "T"), "store-order")
+    bases = global_offsets(stores, "rank", [("T", "base")], order_cols=["rank", "store_id"]).select("store_id", "base")
+    total = stores.agg(F.coalesce(F.sum("T"), F.lit(0))).first()[0]
+    rows = positions.join(bases, "store_id").select(
         "store_id", (F.col("base") + F.col("cstart")).alias("start"), "n", "ids")
     cut = cut_windows(rows, s, start_col="start", len_col="n", window_col="shard_id")
     pieces = cut.select("store_id", "shard_id", "offset", F.col("piece").alias("ids"),

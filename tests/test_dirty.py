@@ -141,3 +141,28 @@ def test_dirty_manifests(spark, dirty):
                                   "run_capacity", "sample_windows"])
 def test_dirty_store_reports_match_sql(spark, dirty, name):
     assert_same(getattr(store_jobs, name)(spark, dirty), dirty, getattr(store_jobs, name.upper() + "_SQL"))
+
+
+def test_names_and_manifests_match_to_their_end(spark):
+    from pyspark.sql import functions as F
+
+    from shardloom.functions.names import is_shard_file
+    from shardloom.operators.audits import parse_manifest
+
+    names = spark.createDataFrame([("shard_00001.npy",), ("shard_00001.npy\n",)], "n string")
+    assert [r[0] for r in names.select(is_shard_file(F.col("n"))).collect()] == [True, False]
+    # Made-up manifests: a good one, one with text behind the object, one with a padded number, one with a large number.
+    good = ('{"tokenizer": "t", "vocab_size": 5, "eos_token_id": 3, "total_tokens": "7", "num_shards": 1, '
+            '"tokens_per_shard": 7}')
+    texts = [good, good + " oops", good.replace('"7"', '" 7 "'), good.replace('"7"', "1000000000000000000")]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, m string").select("i", *parse_manifest(F.col("m"))).collect()
+    assert [r["valid"] for r in sorted(rows)] == [True, False, False, True]
+
+
+def test_planning_leaves_nothing_cached(spark, sf0001):
+    from shardloom.jobs import training
+
+    spark.catalog.clearCache()
+    for _ in range(2):
+        training.limit_samples(spark, sf0001).count()
+    assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == 0
