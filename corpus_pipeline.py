@@ -32,7 +32,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sample documents so that languages, topics and sources have their target shares."""
-    return raking.mix(docs).where("sampled").select(*docs.columns)
+    return raking.sample(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -83,12 +83,14 @@ def drop_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
     The text is shuffled once. Only runs cut by a partition edge, at most one
     for each partition, are resolved afterwards.
     """
-    heads = sort_content(docs, docs.columns, text_col).where("_head").withColumn("_part", F.spark_partition_id())
+    # Packed, so that no column's name can clash with those added here.
+    packed = docs.select("doc_id", text_col, F.struct(*docs.columns).alias("_document"))
+    heads = sort_content(packed, ["doc_id", "_document"], text_col).where("_head").withColumn("_part", F.spark_partition_id())
     heads = write_scratch_table(heads, "content-heads")
     cut = (heads.groupBy("_digest", "_variant").agg(F.min("_part").alias("_first"), F.count("*").alias("_n"))
            .where("_n > 1").drop("_n"))
     later = heads.select("_digest", "_variant", "_part").join(cut, ["_digest", "_variant"]).where("_part > _first")
-    return heads.join(later, ["_digest", "_variant", "_part"], "left_anti").select(*docs.columns)
+    return heads.join(later, ["_digest", "_variant", "_part"], "left_anti").select("_document.*")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,7 +61,7 @@ class Element:
 class Page:
     """Containers of a page and its blocks of text, each with the container that holds it."""
 
-    containers: list[Container] = field(default_factory=lambda: [Container("", -1)])
+    containers: list[Container] = field(default_factory=lambda: [Container("", -1, 0.7)])
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
     def best(self) -> int:
@@ -73,7 +73,7 @@ class Page:
         """The blocks inside ``path``, or inside the page's own best container."""
         best = self.best()
         chosen = {i for i, c in enumerate(self.containers) if c.path == path}
-        if 2 * sum(self.containers[i].clean for i in chosen) < self.containers[best].clean or not chosen:
+        if 4 * sum(self.containers[i].clean for i in chosen) < self.containers[best].clean or not chosen:
             chosen = {best}
         for i, c in enumerate(self.containers):  # parents come before their children
             if c.parent in chosen:
@@ -138,7 +138,7 @@ class PageParser(HTMLParser):
         at = up.container
         if tag in CONTAINERS and not noise:
             classes = sorted({re.sub(r"\d+", "#", c) for c in named.get("class", "").split()})[:3]
-            bonus = 1.2 if tag in ("article", "main") or words & CONTENT_WORDS else 1.0
+            bonus = 0.7 if tag in ("html", "body") else 1.2 if tag in ("article", "main") or words & CONTENT_WORDS else 1.0
             self.page.containers.append(Container(
                 ".".join([f"{self.page.containers[at].path}>{tag}", *classes]), at, bonus))
             at = len(self.page.containers) - 1

@@ -96,6 +96,8 @@ def _joined(table: pa.Table, column: str, dtype) -> tuple[np.ndarray, np.ndarray
 
 def _by(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each key with the rows that have it, in their order."""
+    if not len(keys):
+        return
     order = np.argsort(keys, kind="stable")
     values, first = np.unique(keys[order], return_index=True)
     yield from zip(values.tolist(), np.split(order, first[1:]), strict=True)

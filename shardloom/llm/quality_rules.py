@@ -229,8 +229,9 @@ def judge(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -> DataFr
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that neither the base rule nor a learned rule rejects."""
     # A filter on a column that is not deterministic stays above the counts; else each test would count again.
-    judged = judge(docs, labels).withColumn("_partition", F.spark_partition_id())
-    return judged.where("kept and _partition >= 0").select(*docs.columns)
+    packed = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_document"))
+    judged = judge(packed, labels).withColumn("_partition", F.spark_partition_id())
+    return judged.where("kept and _partition >= 0").select("_document.*")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

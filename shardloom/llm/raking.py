@@ -136,6 +136,12 @@ def mix(docs: DataFrame, languages: Mapping[str, float] = LANGUAGES, topics: Map
             .drop("_source", "_lang", "_topic").withColumn("sampled", drawn < F.col("probability")))
 
 
+def sample(docs: DataFrame) -> DataFrame:
+    """The sampled rows of ``docs``, with all their columns and no others."""
+    packed = docs.select("doc_id", "text", "source", "lang", F.struct(*docs.columns).alias("_document"))
+    return mix(packed).where("sampled").select("_document.*")
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling probabilities of every row of ``documents`` for a balanced mix of half the tokens."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source", "lang")
