@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from shardloom.llm.token_counts import WORDS, grouped, load_tokenizer
+from shardloom.llm.token_counts import WORDS, grouped, load_tokenizer, once_per_worker
 
 #: Encoded words that a task remembers before it starts afresh.
 KNOWN_WORDS = 400_000
@@ -66,6 +66,7 @@ class SpeculativeBpe:
         self.longest = max(map(len, self.proposals))
         self.split = regex.compile(WORDS).findall
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split if self.special else None
+        self.digits = list(map(str, range(size)))
         self.ids_of: dict[str, str] = {}
         self.raw_of: dict[str, bytes] = {}
 
@@ -139,7 +140,7 @@ class SpeculativeBpe:
     def learn(self, words: Iterable[str]) -> None:
         """Remember the ids and the decoded bytes of new words."""
         for word, ids in self.encode_words(words).items():
-            self.ids_of[word] = ",".join(map(str, ids))
+            self.ids_of[word] = ",".join([self.digits[i] for i in ids])
             self.raw_of[word] = b"".join([self.bytes_of[i] for i in ids])
 
     def encode(self, texts: Iterable[str]) -> Iterator[tuple[str, int, bytes]]:
@@ -162,7 +163,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, with_ids: bool = Fals
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = SpeculativeBpe(tokenizer_path)
+        bpe = once_per_worker(SpeculativeBpe, tokenizer_path)
         for batch in batches:
             counts, ids_digest, decoded_digest, arrays = [], [], [], []
             texts = [t or "" for t in batch.column("text").to_pylist()]

@@ -14,7 +14,9 @@ Null and empty texts have 0 tokens. Repeated rows are counted alike.
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
+from types import ModuleType
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,18 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 KNOWN_WORDS = 400_000
 
 
+def once_per_worker(kind: type, path: str):
+    """``kind(path)``, made once in each Python worker.
+
+    Workers serve many tasks, but every task brings its functions anew, and
+    their module's variables with them. A module of its own outlives the task.
+    """
+    kept = vars(sys.modules.setdefault("_shardloom_worker", ModuleType("_shardloom_worker")))
+    if (kind.__name__, path) not in kept:
+        kept[kind.__name__, path] = kind(path)
+    return kept[kind.__name__, path]
+
+
 def load_tokenizer(path: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
     from tokenizers import Tokenizer
@@ -90,12 +104,12 @@ def count_huge(tokenizer, text: str, chunk: int = CHUNK, overlap: int = OVERLAP)
 class WordCounter:
     """Counts the tokens of texts as the sum over their words."""
 
-    def __init__(self, tokenizer):
+    def __init__(self, path: str):
         import regex
 
-        self.tokenizer, self.known = tokenizer, {}
+        self.tokenizer, self.known = load_tokenizer(path), {}
         self.split = regex.compile(WORDS).findall
-        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def count(self, texts: list[str]) -> list[int]:
         usual = [not any(s in t for s in self.special) for t in texts]
@@ -115,13 +129,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024) -> Dat
     ``tokenizer_path`` names a ``tokenizers`` file with byte-level BPE.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_path)
-        counter = WordCounter(tokenizer)
+        counter = once_per_worker(WordCounter, tokenizer_path)
         for batch in batches:
             sizes, counts = [], []
             for texts in grouped([t or "" for t in batch.column("text").to_pylist()]):
                 sizes += [len(t.encode()) for t in texts]
-                counts += counter.count(texts) if len(texts[0]) <= HUGE else [count_huge(tokenizer, texts[0])]
+                counts += counter.count(texts) if len(texts[0]) <= HUGE else [count_huge(counter.tokenizer, texts[0])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(counts, pa.int64()),
                  pa.array([n > limit for n in counts], pa.bool_())], names=["doc_id", "n_bytes", "n_tokens", "over_limit"])
