@@ -94,19 +94,52 @@ def _identity(s: np.ndarray) -> tuple[int, int]:
     return tuple(int(mix(x).sum(dtype=np.uint64).view(np.int64)) for x in (s, s ^ np.uint64(0x5555)))
 
 
+def _bitmap(s: np.ndarray) -> bytes:
+    """A bit for each range of hashes that holds a shingle; two to four ranges for each shingle."""
+    size = max(3, int(2 * len(s)).bit_length())
+    bits = np.zeros(1 << size, bool)
+    bits[(s >> np.uint64(64 - size)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
+def _fold(bitmap: bytes, size: int) -> np.ndarray:
+    """A bitmap with fewer, wider ranges."""
+    return np.unpackbits(np.frombuffer(bitmap, np.uint8)).reshape(8 * size, -1).any(axis=1)
+
+
+def _qualifies(one: list[dict], other: list[dict], percent: int) -> bool:
+    """Whether some document of ``one`` can be alike to a member of ``other``.
+
+    Each range that a document fills and no member does stands for a shingle
+    missing from the group's union, and only few may be missing.
+    """
+    size = min(len(m["bits"]) for m in one + other)
+    union = np.logical_or.reduce([_fold(m["bits"], size) for m in other])
+    return any(100 * int((_fold(m["bits"], size) & ~union).sum()) <= (100 - percent) * m["n"] for m in one)
+
+
+def _bound(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = [a is not None and _qualifies(a, b, percent) and _qualifies(b, a, percent)
+                    for a, b in zip(batch.column("members").to_pylist(), batch.column("other_members").to_pylist(), strict=True)]
+            yield batch.select(["_group", "_other"]).filter(pa.array(good, pa.bool_()))
+    return run
+
+
 def describe(docs: DataFrame, words: int) -> DataFrame:
-    """Size, identity and smallest shingle of every document's set."""
+    """Size, identity, smallest shingle and bitmap of every document's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(s), *_identity(s), int(s.view(np.int64)[0]) if len(s) else None)
+            rows = [(len(s), *_identity(s), int(s.view(np.int64)[0]) if len(s) else None, _bitmap(s))
                     for s in shingle_sets(batch.column("text"), words)]
-            columns = list(zip(*rows, strict=True)) or [()] * 4
+            *columns, bits = list(zip(*rows, strict=True)) or [()] * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns)],
-                names=["doc_id", "n_shingles", "_one", "_two", "_least"])
+                [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns), pa.array(bits, pa.binary())],
+                names=["doc_id", "n_shingles", "_one", "_two", "_least", "_bits"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, _one long, _two long, _least long")
+        run, "doc_id long, n_shingles long, _one long, _two long, _least long, _bits binary")
 
 
 def matrix_tokens(docs: DataFrame, words: int, percent: int, parts: int) -> DataFrame:
@@ -145,42 +178,55 @@ def _shared_tokens(table: pa.Table) -> pa.Table:
     return pa.table({"token": pa.array(tokens[at], pa.int64()), "_one": pa.array(owners[at], pa.int64())})
 
 
-def _linked(ids: list[int], sets: list[np.ndarray], split: int, percent: int) -> list[tuple[int, int]]:
-    """Links that join the documents of two opened groups (the second starts at ``split``; 0: one group with itself)."""
-    sizes = np.array([len(s) for s in sets])
-    tokens, column = np.unique(np.concatenate(sets), return_inverse=True)
-    row = np.repeat(np.arange(len(sets)), sizes)
-    left, right = (range(len(sets)),) * 2 if not split else (range(split), range(split, len(sets)))
-    in_left, in_right = np.isin(row, left), np.isin(row, right)
+def _pack_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Store of each group its shingles once, and a bit for each document that has one."""
+    for batch in batches:
+        unions, members = [], []
+        for row in batch.column("sets"):
+            sets = [s.values.to_numpy() for s in row]
+            union, column = np.unique(np.concatenate(sets), return_inverse=True)
+            has = np.zeros((len(sets), len(union)), bool)
+            has[np.repeat(np.arange(len(sets)), [len(s) for s in sets]), column] = True
+            unions.append(union.tobytes())
+            members.append(np.packbits(has, axis=1).tobytes())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("_group"), batch.column("ids"), pa.array(unions, pa.binary()), pa.array(members, pa.binary())],
+            names=["_group", "ids", "shingles", "members"])
+
+
+def _unpack(ids: list[int], shingles: bytes, members: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A group's shingles, which documents have them, and the size of each document's set."""
+    union = np.frombuffer(shingles, np.int64)
+    has = np.unpackbits(np.frombuffer(members, np.uint8).reshape(len(ids), -1), axis=1, count=len(union)).astype(bool)
+    return union, has, has.sum(axis=1)
+
+
+def _linked(one: tuple, other: tuple | None, percent: int) -> list[tuple[int, int]]:
+    """Links that join the documents of two opened groups, or of one group if ``other`` is missing."""
+    ids, partners = one[0], one[0] if other is None else other[0]
+    union, has, size = _unpack(*one)
+    other_union, other_has, other_size = (union, has, size) if other is None else _unpack(*other)
+    _, here, there = np.intersect1d(union, other_union, assume_unique=True, return_indices=True)
     # A document's overlap with the union of the other group bounds its overlap with each member.
-    union = np.zeros(len(tokens), bool)
-    union[column[in_right]] = True
-    bound = np.bincount(row[in_left], union[column[in_left]], len(sets))
-    queries = [i for i in left if 100 * bound[i] >= percent * sizes[i]]
-    if not queries:
-        return []
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    order = np.argsort(column, kind="stable")
-    for at in range(0, len(tokens), COLUMNS):
-        part = order[np.searchsorted(column[order], at) : np.searchsorted(column[order], at + COLUMNS)]
-        has = np.zeros((len(sets), min(COLUMNS, len(tokens) - at)), np.float32)
-        has[row[part], column[part] - at] = 1
-        common[np.ix_(queries, right)] += has[queries] @ has[right[0] : right[-1] + 1].T
-    alike = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    head = list(range(len(sets)))
+    queries = np.flatnonzero(100 * has[:, here].sum(axis=1) >= percent * size)
+    common = np.zeros((len(queries), len(partners)), np.int64)
+    for at in range(0, len(here), COLUMNS):
+        left = has[np.ix_(queries, here[at : at + COLUMNS])].astype(np.float32)
+        common += (left @ other_has[:, there[at : at + COLUMNS]].T.astype(np.float32)).astype(np.int64)
+    alike = 100 * common >= percent * (size[queries][:, None] + other_size[None, :] - common)
+    head: dict[int, int] = {}
 
     def find(i: int) -> int:
-        while head[i] != i:
-            head[i] = head[head[i]]
-            i = head[i]
+        while (up := head.get(i, i)) != i:
+            i = up
         return i
 
     out = []
-    for i, j in zip(*np.nonzero(alike & (common > 0)), strict=True):
-        a, b = find(int(i)), find(int(j))
-        if a != b:
+    for i, j in zip(*np.nonzero(alike), strict=True):
+        a, b = find(ids[queries[i]]), find(partners[j])
+        if a != b:  # links between documents that are joined already add nothing
             head[max(a, b)] = min(a, b)
-            out.append((ids[i], ids[j]))
+            out.append((ids[queries[i]], partners[j]))
     return out
 
 
@@ -188,15 +234,10 @@ def _open_groups(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            columns = [batch.column(c) for c in ("ids", "sets", "other_ids", "other_sets")]
             for k in range(batch.num_rows):
-                ids, sets, other_ids, other_sets = (c[k] for c in columns)
-                ids, sets = ids.as_py(), [s.values.to_numpy().view(np.uint64) for s in sets]
-                split = 0 if other_ids.as_py() is None else len(ids)
-                if split:
-                    ids += other_ids.as_py()
-                    sets += [s.values.to_numpy().view(np.uint64) for s in other_sets]
-                found += _linked(ids, sets, split, percent)
+                ids, shingles, members, *other = (batch.column(c)[k].as_py() for c in (
+                    "ids", "shingles", "members", "other_ids", "other_shingles", "other_members"))
+                found += _linked((ids, shingles, members), None if other[0] is None else tuple(other), percent)
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
     return run
 
@@ -220,11 +261,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     described = write_scratch_table(describe(docs, words), "shingle-sets")
     same = ["n_shingles", "_one", "_two"]
     unique = write_scratch_table(described.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(
-        F.min("doc_id").alias("first_id"), F.first("_least").alias("_least")), "distinct-sets")
+        F.min("doc_id").alias("first_id"), F.first("_least").alias("_least"), F.first("_bits").alias("_bits")), "distinct-sets")
 
     crowds = unique.groupBy("_least").agg(F.ceil(F.count("*") / GROUP).alias("_parts"))
     members = write_scratch_table(unique.join(crowds, "_least").select(
-        F.col("first_id").alias("doc_id"), "_one",
+        F.col("first_id").alias("doc_id"), "_one", F.struct(F.col("n_shingles").alias("n"), F.col("_bits").alias("bits")).alias("_sketch"),
         F.xxhash64("_least", F.pmod(F.xxhash64("first_id"), F.col("_parts"))).alias("_group")), "set-groups")
 
     parts = (described.agg(F.sum("n_shingles")).first()[0] or 0) // PART_SHINGLES + 1
@@ -235,22 +276,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .select("groups").distinct(), "token-groups")
     others = F.transform("groups", lambda g, i: F.struct(g.alias("_group"), F.slice("groups", i + 2, F.size("groups")).alias("others")))
     pairs = (shared.select(F.inline(others)).select("_group", F.explode("others").alias("_other")).distinct())
+    sketches = write_scratch_table(members.groupBy("_group").agg(F.collect_list("_sketch").alias("members")), "group-sketches")
+    pairs = (pairs.join(sketches, "_group").join(sketches.select(
+        F.col("_group").alias("_other"), F.col("members").alias("other_members")), "_other")
+        .select("_group", "_other", "members", "other_members").mapInArrow(_bound(percent), "_group long, _other long"))
     alone = members.groupBy("_group").agg(F.count("*").alias("n")).where("n > 1").select("_group", F.lit(None).cast("long").alias("_other"))
     pairs = write_scratch_table(pairs.unionByName(alone), "group-pairs")
 
     opened = pairs.select("_group").union(pairs.where("_other is not null").select("_other")).distinct()
-    wanted = members.join(opened, "_group")
+    wanted = members.select("doc_id", "_group").join(opened, "_group")
     groups = write_scratch_table(
         docs.select("doc_id", "text").join(wanted, "doc_id").select("_group", "doc_id", "text")
         .mapInArrow(_sets(words), "_group long, doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
         .groupBy("_group").agg(F.collect_list(F.struct("doc_id", "shingles")).alias("m"))
-        .select("_group", F.col("m.doc_id").alias("ids"), F.col("m.shingles").alias("sets")), "opened-groups")
-    second = groups.select(F.col("_group").alias("_other"), F.col("ids").alias("other_ids"), F.col("sets").alias("other_sets"))
-    links = (pairs.join(groups, "_group").join(second, "_other", "left").select("ids", "sets", "other_ids", "other_sets")
+        .select("_group", F.col("m.doc_id").alias("ids"), F.col("m.shingles").alias("sets"))
+        .mapInArrow(_pack_groups, "_group long, ids array<long>, shingles binary, members binary"), "opened-groups")
+    second = groups.select(*[F.col(c).alias("_other" if c == "_group" else f"other_{c}") for c in groups.columns])
+    links = (pairs.join(groups, "_group").join(second, "_other", "left").drop("_group", "_other")
              .mapInArrow(_open_groups(percent), "a long, b long"))
 
     found = components(links).select(F.col("id").alias("first_id"), "component")
-    named = unique.drop("_least").join(found, "first_id", "left").withColumn("component", F.coalesce("component", "first_id"))
+    named = unique.drop("_least", "_bits").join(found, "first_id", "left").withColumn("component", F.coalesce("component", "first_id"))
     return described.select("doc_id", *same).join(named, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
