@@ -9,6 +9,10 @@ unlike single shingles, do not meet because of one shared passage. Only groups
 that qualify are opened: a document whose overlap with the union of a group's
 shingles is too small is passed over, the others are compared in full.
 
+Thousands of copies of one text fill many groups, which all qualify for each
+other. So the groups of a token are first compared with one of them, and after
+that only those that hold documents which links do not join yet.
+
 Null texts and texts without words have an empty set and link with nothing. A
 text with fewer words than a shingle has is one shingle. Repeated rows have equal
 results.
@@ -108,14 +112,21 @@ def _fold(bitmap: bytes, size: int) -> np.ndarray:
 
 
 def _qualifies(one: list[dict], other: list[dict], percent: int) -> bool:
-    """Whether some document of ``one`` can be alike to a member of ``other``.
+    """Whether some document of ``one`` can be alike to a member of ``other`` that it isn't joined with.
 
     Each range that a document fills and no member does stands for a shingle
     missing from the group's union, and only few may be missing.
     """
     size = min(len(m["bits"]) for m in one + other)
-    union = np.logical_or.reduce([_fold(m["bits"], size) for m in other])
-    return any(100 * int((_fold(m["bits"], size) & ~union).sum()) <= (100 - percent) * m["n"] for m in one)
+    others = [(m["component"], _fold(m["bits"], size)) for m in other]
+    for component in {m["component"] for m in one}:
+        apart = [bits for c, bits in others if c != component]
+        if apart:
+            union = np.logical_or.reduce(apart)
+            if any(100 * int((_fold(m["bits"], size) & ~union).sum()) <= (100 - percent) * m["n"]
+                   for m in one if m["component"] == component):
+                return True
+    return False
 
 
 def _bound(percent: int):
@@ -182,15 +193,18 @@ def _pack_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Store of each group its shingles once, and a bit for each document that has one."""
     for batch in batches:
         unions, members = [], []
-        for row in batch.column("sets"):
-            sets = [s.values.to_numpy() for s in row]
+        ids = []
+        for row, documents in zip(batch.column("sets"), batch.column("ids").to_pylist(), strict=True):
+            rows = {i: s.values.to_numpy() for i, s in zip(documents, row, strict=True)}  # repeated rows count once
+            ids.append(list(rows))
+            sets = list(rows.values())
             union, column = np.unique(np.concatenate(sets), return_inverse=True)
             has = np.zeros((len(sets), len(union)), bool)
             has[np.repeat(np.arange(len(sets)), [len(s) for s in sets]), column] = True
             unions.append(union.tobytes())
             members.append(np.packbits(has, axis=1).tobytes())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("_group"), batch.column("ids"), pa.array(unions, pa.binary()), pa.array(members, pa.binary())],
+            [batch.column("_group"), pa.array(ids, pa.list_(pa.int64())), pa.array(unions, pa.binary()), pa.array(members, pa.binary())],
             names=["_group", "ids", "shingles", "members"])
 
 
@@ -245,13 +259,56 @@ def _open_groups(percent: int):
 def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"), words)]
+            sets = list(shingle_sets(batch.column("text"), words))
+            # A doc_id may have come with several texts; each group wants one of them.
+            wanted = pa.array([_identity(s)[0] == one for s, one in zip(sets, batch.column("_one").to_pylist(), strict=True)], pa.bool_())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_group"), batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
-                names=["_group", "doc_id", "shingles"])
+                [batch.column("_group"), batch.column("doc_id"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                names=["_group", "doc_id", "shingles"]).filter(wanted)
     return run
 
 
+def qualifying(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` of groups that can hold a link between documents of different components."""
+    met = pairs.select("_group").union(pairs.select("_other")).distinct()
+    sketches = write_scratch_table(members.join(met, "_group").groupBy("_group").agg(F.collect_list(
+        F.struct(F.col("n_shingles").alias("n"), F.col("_bits").alias("bits"), "component")).alias("members")), "group-sketches")
+    return (pairs.join(sketches, "_group").join(sketches.select(
+        F.col("_group").alias("_other"), F.col("members").alias("other_members")), "_other")
+        .select("_group", "_other", "members", "other_members").mapInArrow(_bound(percent), "_group long, _other long"))
+
+
+def open_pairs(docs: DataFrame, members: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that join the alike documents of each pair of groups, or of one group if ``_other`` is null."""
+    opened = pairs.select("_group").union(pairs.where("_other is not null").select("_other")).distinct()
+    wanted = members.select("doc_id", "_one", "_group").join(opened, "_group")
+    groups = write_scratch_table(
+        docs.select("doc_id", "text").join(wanted, "doc_id").select("_group", "doc_id", "_one", "text")
+        .mapInArrow(_sets(words), "_group long, doc_id long, shingles array<long>")
+        .groupBy("_group").agg(F.collect_list(F.struct("doc_id", "shingles")).alias("m"))
+        .select("_group", F.col("m.doc_id").alias("ids"), F.col("m.shingles").alias("sets"))
+        .mapInArrow(_pack_groups, "_group long, ids array<long>, shingles binary, members binary"), "opened-groups")
+    second = groups.select(*[F.col(c).alias("_other" if c == "_group" else f"other_{c}") for c in groups.columns])
+    return write_scratch_table(
+        pairs.join(groups, "_group").join(second, "_other", "left").drop("_group", "_other")
+        .mapInArrow(_open_groups(percent), "a long, b long"), "group-links")
+
+
+def pairs_apart(lists: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs of groups with a common token, without those whose documents are all joined already."""
+    whole = members.groupBy("_group").agg(F.min("component").alias("low"), F.max("component").alias("high")).select(
+        "_group", F.when(F.col("low") == F.col("high"), F.col("low")).alias("whole"))
+    # Lists with equal hashes are put together, which only adds pairs to look at.
+    named = (lists.select(F.xxhash64("groups").alias("list"), F.explode("groups").alias("_group")).join(whole, "_group")
+             .groupBy("list").agg(F.min("whole").alias("low"), F.max("whole").alias("high"), F.count_if(F.isnull("whole")).alias("mixed"),
+                                  F.collect_list(F.struct("_group", "whole")).alias("groups"))
+             .where("mixed > 0 or low != high"))
+    partners = F.transform("groups", lambda g: F.struct(g["_group"].alias("_group"), F.transform(
+        F.filter("groups", lambda h: (h["_group"] > g["_group"]) & F.coalesce(h["whole"] != g["whole"], F.lit(True))),
+        lambda h: h["_group"]).alias("others")))
+    return named.select(F.inline(partners)).select("_group", F.explode("others").alias("_other")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every row.
 
@@ -265,37 +322,32 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     crowds = unique.groupBy("_least").agg(F.ceil(F.count("*") / GROUP).alias("_parts"))
     members = write_scratch_table(unique.join(crowds, "_least").select(
-        F.col("first_id").alias("doc_id"), "_one", F.struct(F.col("n_shingles").alias("n"), F.col("_bits").alias("bits")).alias("_sketch"),
+        F.col("first_id").alias("doc_id"), "_one", "n_shingles", "_bits",
         F.xxhash64("_least", F.pmod(F.xxhash64("first_id"), F.col("_parts"))).alias("_group")), "set-groups")
 
     parts = (described.agg(F.sum("n_shingles")).first()[0] or 0) // PART_SHINGLES + 1
     shared = matrix_tokens(docs, words, percent, parts).groupBy("part").applyInArrow(_shared_tokens, "token long, _one long")
-    shared = write_scratch_table(
+    lists = write_scratch_table(
         shared.join(members.select("_one", "_group"), "_one").groupBy("token")
         .agg(F.sort_array(F.collect_set("_group")).alias("groups")).where("size(groups) > 1")
         .select("groups").distinct(), "token-groups")
-    others = F.transform("groups", lambda g, i: F.struct(g.alias("_group"), F.slice("groups", i + 2, F.size("groups")).alias("others")))
-    pairs = (shared.select(F.inline(others)).select("_group", F.explode("others").alias("_other")).distinct())
-    sketches = write_scratch_table(members.groupBy("_group").agg(F.collect_list("_sketch").alias("members")), "group-sketches")
-    pairs = (pairs.join(sketches, "_group").join(sketches.select(
-        F.col("_group").alias("_other"), F.col("members").alias("other_members")), "_other")
-        .select("_group", "_other", "members", "other_members").mapInArrow(_bound(percent), "_group long, _other long"))
-    alone = members.groupBy("_group").agg(F.count("*").alias("n")).where("n > 1").select("_group", F.lit(None).cast("long").alias("_other"))
-    pairs = write_scratch_table(pairs.unionByName(alone), "group-pairs")
-
-    opened = pairs.select("_group").union(pairs.where("_other is not null").select("_other")).distinct()
-    wanted = members.select("doc_id", "_group").join(opened, "_group")
-    groups = write_scratch_table(
-        docs.select("doc_id", "text").join(wanted, "doc_id").select("_group", "doc_id", "text")
-        .mapInArrow(_sets(words), "_group long, doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
-        .groupBy("_group").agg(F.collect_list(F.struct("doc_id", "shingles")).alias("m"))
-        .select("_group", F.col("m.doc_id").alias("ids"), F.col("m.shingles").alias("sets"))
-        .mapInArrow(_pack_groups, "_group long, ids array<long>, shingles binary, members binary"), "opened-groups")
-    second = groups.select(*[F.col(c).alias("_other" if c == "_group" else f"other_{c}") for c in groups.columns])
-    links = (pairs.join(groups, "_group").join(second, "_other", "left").drop("_group", "_other")
-             .mapInArrow(_open_groups(percent), "a long, b long"))
 
-    found = components(links).select(F.col("id").alias("first_id"), "component")
+    hubs = write_scratch_table(lists.select(
+        F.col("groups")[0].alias("_group"), F.explode(F.slice("groups", 2, F.size("groups") - 1)).alias("_other")).distinct(), "hub-pairs")
+    alone = members.groupBy("_group").agg(F.count("*").alias("n")).where("n > 1").select("_group", F.lit(None).cast("long").alias("_other"))
+    pairs = qualifying(hubs, members.withColumn("component", F.col("doc_id")), percent).unionByName(alone)
+    links = open_pairs(docs, members, write_scratch_table(pairs, "group-pairs"), words, percent)
+    found = write_scratch_table(components(links), "hub-components")
+
+    joined = write_scratch_table(members.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+                                 .withColumn("component", F.coalesce("component", "doc_id")), "joined-members")
+    apart = write_scratch_table(
+        pairs_apart(lists, joined).join(hubs, ["_group", "_other"], "left_anti"), "apart-pairs")
+    pairs = write_scratch_table(qualifying(apart, joined, percent), "group-pairs")
+    if not pairs.isEmpty():
+        links = open_pairs(docs, members, pairs, words, percent)
+        found = components(links.unionByName(found.select(F.col("id").alias("a"), F.col("component").alias("b"))))
+    found = found.withColumnRenamed("id", "first_id")
     named = unique.drop("_least", "_bits").join(found, "first_id", "left").withColumn("component", F.coalesce("component", "first_id"))
     return described.select("doc_id", *same).join(named, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
