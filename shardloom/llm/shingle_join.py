@@ -35,6 +35,8 @@ from shardloom.session import write_scratch_table
 GROUP = 64
 #: Shingles whose tokens one task brings together.
 PART_SHINGLES = 5_000_000
+#: Bits that tell which documents to open; they are broadcast, 64 to a row, so that is a million small rows at most.
+FILTER_BITS = 1 << 26
 #: Shingles compared at once when groups are opened.
 COLUMNS = 1 << 15
 
@@ -278,20 +280,42 @@ def qualifying(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
         .select("_group", "_other", "members", "other_members").mapInArrow(_bound(percent), "_group long, _other long"))
 
 
-def open_pairs(docs: DataFrame, members: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``a, b`` that join the alike documents of each pair of groups, or of one group if ``_other`` is null."""
-    opened = pairs.select("_group").union(pairs.where("_other is not null").select("_other")).distinct()
-    wanted = members.select("doc_id", "_one", "_group").join(opened, "_group")
+def only_likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose doc_id ``wanted`` lacks, so that a join shuffles fewer texts.
+
+    With far more wanted documents than ``FILTER_BITS`` all pass.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    word, place = F.shiftright(bit, 6), F.pmod(bit, F.lit(64)).cast("int")
+    bits = (wanted.select(word.alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), place).alias("_bit"))
+            .groupBy("_word").agg(F.bit_or("_bit").alias("_bits")))
+    return (docs.withColumn("_word", word).join(F.broadcast(bits), "_word")
+            .where(F.getbit("_bits", place) == 1).select(*docs.columns))
+
+
+def open_groups(docs: DataFrame, members: DataFrame, pairs: DataFrame, words: int, percent: int, inside: bool) -> DataFrame:
+    """Links ``a, b`` that join the alike documents of each pair of groups and, if ``inside``, of each single group."""
+    opened = pairs.select("_group").union(pairs.select("_other"))
+    if inside:
+        opened = opened.union(members.groupBy("_group").count().where("count > 1").select("_group"))
+    wanted = write_scratch_table(members.select("doc_id", "_one", "_group").join(opened.distinct(), "_group"), "opened-members")
     groups = write_scratch_table(
-        docs.select("doc_id", "text").join(wanted, "doc_id").select("_group", "doc_id", "_one", "text")
+        only_likely(docs.select("doc_id", "text"), wanted).join(wanted, "doc_id").select("_group", "doc_id", "_one", "text")
         .mapInArrow(_sets(words), "_group long, doc_id long, shingles array<long>")
         .groupBy("_group").agg(F.collect_list(F.struct("doc_id", "shingles")).alias("m"))
         .select("_group", F.col("m.doc_id").alias("ids"), F.col("m.shingles").alias("sets"))
         .mapInArrow(_pack_groups, "_group long, ids array<long>, shingles binary, members binary"), "opened-groups")
     second = groups.select(*[F.col(c).alias("_other" if c == "_group" else f"other_{c}") for c in groups.columns])
-    return write_scratch_table(
-        pairs.join(groups, "_group").join(second, "_other", "left").drop("_group", "_other")
-        .mapInArrow(_open_groups(percent), "a long, b long"), "group-links")
+    # A hub has many partners. They travel to it, or it would be copied for each of them.
+    both = pairs.join(second, "_other").join(groups, "_group").select(
+        "ids", "shingles", "members", "other_ids", "other_shingles", "other_members")
+    links = both.mapInArrow(_open_groups(percent), "a long, b long")
+    if inside:
+        single = groups.where("size(ids) > 1").select(
+            "ids", "shingles", "members", F.lit(None).cast("array<long>").alias("other_ids"),
+            F.lit(None).cast("binary").alias("other_shingles"), F.lit(None).cast("binary").alias("other_members"))
+        links = links.union(single.mapInArrow(_open_groups(percent), "a long, b long"))
+    return write_scratch_table(links, "group-links")
 
 
 def pairs_apart(lists: DataFrame, members: DataFrame) -> DataFrame:
@@ -334,9 +358,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     hubs = write_scratch_table(lists.select(
         F.col("groups")[0].alias("_group"), F.explode(F.slice("groups", 2, F.size("groups") - 1)).alias("_other")).distinct(), "hub-pairs")
-    alone = members.groupBy("_group").agg(F.count("*").alias("n")).where("n > 1").select("_group", F.lit(None).cast("long").alias("_other"))
-    pairs = qualifying(hubs, members.withColumn("component", F.col("doc_id")), percent).unionByName(alone)
-    links = open_pairs(docs, members, write_scratch_table(pairs, "group-pairs"), words, percent)
+    pairs = write_scratch_table(qualifying(hubs, members.withColumn("component", F.col("doc_id")), percent), "group-pairs")
+    links = open_groups(docs, members, pairs, words, percent, inside=True)
     found = write_scratch_table(components(links), "hub-components")
 
     joined = write_scratch_table(members.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
@@ -345,7 +368,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         pairs_apart(lists, joined).join(hubs, ["_group", "_other"], "left_anti"), "apart-pairs")
     pairs = write_scratch_table(qualifying(apart, joined, percent), "group-pairs")
     if not pairs.isEmpty():
-        links = open_pairs(docs, members, pairs, words, percent)
+        links = open_groups(docs, members, pairs, words, percent, inside=False)
         found = components(links.unionByName(found.select(F.col("id").alias("a"), F.col("component").alias("b"))))
     found = found.withColumnRenamed("id", "first_id")
     named = unique.drop("_least", "_bits").join(found, "first_id", "left").withColumn("component", F.coalesce("component", "first_id"))
