@@ -131,10 +131,37 @@ def _qualifies(one: list[dict], other: list[dict], percent: int) -> bool:
     return False
 
 
+def _by_size(members: list[dict]) -> dict[int, list[dict]]:
+    found: dict[int, list[dict]] = {}
+    for m in members:
+        found.setdefault(len(m["bits"]), []).append(m)
+    return found
+
+
+def _some_close(one: list[dict], other: list[dict], percent: int) -> bool:
+    """The same question as ``_qualifies``, asked of each two documents rather than of a group's union."""
+    for size, rows in _by_size(one).items():
+        for other_size, columns in _by_size(other).items():
+            n, k = (np.array([m["n"] for m in x]) for x in (rows, columns))
+            possible = 100 * np.minimum(n[:, None], k) >= percent * np.maximum(n[:, None], k)
+            possible &= np.array([m["component"] for m in rows])[:, None] != np.array([m["component"] for m in columns])
+            if not possible.any():
+                continue
+            a, b = (np.array([_fold(m["bits"], min(size, other_size)) for m in x]) for x in (rows, columns))
+            both = np.zeros(possible.shape, np.int64)
+            for at in range(0, a.shape[1], COLUMNS):
+                both += (a[:, at : at + COLUMNS].astype(np.float32) @ b[:, at : at + COLUMNS].T.astype(np.float32)).astype(np.int64)
+            possible &= 100 * (a.sum(axis=1)[:, None] - both) <= (100 - percent) * n[:, None]
+            possible &= 100 * (b.sum(axis=1) - both) <= (100 - percent) * k
+            if possible.any():
+                return True
+    return False
+
+
 def _bound(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = [a is not None and _qualifies(a, b, percent) and _qualifies(b, a, percent)
+            good = [a is not None and _qualifies(a, b, percent) and _qualifies(b, a, percent) and _some_close(a, b, percent)
                     for a, b in zip(batch.column("members").to_pylist(), batch.column("other_members").to_pylist(), strict=True)]
             yield batch.select(["_group", "_other"]).filter(pa.array(good, pa.bool_()))
     return run
