@@ -78,7 +78,10 @@ class NpyShardReader(DataSourceReader):
         hi = min(p.n, (p.last_chunk + 1) * p.chunk_size)
         with fsys.open_input_file(p.path) as f:
             f.seek(p.data_offset + lo * dt.itemsize)
-            values = np.frombuffer(f.read((hi - lo) * dt.itemsize), dtype=dt).astype(np.int32)
+            values = np.frombuffer(f.read((hi - lo) * dt.itemsize), dtype=dt)
+        if values.max() > np.iinfo(np.int32).max:
+            raise ValueError(f"{p.path} holds token ids of 2^31 or more, which the ids column cannot hold")
+        values = values.astype(np.int32)
         starts = np.arange(lo, hi, p.chunk_size) - lo
         offsets = np.append(starts, hi - lo).astype(np.int32)
         m = len(starts)

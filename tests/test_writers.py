@@ -222,3 +222,11 @@ def test_npy_source_splits_files_into_byte_ranges(spark, out_dir):
         assert [r.chunk_no for r in mine] == list(range(len(mine)))
         assert [i for r in mine for i in r.ids] == arr.tolist()
         assert all(r.store_id == 5 for r in mine)
+
+
+def test_npy_ids_never_wrap(spark, out_dir):
+    from shardloom.sources.npy_source import read_npy_store
+
+    np.save(os.path.join(out_dir, "part_00000.npy"), np.array([5, 2**31], dtype="<u4"))
+    with pytest.raises(Exception, match="2\\^31 or more"):
+        read_npy_store(spark, out_dir).collect()
