@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shardloom.functions import stage_key
+from shardloom.functions import ids_md5, stage_key
 from shardloom.jobs.stores import StoreView
 from shardloom.operators import stages as st
 from shardloom.operators.offsets import dense_positions
@@ -253,26 +253,20 @@ def rank_cursor(spark: SparkSession, folder: str) -> DataFrame:
 def materialize_batches(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fill the plan with tokens: inputs and labels per rank, micro-batch and step.
 
-    The batches are written with ``write_batches``.
+    The batches are written with ``write_batches``; the files hold the ids as
+    ``input_ids`` and ``label_ids``. The returned rows show digests of them.
     """
     v = TrainingView(spark, folder)
     plan = write_plan(plan_rows(v), new_scratch_dir(spark, "plan"))
     wanted = plan.select("store_id", "sequence_length", "sample_id").distinct()
     samples = collated_samples(sample_pieces(v.positions, v.counts()), wanted)
     batches = plan.join(samples, ["store_id", "sequence_length", "sample_id"]).select(
-        "run_id", "stage_name", "step", "rank", "micro_batch", "slot", "sample_id", "input_md5", "label_md5")
+        "run_id", "stage_name", "step", "rank", "micro_batch", "slot", "sample_id", "input_ids", "label_ids")
     path = output or new_scratch_dir(spark, "batches")
     write_batches(batches, path)
-    schema = T.StructType([
-        T.StructField("stage_name", T.StringType()), T.StructField("step", T.LongType()),
-        T.StructField("micro_batch", T.LongType()),
-        T.StructField("slot", T.IntegerType()), T.StructField("sample_id", T.LongType()),
-        T.StructField("input_md5", T.StringType()), T.StructField("label_md5", T.StringType()),
-        T.StructField("run_id", T.LongType()), T.StructField("rank", T.IntegerType()),
-    ])
-    out = spark.read.schema(schema).parquet(path)
+    out = spark.read.schema(batches.schema).parquet(path)
     return out.select("run_id", "stage_name", "step", "rank", "micro_batch", "slot", "sample_id",
-                      "input_md5", "label_md5")
+                      ids_md5(F.col("input_ids")).alias("input_md5"), ids_md5(F.col("label_ids")).alias("label_md5"))
 
 
 def step_one_tokens(spark: SparkSession, folder: str) -> DataFrame:

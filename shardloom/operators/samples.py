@@ -76,9 +76,9 @@ def sample_windows(pieces: DataFrame, eos_id: int = EOS_ID) -> DataFrame:
 def collated_samples(pieces: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Inputs and next-token labels of samples.
 
-    ``store_id, sequence_length, sample_id, input_md5, label_md5,
-    first_input, last_label``: inputs are the first L ids, labels the last L
-    (the same ids shifted by one). ``wanted`` (distinct store_id,
+    ``store_id, sequence_length, sample_id, input_ids, label_ids, input_md5,
+    label_md5, first_input, last_label``: inputs are the first L ids, labels
+    the last L (the same ids shifted by one). ``wanted`` (distinct store_id,
     sequence_length, sample_id) restricts the work to served samples with a
     semi-join before the shuffle that assembles them.
     """
@@ -89,7 +89,7 @@ def collated_samples(pieces: DataFrame, wanted: DataFrame | None = None) -> Data
     inputs = F.slice("ids", F.lit(1), L)
     labels = F.slice("ids", F.lit(2), L)
     return samples.select(
-        "store_id", "sequence_length", "sample_id",
+        "store_id", "sequence_length", "sample_id", inputs.alias("input_ids"), labels.alias("label_ids"),
         ids_md5(inputs).alias("input_md5"), ids_md5(labels).alias("label_md5"),
         F.element_at("ids", 1).cast("long").alias("first_input"),
         F.element_at("ids", -1).cast("long").alias("last_label"),

@@ -110,6 +110,20 @@ def test_collated_labels_are_shifted_inputs(spark, sf001):
         assert (r.first_input, r.last_label) == (ids[0], ids[-1])
 
 
+def test_written_batches_hold_the_planned_tokens(spark, sf001, out_dir):
+    streams = brute.store_streams(sf001)
+    runs = brute.load(sf001, "train_runs").set_index("run_id")
+    path = f"{out_dir}/batches"
+    digests = jobs.materialize_batches(spark, sf001, path)
+    written = spark.read.parquet(path)
+    assert written.count() == digests.count() > 0
+    for r in written.orderBy(F.xxhash64("run_id", "rank", "step", "slot")).limit(2000).collect():
+        run = runs.loc[r.run_id]
+        w = int(run.sequence_length) + 1
+        ids = list(streams[int(run.store_id)][r.sample_id * w:(r.sample_id + 1) * w])
+        assert (r.input_ids, r.label_ids) == (ids[:-1], ids[1:])
+
+
 def test_rank_balance_and_dropped_report_laws(spark, sf001):
     for r in jobs.dropped_samples_report(spark, sf001).collect():
         assert r.served + r.capped + r.rank_drop + r.batch_drop == r.requested
