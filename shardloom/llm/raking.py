@@ -8,12 +8,14 @@ being sampled; a hash of its id decides, so repeated runs agree.
 Languages and topics without a target share one remainder, as do null ones.
 Sources may be many: their factors stay in Spark, and each round brings only a
 table of languages by topics to the driver. Combinations that the corpus lacks
-stay empty, so targets may be met only nearly. Texts without words weigh one
-token. Repeated rows are sampled alike.
+stay empty, so targets may be met only nearly. Tokens are those of a byte-level
+BPE file, since bytes a token differ by language. Cells whose texts are all empty
+weigh one token. Repeated rows are sampled alike.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 from itertools import chain
 
@@ -21,16 +23,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardloom.llm.token_counts import count_tokens
 from shardloom.session import write_scratch_table
 
 REST = "other"
 LANGUAGES = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
 TOPICS = {"prose": 0.9, "tables": 0.1}
-
-
-def token_weight(text: Column) -> Column:
-    """Tokens as estimated from bytes, four to a token; at least one."""
-    return F.ceil(F.greatest(F.octet_length(F.coalesce(text, F.lit(""))), F.lit(1)) / 4).cast("long")
+KEEP, SEED = 0.5, 17
 
 
 def form_topic(text: Column) -> Column:
@@ -109,20 +108,22 @@ def sampling_rate(cells: list[tuple[float, float]], keep: float) -> float:
     return high
 
 
-def mix(docs: DataFrame, languages: Mapping[str, float] = LANGUAGES, topics: Mapping[str, float] = TOPICS,
-        keep: float = 0.5, seed: int = 17, topic: Column | None = None) -> DataFrame:
-    """Every row of ``docs`` with ``n_tokens``, its cell, its sampling ``probability`` and whether it is ``sampled``.
-
-    ``keep`` is the share of all tokens to sample.
-    """
+def _with_cells(docs: DataFrame, languages: Mapping[str, float], topics: Mapping[str, float], topic: Column | None) -> DataFrame:
     topic = form_topic(F.col("text")) if topic is None else topic
-    added = ["n_tokens", "mix_lang", "mix_topic", "probability", "sampled"]
-    docs = docs.drop(*added)
-    weighed = docs.withColumns({
-        "n_tokens": token_weight(F.col("text")), "mix_lang": _known(F.col("lang"), languages),
-        "mix_topic": _known(topic, topics)})
-    cells = weighed.groupBy("source", F.col("mix_lang").alias("lang"), F.col("mix_topic").alias("topic")).agg(
-        F.sum("n_tokens").alias("tokens"))
+    return docs.withColumns({"mix_lang": _known(F.col("lang"), languages), "mix_topic": _known(topic, topics)})
+
+
+def _count(docs: DataFrame, tokenizer_path: str | None) -> DataFrame:
+    """``doc_id, source, lang, mix_lang, mix_topic, n_tokens`` of every row."""
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return count_tokens(docs, path, carried=("source", "lang", "mix_lang", "mix_topic")).drop("n_bytes", "over_limit")
+
+
+def _draw(docs: DataFrame, counted: DataFrame, languages: Mapping[str, float], topics: Mapping[str, float], keep: float,
+          seed: int) -> DataFrame:
+    """Add ``probability`` and ``sampled`` to ``docs``, from the tokens of the cells of ``counted``."""
+    cells = counted.groupBy("source", F.col("mix_lang").alias("lang"), F.col("mix_topic").alias("topic")).agg(
+        F.greatest(F.sum("n_tokens"), F.lit(1)).alias("tokens"))
     raked = write_scratch_table(rake(write_scratch_table(cells, "mixing-cells"), languages, topics), "raked-cells")
     # Cells with like ratios are summed, so that any number of sources gives a few hundred rows.
     ratio = F.round(F.log(F.greatest(F.col("target"), F.lit(1e-300)) / F.col("tokens")) * 20)
@@ -131,15 +132,27 @@ def mix(docs: DataFrame, languages: Mapping[str, float] = LANGUAGES, topics: Map
     chances = raked.select(F.col("source").alias("_source"), F.col("lang").alias("_lang"), F.col("topic").alias("_topic"),
                            F.least(F.lit(1.0), F.lit(rate) * F.col("target") / F.col("tokens")).alias("probability"))
     drawn = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53)))
-    return (weighed.join(chances, F.col("source").eqNullSafe(F.col("_source")) & (F.col("mix_lang") == F.col("_lang"))
-                         & (F.col("mix_topic") == F.col("_topic")), "left")
+    return (docs.join(chances, F.col("source").eqNullSafe(F.col("_source")) & (F.col("mix_lang") == F.col("_lang"))
+                      & (F.col("mix_topic") == F.col("_topic")), "left")
             .drop("_source", "_lang", "_topic").withColumn("sampled", drawn < F.col("probability")))
 
 
+def mix(docs: DataFrame, languages: Mapping[str, float] = LANGUAGES, topics: Mapping[str, float] = TOPICS,
+        keep: float = KEEP, seed: int = SEED, topic: Column | None = None, tokenizer_path: str | None = None) -> DataFrame:
+    """``doc_id, source, lang`` of every row with ``n_tokens``, its cell, its sampling ``probability`` and whether it is ``sampled``.
+
+    ``keep`` is the share of all tokens to sample. Tokens are counted once, by
+    default with the byte-level BPE file below ``$TOKENIZER_DIR``.
+    """
+    counted = write_scratch_table(_count(_with_cells(docs, languages, topics, topic), tokenizer_path), "counted-documents")
+    return _draw(counted, counted, languages, topics, keep, seed)
+
+
 def sample(docs: DataFrame) -> DataFrame:
     """The sampled rows of ``docs``, with all their columns and no others."""
     packed = docs.select("doc_id", "text", "source", "lang", F.struct(*docs.columns).alias("_document"))
-    return mix(packed).where("sampled").select("_document.*")
+    cells = _with_cells(packed, LANGUAGES, TOPICS, None)
+    return _draw(cells, _count(cells, None), LANGUAGES, TOPICS, KEEP, SEED).where("sampled").select("_document.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import os
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from types import ModuleType
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 #: Characters of a chunk, and how far it reaches into the next one.
 CHUNK, OVERLAP = 1 << 16, 1 << 9
@@ -123,11 +124,16 @@ class WordCounter:
                 for t, text, plain in zip(texts, words, usual, strict=True)]
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024, carried: Sequence[str] = ()) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit`` of every row, without added special tokens.
 
-    ``tokenizer_path`` names a ``tokenizers`` file with byte-level BPE.
+    ``tokenizer_path`` names a ``tokenizers`` file with byte-level BPE. The
+    columns ``carried`` follow unchanged.
     """
+    docs = docs.select("doc_id", "text", *carried)
+    schema = StructType.fromDDL("doc_id long, n_bytes long, n_tokens long, over_limit boolean")
+    schema = StructType(schema.fields + [docs.schema[c] for c in carried])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = once_per_worker(WordCounter, tokenizer_path)
         for batch in batches:
@@ -137,10 +143,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024) -> Dat
                 counts += counter.count(texts) if len(texts[0]) <= HUGE else [count_huge(counter.tokenizer, texts[0])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(counts, pa.int64()),
-                 pa.array([n > limit for n in counts], pa.bool_())], names=["doc_id", "n_bytes", "n_tokens", "over_limit"])
+                 pa.array([n > limit for n in counts], pa.bool_()), *map(batch.column, carried)],
+                names=["doc_id", "n_bytes", "n_tokens", "over_limit", *carried])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        count, "doc_id long, n_bytes long, n_tokens long, over_limit boolean")
+    return docs.mapInArrow(count, schema)
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -155,6 +155,23 @@ def test_mixing_moves_shares_to_their_targets(spark):
     assert abs(sum(r["lang"] == "de" for r in mixed) / len(mixed) - 0.2) < 0.04
 
 
+def test_mixing_weighs_documents_by_their_real_tokens(docs, spark):
+    library = token_counts.load_tokenizer(TOKENIZER)
+    got = by_id(raking.mix(docs))
+    assert {i: r["n_tokens"] for i, r in got.items()} == {
+        i: len(library.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts())}
+    # Made-up texts of equal bytes, where one language has several times the tokens of the other.
+    text = {"en": "the people of the world " * 5, "de": "q7#Zx9!k" * 15}
+    rows = [(i, text[lang], lang, "s") for i in range(4000) for lang in ["de" if i % 2 else "en"]]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = raking.mix(table, {"en": 0.5, "de": 0.5}, {"prose": 1.0}, keep=0.3).where("sampled").collect()
+    size = {lang: len(library.encode(t, add_special_tokens=False).ids) for lang, t in text.items()}
+    tokens = collections.Counter()
+    for r in mixed:
+        tokens[r["lang"]] += size[r["lang"]]
+    assert abs(tokens["de"] / tokens.total() - 0.5) < 0.05
+
+
 def test_nulls_and_empty_tables(docs, spark):
     labels = spark.createDataFrame([(10, 1, 0), (None, None, None)], "doc_id long, quality int, toxic int")
     for table in (docs.limit(0), docs.selectExpr("cast(null as bigint) as doc_id", *docs.columns[1:]).limit(5)):
