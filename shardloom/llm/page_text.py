@@ -7,7 +7,9 @@ short article and a long sidebar is read like its siblings. Pages that lack the
 path, or hold most of their text elsewhere, are read from their own container.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-reader comments are left out. Null and empty pages have an empty text. Pages
+reader comments are left out. Names of classes only suggest such parts: one that holds
+the page's article or nearly all its text is read after all. Headings and
+paragraphs right beside the container belong to its text. Null and empty pages have an empty text. Pages
 without a host are a host of their own. Repeated pages give repeated rows.
 """
 
@@ -31,6 +33,12 @@ NOISE_WORDS = set("""ad ads adv advert adverts advertisement advertising sponsor
     consent gdpr notice alert menu nav navbar navigation breadcrumb breadcrumbs masthead header footer sidebar aside comment
     comments disqus respond share sharing social related recommended newsletter subscribe signup login popup modal overlay
     pagination pager toolbar widget complementary contentinfo search""".split())
+#: Words that make a name tell of a page's state or layout, as in "has-sidebar".
+STATE_WORDS = set("has have no not with without is open closed enabled disabled".split())
+#: Such a header holds the title.
+TITLED = set("page post entry article content story title".split())
+COMMENT_WORDS = set("comment comments disqus respond".split())
+HEADINGS_AND_PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6".split())
 CONTENT_WORDS = set("article content entry main post story text".split())
 CONTAINERS = set("html body div section article main td center".split())
 BLOCKS = CONTAINERS | set("""p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr th caption blockquote pre figure
@@ -55,6 +63,18 @@ class Element:
     tag: str
     noise: bool
     container: int
+    #: The outermost element around it, or itself, that only its name marks as noise.
+    suspect: int | None = None
+
+
+@dataclass
+class Suspect:
+    """What an element holds that only its name marks as noise."""
+
+    comments: bool
+    chars: int = 0
+    article: bool = False
+    main: bool = False
 
 
 @dataclass
@@ -63,6 +83,8 @@ class Page:
 
     containers: list[Container] = field(default_factory=lambda: [Container("", -1, 0.7)])
     blocks: list[tuple[int, str]] = field(default_factory=list)
+    #: Places in ``blocks`` of headings and paragraphs that are not mostly links.
+    running: set[int] = field(default_factory=set)
 
     def best(self) -> int:
         """The container with the most text after taking off noise and links; of equals the innermost."""
@@ -75,17 +97,30 @@ class Page:
         chosen = {i for i, c in enumerate(self.containers) if c.path == path}
         if 4 * sum(self.containers[i].clean for i in chosen) < self.containers[best].clean or not chosen:
             chosen = {best}
+        beside = {self.containers[i].parent for i in chosen}
         for i, c in enumerate(self.containers):  # parents come before their children
             if c.parent in chosen:
                 chosen.add(i)
-        return "\n".join(text for i, text in self.blocks if i in chosen)
+        return "\n".join(text for k, (i, text) in enumerate(self.blocks)
+                         if i in chosen or i in beside and k in self.running)
+
+
+def names_noise(name: str) -> bool:
+    """Whether a class, id or role says that its element is not the article."""
+    words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+    found = words & NOISE_WORDS
+    return bool(found) and not words & STATE_WORDS and not (found == {"header"} and words & TITLED)
 
 
 class PageParser(HTMLParser):
-    """Reads one page; unclosed and stray tags are tolerated."""
+    """Reads one page; unclosed and stray tags are tolerated.
+
+    The elements numbered in ``released`` are no noise, whatever their names say.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, released: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.released, self.seen, self.suspects, self.article = released, 0, {}, False
         self.page, self.open, self.pieces, self.linked = Page(), [Element("", False, 0)], [], 0
 
     def flush(self) -> None:
@@ -94,7 +129,11 @@ class PageParser(HTMLParser):
             at, noise = self.open[-1].container, self.open[-1].noise
             linked = 2 * self.linked > len(text)
             if not noise:
+                if not linked and any(e.tag in HEADINGS_AND_PARAGRAPHS for e in self.open[-4:]):
+                    self.page.running.add(len(self.page.blocks))
                 self.page.blocks.append((at, text))
+            elif not linked and self.open[-1].suspect is not None and not any(e.tag in NOISE_TAGS for e in self.open):
+                self.suspects[self.open[-1].suspect].chars += len(text)
             while at >= 0:
                 container = self.page.containers[at]
                 if noise or linked:
@@ -123,14 +162,23 @@ class PageParser(HTMLParser):
             self.pieces.append(" ")
         if tag in VOID:
             return
-        up = self.open[-1]
+        up, suspect = self.open[-1], self.open[-1].suspect
+        self.seen += 1
         named = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "style", "hidden", "aria-hidden")}
         words = set(re.findall(r"[a-z]+", " ".join(
             re.sub(r"([a-z])([A-Z])", r"\1 \2", named.get(k, "")) for k in ("class", "id", "role")).lower())) if named else set()
         noise = up.noise or tag in NOISE_TAGS or "hidden" in named or named.get("aria-hidden") == "true" or (
             "display:none" in named.get("style", "").replace(" ", "").lower())
         if tag not in ("html", "body", "article", "main"):
-            noise = noise or bool(words & NOISE_WORDS)
+            named_noise = [n for k in ("class", "id", "role") for n in named.get(k, "").split() if names_noise(n)]
+            if named_noise and not noise and self.seen not in self.released:
+                noise, suspect = True, self.seen
+                self.suspects[suspect] = Suspect(bool(words & COMMENT_WORDS))
+        elif tag in ("article", "main"):
+            if suspect is None:
+                self.article = self.article or not noise
+            elif not words & NOISE_WORDS:
+                setattr(self.suspects[suspect], tag, True)
         if tag == "header" and not up.noise and any(e.tag == "article" for e in self.open):
             noise = False  # an article's own header holds its title
         if noise and not up.noise:
@@ -142,7 +190,7 @@ class PageParser(HTMLParser):
             self.page.containers.append(Container(
                 ".".join([f"{self.page.containers[at].path}>{tag}", *classes]), at, bonus))
             at = len(self.page.containers) - 1
-        self.open.append(Element(tag, noise, at))
+        self.open.append(Element(tag, noise, at, suspect))
 
     def handle_endtag(self, tag: str) -> None:
         if not any(e.tag == tag for e in self.open[1:]):
@@ -157,12 +205,23 @@ class PageParser(HTMLParser):
             self.linked += len(data)
 
 
+    def misnamed(self) -> set[int]:
+        """Elements with the name of noise that hold the article, or four times the text of the rest."""
+        rest = self.page.containers[0].clean
+        return {i for i, s in self.suspects.items() if s.main or not s.comments and (
+            s.article and not self.article or s.chars > 4 * rest)}
+
+
 def parse_page(html: str | None) -> Page:
-    parser = PageParser()
-    parser.feed(html or "")
-    parser.close()
-    parser.flush()
-    return parser.page
+    released = frozenset()
+    while True:
+        parser = PageParser(released)
+        parser.feed(html or "")
+        parser.close()
+        parser.flush()
+        if not (more := parser.misnamed()):
+            return parser.page
+        released |= more
 
 
 def host_of(url: Column) -> Column:

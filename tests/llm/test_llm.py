@@ -67,6 +67,21 @@ def test_page_text():
     assert page_text.parse_page(None).text("x") == page_text.parse_page("").text(None) == ""
 
 
+@pytest.mark.parametrize("start,end", [
+    ("<div class='content has-sidebar'>", "</div>"), ("<div class='page no-comments'>", "</div>"),
+    ("<div class=sidebar-layout><article>", "</article></div>"), ("<div id=widget><div class=banner>", "</div></div>")])
+def test_names_of_noise_do_not_hide_the_article(start, end):
+    body = "long body " * 40
+    html = f"<body>{start}<h1 class=page-header>Title</h1><p>{body}</p><div class=sidebar>side</div>{end}<div id=comments>{'nice ' * 20}</div>"
+    assert page_text.parse_page(html).text(None) == f"Title\n{body.strip()}"
+
+
+def test_title_and_lead_beside_the_content_are_kept():
+    body = "long body " * 40
+    html = f"<body><div><h1>Title</h1><p>Lead</p><p class=ad>buy</p><div class=content><p>{body}</p></div></div><div class=box><p>other</p></div>"
+    assert page_text.parse_page(html).text(None) == f"Title\nLead\n{body.strip()}"
+
+
 def test_pages_follow_their_host(spark):
     page = lambda body: f"<body><div class=main-col>{body}</div><div class=box>{'side words ' * 9}</div></body>"
     rows = [(i, "http://h.example/" + str(i), page(f"<p>{'long body ' * 40}{i}</p>")) for i in range(5)]
