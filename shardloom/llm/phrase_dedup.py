@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,8 +141,33 @@ def _repeated(table: pa.Table) -> pa.Table:
     return _table(rows, ["bucket", "triggers"], [pa.int64(), pa.binary()])
 
 
+def _window_hashes(data: np.ndarray, window: np.ndarray) -> np.ndarray:
+    """Hashes of the windows of ``data`` that begin at ``window``, in ascending order."""
+    hashes = np.empty(len(window), np.uint64)
+    for at in range(0, len(data) - WINDOW + 1, STEP):
+        a, b = np.searchsorted(window, [at, at + STEP])
+        hashes[a:b] = rolling(data[at : at + STEP + WINDOW - 1], WINDOW)[window[a:b] - at]
+    return hashes
+
+
+def _first_owners(phrase: tuple[np.ndarray, ...], owner: np.ndarray, place: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Which phrases belong to the smallest document with equal ones, and which to later documents; each place once."""
+    order = np.lexsort((*place, owner, *phrase))
+    changed = lambda columns: np.r_[True, np.any([c[order][1:] != c[order][:-1] for c in columns], axis=0)][: len(order)]
+    new = changed(phrase)
+    smallest = owner[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+    once = new | changed((owner, *place))
+    later = owner[order] > smallest
+    return np.sort(order[once & ~later]), np.sort(order[once & later])
+
+
 def _dictionary(parts: int):
-    """The phrases of a bucket whose triggers are repeated, by part."""
+    """The phrases of a bucket whose triggers are repeated, by part.
+
+    Of equal phrases only those of the smallest document travel with their
+    bytes. Those of later documents are repeats already; they stay in the part
+    with the bucket's own number, without bytes.
+    """
     def run(key: tuple, docs: pa.Table, replies: pa.Table) -> pa.Table:
         data, edges = _texts(docs)
         wanted, _ = _joined(replies, "triggers", np.uint64)
@@ -153,7 +179,15 @@ def _dictionary(parts: int):
         # Rank documents by id; null ids come last.
         ids = np.array([x if x is not None else (1 << 63) - 1 for x in docs.column("doc_id").to_pylist()], np.int64)
         keys = np.array(docs.column("row_key").to_pylist(), np.int64)
+        start = first - edges[doc]
+        # A phrase is shorter than two windows, so its first and last one cover it.
+        sent, settled = _first_owners((_window_hashes(data, first), _window_hashes(data, first + count - 1), count),
+                                      ids[doc], (keys[doc], start))
         rows = []
+        if len(settled):
+            rows.append((key[0].as_py(), key[0].as_py(), None, keys[doc[settled]].tobytes(),
+                         start[settled].astype(np.int32).tobytes(), count[settled].astype(np.uint8).tobytes(), None))
+        first, count, trigger, doc = first[sent], count[sent], trigger[sent], doc[sent]
         for part, k in _by(trigger % np.uint64(parts)):
             length = count[k] + WINDOW - 1
             ends = np.cumsum(length)
@@ -166,6 +200,11 @@ def _dictionary(parts: int):
 
 def _order_suffixes(table: pa.Table) -> pa.Table:
     """Sort the phrases' windows; report those that a smaller document has, as runs."""
+    known = table.column("bytes").is_null()
+    done = [(r["bucket"], r["keys"], r["starts"], (
+        np.frombuffer(r["starts"], np.int32) + np.frombuffer(r["counts"], np.uint8) + np.int32(WINDOW - 1)).astype(np.int32).tobytes())
+        for r in table.filter(known).to_pylist()]
+    table = table.filter(pc.invert(known))
     ids, rows_of = _joined(table, "ids", np.int64)
     (keys, _), (starts, _), (counts, _), (data, _) = (
         _joined(table, c, t) for c, t in (("keys", np.int64), ("starts", np.int32), ("counts", np.uint8), ("bytes", np.uint8)))
@@ -175,10 +214,7 @@ def _order_suffixes(table: pa.Table) -> pa.Table:
     phrase = np.repeat(np.arange(len(ids)), counts)
     nth = np.arange(len(phrase)) - np.repeat(np.cumsum(counts) - counts, counts)
     window = offsets[phrase] + nth
-    hashes = np.empty(len(window), np.uint64)
-    for at in range(0, len(data) - WINDOW + 1, STEP):
-        a, b = np.searchsorted(window, [at, at + STEP])
-        hashes[a:b] = rolling(data[at : at + STEP + WINDOW - 1], WINDOW)[window[a:b] - at]
+    hashes = _window_hashes(data, window)
     owner = ids[phrase]
     order = np.lexsort((owner, hashes))
     new = np.r_[True, hashes[order][1:] != hashes[order][:-1]][: len(order)]
@@ -193,7 +229,7 @@ def _order_suffixes(table: pa.Table) -> pa.Table:
     stop = starts[phrase[b]] + nth[b] + WINDOW
     rows = [(x, keys[phrase[a[k]]].tobytes(), start[k].astype(np.int32).tobytes(), stop[k].astype(np.int32).tobytes())
             for x, k in _by(bucket[phrase[a]])]
-    return _table(rows, ["bucket", "keys", "starts", "stops"], [pa.int64()] + [pa.binary()] * 3)
+    return _table(done + rows, ["bucket", "keys", "starts", "stops"], [pa.int64()] + [pa.binary()] * 3)
 
 
 def _remove(key: tuple, docs: pa.Table, runs: pa.Table) -> pa.Table:

@@ -9,6 +9,8 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shardloom.llm import (content_sort, page_text, phrase_dedup, quality_rules, raking, shingle_join, slot_shards,
@@ -121,6 +123,15 @@ def test_repeated_passages(docs):
         assert (got[i]["n_removed"], got[i]["n_spans"]) == (sum(gone), len([s for s in bytes(gone).split(b"\0") if s]))
 
 
+def test_copies_send_their_phrases_once():
+    text = " ".join(f"word{i}" for i in range(200))
+    table = pa.table({"doc_id": list(range(300)), "text": [text] * 300, "row_key": list(range(300))})
+    data, edges = phrase_dedup._texts(table)
+    triggers = phrase_dedup.phrases(data, edges)[2] >> np.uint64(1)
+    sent = phrase_dedup._dictionary(1)((pa.scalar(0),), table, pa.table({"triggers": [triggers.tobytes()]}))
+    assert 0 < sum(len(b) for b in sent.column("bytes").to_pylist() if b) < 10 * len(text)
+
+
 def test_exact_copies(docs):
     groups = collections.defaultdict(list)
     for i, text in enumerate(texts()):
