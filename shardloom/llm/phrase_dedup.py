@@ -6,7 +6,7 @@ least rolling hash is its trigger, so equal windows have equal triggers. Trigger
 cut the text into phrases: windows in a row with the same trigger. Most triggers
 occur in one document only, and their phrases need no further look. The others
 form the dictionary: their bytes go to the part of the corpus order that their
-trigger names, where sorting the phrases' suffixes brings equal windows together
+trigger names, where sorting hashes of their windows brings equal windows together
 and shows the smallest document that has them. The parse, each phrase's document
 and place, leads back to the bytes to remove.
 
@@ -198,8 +198,8 @@ def _dictionary(parts: int):
     return run
 
 
-def _order_suffixes(table: pa.Table) -> pa.Table:
-    """Sort the phrases' windows; report those that a smaller document has, as runs."""
+def _order_windows(table: pa.Table) -> pa.Table:
+    """Sort the phrases' windows by hash; report those that a smaller document has, as runs."""
     known = table.column("bytes").is_null()
     done = [(r["bucket"], r["keys"], r["starts"], (
         np.frombuffer(r["starts"], np.int32) + np.frombuffer(r["counts"], np.uint8) + np.int32(WINDOW - 1)).astype(np.int32).tobytes())
@@ -263,7 +263,7 @@ def remove_repeats(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFra
     replies = named.groupBy("part").applyInArrow(_repeated, "bucket long, triggers binary")
     dictionary = rows.groupBy("bucket").cogroup(replies.groupBy("bucket")).applyInArrow(
         _dictionary(parts), "bucket long, part long, ids binary, keys binary, starts binary, counts binary, bytes binary")
-    runs = dictionary.groupBy("part").applyInArrow(_order_suffixes, "bucket long, keys binary, starts binary, stops binary")
+    runs = dictionary.groupBy("part").applyInArrow(_order_windows, "bucket long, keys binary, starts binary, stops binary")
     return rows.groupBy("bucket").cogroup(runs.groupBy("bucket")).applyInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
