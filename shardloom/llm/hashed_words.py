@@ -50,13 +50,8 @@ def _hash_long(data: np.ndarray, values: np.ndarray) -> np.uint64:
     return total
 
 
-def word_hashes(data: np.ndarray, edges: np.ndarray, separators: np.ndarray = SPACES,
-                lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words in ``data`` in order, and for each text the index of its first word.
-
-    Text i is ``data[edges[i]:edges[i + 1]]`` in UTF-8. The second array has
-    one more entry than there are texts. Memory is a few times the input.
-    """
+def word_spans(data: np.ndarray, edges: np.ndarray, separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words in ``data`` start and stop; none crosses an edge between texts."""
     inside = ~separators[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -64,7 +59,17 @@ def word_hashes(data: np.ndarray, edges: np.ndarray, separators: np.ndarray = SP
     inner = edges[(edges > 0) & (edges < len(data))]
     begins[inner] |= inside[inner]
     ends[inner - 1] |= inside[inner - 1]
-    start, stop = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def word_hashes(data: np.ndarray, edges: np.ndarray, separators: np.ndarray = SPACES,
+                lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words in ``data`` in order, and for each text the index of its first word.
+
+    Text i is ``data[edges[i]:edges[i + 1]]`` in UTF-8. The second array has
+    one more entry than there are texts. Memory is a few times the input.
+    """
+    start, stop = word_spans(data, edges, separators)
     out, values, at = np.empty(len(start), dtype=np.uint64), _VALUES if lower else _EXACT_VALUES, 0
     while at < len(start):
         first = start[at]
