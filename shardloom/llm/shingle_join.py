@@ -218,23 +218,26 @@ def _shared_tokens(table: pa.Table) -> pa.Table:
     return pa.table({"token": pa.array(tokens[at], pa.int64()), "_one": pa.array(owners[at], pa.int64())})
 
 
-def _pack_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_groups(words: int):
     """Store of each group its shingles once, and a bit for each document that has one."""
-    for batch in batches:
-        unions, members = [], []
-        ids = []
-        for row, documents in zip(batch.column("sets"), batch.column("ids").to_pylist(), strict=True):
-            rows = {i: s.values.to_numpy() for i, s in zip(documents, row, strict=True)}  # repeated rows count once
-            ids.append(list(rows))
-            sets = list(rows.values())
-            union, column = np.unique(np.concatenate(sets), return_inverse=True)
-            has = np.zeros((len(sets), len(union)), bool)
-            has[np.repeat(np.arange(len(sets)), [len(s) for s in sets]), column] = True
-            unions.append(union.tobytes())
-            members.append(np.packbits(has, axis=1).tobytes())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("_group"), pa.array(ids, pa.list_(pa.int64())), pa.array(unions, pa.binary()), pa.array(members, pa.binary())],
-            names=["_group", "ids", "shingles", "members"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group, members in zip(batch.column("_group"), batch.column("m"), strict=True):
+                ids, wanted, texts = (members.values.field(c) for c in ("doc_id", "_one", "text"))
+                # Repeated rows count once. A doc_id may have come with several texts; the group wants one of them.
+                rows = {i: s.view(np.int64) for i, one, s in zip(
+                    ids.to_pylist(), wanted.to_pylist(), shingle_sets(texts, words), strict=True) if _identity(s)[0] == one}
+                if not rows:
+                    continue
+                sets = list(rows.values())
+                union, column = np.unique(np.concatenate(sets), return_inverse=True)
+                has = np.zeros((len(sets), len(union)), bool)
+                has[np.repeat(np.arange(len(sets)), [len(s) for s in sets]), column] = True
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([group.as_py()], pa.int64()), pa.array([list(rows)], pa.list_(pa.int64())),
+                     pa.array([union.tobytes()], pa.binary()), pa.array([np.packbits(has, axis=1).tobytes()], pa.binary())],
+                    names=["_group", "ids", "shingles", "members"])
+    return run
 
 
 def _unpack(ids: list[int], shingles: bytes, members: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -285,18 +288,6 @@ def _open_groups(percent: int):
     return run
 
 
-def _sets(words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(shingle_sets(batch.column("text"), words))
-            # A doc_id may have come with several texts; each group wants one of them.
-            wanted = pa.array([_identity(s)[0] == one for s, one in zip(sets, batch.column("_one").to_pylist(), strict=True)], pa.bool_())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("_group"), batch.column("doc_id"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                names=["_group", "doc_id", "shingles"]).filter(wanted)
-    return run
-
-
 def qualifying(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` of groups that can hold a link between documents of different components."""
     met = pairs.select("_group").union(pairs.select("_other")).distinct()
@@ -328,10 +319,8 @@ def open_groups(docs: DataFrame, members: DataFrame, pairs: DataFrame, words: in
     wanted = write_scratch_table(members.select("doc_id", "_one", "_group").join(opened.distinct(), "_group"), "opened-members")
     groups = write_scratch_table(
         only_likely(docs.select("doc_id", "text"), wanted).join(wanted, "doc_id").select("_group", "doc_id", "_one", "text")
-        .mapInArrow(_sets(words), "_group long, doc_id long, shingles array<long>")
-        .groupBy("_group").agg(F.collect_list(F.struct("doc_id", "shingles")).alias("m"))
-        .select("_group", F.col("m.doc_id").alias("ids"), F.col("m.shingles").alias("sets"))
-        .mapInArrow(_pack_groups, "_group long, ids array<long>, shingles binary, members binary"), "opened-groups")
+        .groupBy("_group").agg(F.collect_list(F.struct("doc_id", "_one", "text")).alias("m"))
+        .mapInArrow(_pack_groups(words), "_group long, ids array<long>, shingles binary, members binary"), "opened-groups")
     second = groups.select(*[F.col(c).alias("_other" if c == "_group" else f"other_{c}") for c in groups.columns])
     # A hub has many partners. They travel to it, or it would be copied for each of them.
     both = pairs.join(second, "_other").join(groups, "_group").select(
@@ -404,9 +393,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def keep_first(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without those whose component has a smaller doc_id."""
-    later = near_duplicates(docs, words, percent).where("component_id != doc_id").select("doc_id")
-    return docs.join(write_scratch_table(later, "later-copies"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with the first document, by doc_id, of each component.
+
+    Rows that share a doc_id, or have none, are told apart by their texts and come
+    after all others. Wholly repeated rows stay or go together.
+    """
+    unclear = write_scratch_table(
+        docs.groupBy(F.col("doc_id").alias("_unclear")).count().where("count > 1 or _unclear is null").select("_unclear"), "unclear-ids")
+    packed = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_document"))
+    if not unclear.isEmpty():
+        own = F.xxhash64("doc_id", "text").bitwiseAND((1 << 61) - 1) + F.lit(1 << 62)
+        packed = packed.join(unclear.withColumn("_known", F.lit(True)), F.col("doc_id").eqNullSafe(F.col("_unclear")), "left").select(
+            F.when(F.col("_known"), own).otherwise(F.col("doc_id")).alias("doc_id"), "text", "_document")
+    later = near_duplicates(packed.select("doc_id", "text"), words, percent).where("component_id != doc_id").select("doc_id")
+    return packed.join(write_scratch_table(later, "later-copies"), "doc_id", "left_anti").select("_document.*")
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,24 +15,31 @@ import hashlib
 import json
 import os
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from shardloom.llm.token_counts import WORDS, grouped, load_tokenizer, once_per_worker
+from shardloom.llm.token_counts import WORDS, byte_symbols, load_tokenizer, once_per_worker
 
-#: Encoded words that a task remembers before it starts afresh.
-KNOWN_WORDS = 400_000
+#: Characters of the encoded words that a worker remembers before it starts afresh.
+KNOWN_CHARACTERS = 1 << 21
+#: Characters handled at once.
+GROUP = 1 << 21
 NEVER = np.int64(1 << 40)
 
 
-def byte_symbols() -> dict[str, int]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+def grouped(texts: list[str]) -> Iterator[list[str]]:
+    """Consecutive texts of about ``GROUP`` characters together; a longer text alone."""
+    group, held = [], 0
+    for text in texts:
+        if group and (held + len(text) > GROUP):
+            yield group
+            group, held = [], 0
+        group.append(text)
+        held += len(text)
+    if group:
+        yield group
 
 
 class SpeculativeBpe:
@@ -69,6 +76,7 @@ class SpeculativeBpe:
         self.digits = list(map(str, range(size)))
         self.ids_of: dict[str, str] = {}
         self.raw_of: dict[str, bytes] = {}
+        self.characters = 0
 
     def _reachable(self, made: np.ndarray) -> np.ndarray:
         """Tokens that their own bytes are encoded to: both halves are, and stay apart until the last merge."""
@@ -140,6 +148,7 @@ class SpeculativeBpe:
     def learn(self, words: Iterable[str]) -> None:
         """Remember the ids and the decoded bytes of new words."""
         for word, ids in self.encode_words(words).items():
+            self.characters += len(word)
             self.ids_of[word] = ",".join([self.digits[i] for i in ids])
             self.raw_of[word] = b"".join([self.bytes_of[i] for i in ids])
 
@@ -148,8 +157,8 @@ class SpeculativeBpe:
         parts = [[p if p in self.special else self.split(p) for p in self.split_special(t)] if self.split_special
                  else [self.split(t)] for t in texts]
         distinct = {w for text in parts for part in text if isinstance(part, list) for w in part}
-        if len(self.ids_of) > KNOWN_WORDS:
-            self.ids_of, self.raw_of = {}, {}
+        if self.characters > KNOWN_CHARACTERS:
+            self.ids_of, self.raw_of, self.characters = {}, {}, 0
         self.learn(distinct.difference(self.ids_of))
         for text in parts:
             ids = [str(self.special[p]) if isinstance(p, str) else ",".join([self.ids_of[w] for w in p]) for p in text if p]
@@ -165,17 +174,20 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, with_ids: bool = Fals
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = once_per_worker(SpeculativeBpe, tokenizer_path)
         for batch in batches:
-            counts, ids_digest, decoded_digest, arrays = [], [], [], []
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for ids, count, decoded in chain.from_iterable(map(bpe.encode, grouped(texts))):
-                counts.append(count)
-                ids_digest.append(hashlib.sha256(ids.encode()).hexdigest())
-                decoded_digest.append(hashlib.sha256(decoded.decode("utf-8", "replace").encode()).hexdigest())
-                if with_ids:
-                    arrays.append(np.array(ids.split(",") if ids else [], dtype=np.int32))
-            columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids_digest, pa.string()),
-                       pa.array(decoded_digest, pa.string())] + [pa.array(arrays, pa.list_(pa.int32()))] * with_ids
-            yield pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in schema.split(", ")])
+            at = 0
+            for texts in grouped([t or "" for t in batch.column("text").to_pylist()]):
+                counts, ids_digest, decoded_digest, arrays = [], [], [], []
+                for ids, count, decoded in bpe.encode(texts):
+                    counts.append(count)
+                    ids_digest.append(hashlib.sha256(ids.encode()).hexdigest())
+                    decoded_digest.append(hashlib.sha256(decoded.decode("utf-8", "replace").encode()).hexdigest())
+                    if with_ids:
+                        arrays.append(np.array(ids.split(",") if ids else [], dtype=np.int32))
+                columns = [batch.column("doc_id").slice(at, len(texts)), pa.array(counts, pa.int64()),
+                           pa.array(ids_digest, pa.string()), pa.array(decoded_digest, pa.string())]
+                columns += [pa.array(arrays, pa.list_(pa.int32()))] * with_ids
+                yield pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in schema.split(", ")])
+                at += len(texts)
 
     return docs.select("doc_id", "text").mapInArrow(encode, schema)
 

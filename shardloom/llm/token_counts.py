@@ -1,7 +1,7 @@
 """Token counts of whole texts, huge ones included, in bounded memory.
 
-Texts of usual length are split into the tokenizer's words, and each distinct
-word is encoded once per task. A huge text is encoded in chunks that
+Texts of usual length are cut at their spaces, and the tokens of each distinct
+piece are remembered. A huge text is encoded in chunks that
 overlap. Where two neighbouring chunks both start a word of the tokenizer at the
 same character, everything before it comes from the left chunk and everything
 after it from the right one: splitting into words looks only ahead, and merges
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from types import ModuleType
 
 import pyarrow as pa
@@ -23,26 +23,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 #: Characters of a chunk, and how far it reaches into the next one.
-CHUNK, OVERLAP = 1 << 16, 1 << 9
+CHUNK, OVERLAP = 1 << 15, 1 << 9
 HUGE = 2 * CHUNK
-#: Characters handled at once.
-GROUP = 1 << 21
 #: How byte-level BPE splits a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct words that a task remembers before it starts afresh.
-KNOWN_WORDS = 400_000
+#: Pieces, and words, that a worker remembers at least; it keeps up to twice as many.
+KNOWN = 200_000
 
 
 def once_per_worker(kind: type, path: str):
-    """``kind(path)``, made once in each Python worker.
+    """``kind(path)``, made once in each Python worker; it replaces what the worker kept before.
 
     Workers serve many tasks, but every task brings its functions anew, and
     their module's variables with them. A module of its own outlives the task.
     """
     kept = vars(sys.modules.setdefault("_shardloom_worker", ModuleType("_shardloom_worker")))
-    if (kind.__name__, path) not in kept:
-        kept[kind.__name__, path] = kind(path)
-    return kept[kind.__name__, path]
+    if kept.get("key") != (kind.__name__, path):
+        kept["value"] = None  # released before the next one is loaded
+        kept["value"], kept["key"] = kind(path), (kind.__name__, path)
+    return kept["value"]
 
 
 def load_tokenizer(path: str):
@@ -55,19 +54,6 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
-def grouped(texts: list[str]) -> Iterator[list[str]]:
-    """Consecutive texts of about ``GROUP`` characters together; each huge text alone."""
-    group, held = [], 0
-    for text in texts:
-        if group and (held + len(text) > GROUP or len(text) > HUGE or len(group[0]) > HUGE):
-            yield group
-            group, held = [], 0
-        group.append(text)
-        held += len(text)
-    if group:
-        yield group
-
-
 def _word_starts(encoding, begin: int) -> dict[int, int]:
     """Tokens before each character at which a word starts."""
     starts, last = {}, object()
@@ -102,26 +88,68 @@ def count_huge(tokenizer, text: str, chunk: int = CHUNK, overlap: int = OVERLAP)
     return total + size - first
 
 
-class WordCounter:
-    """Counts the tokens of texts as the sum over their words."""
+def byte_symbols() -> dict[str, int]:
+    """The printable character that stands for each byte in byte-level vocabularies."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+class Recent(dict):
+    """Remembers what ``find`` gives for each key, of rare keys only the latest."""
+
+    def __init__(self, find: Callable[[str], int]):
+        self.find, self.older = find, {}
+
+    def __missing__(self, key: str) -> int:
+        count = self.older.get(key)
+        if count is None:
+            count = self.find(key)
+        if len(self) >= KNOWN:
+            self.older = dict(self)
+            self.clear()
+        self[key] = count
+        return count
+
+
+class TokenCounter:
+    """Adds up the tokens of the pieces between spaces, each with the space before it.
+
+    The tokenizer's words never go on after a space that follows a character
+    other than white space, so such pieces can be counted one by one. White
+    space in a row is one word, which pieces would cut: they raise KeyError.
+    """
 
     def __init__(self, path: str):
         import regex
 
-        self.tokenizer, self.known = load_tokenizer(path), {}
-        self.split = regex.compile(WORDS).findall
+        self.tokenizer, self.split = load_tokenizer(path), regex.compile(WORDS).findall
+        self.symbols = {b: c for c, b in byte_symbols().items()}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.word, self.piece = Recent(self._merge_word).__getitem__, Recent(self._count_piece).__getitem__
+
+    def _merge_word(self, word: str) -> int:
+        return len(self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.symbols)))
+
+    def _count_piece(self, piece: str) -> int:
+        if not piece or piece[0].isspace() or piece[-1].isspace():
+            raise KeyError(piece)
+        return self._count_words(" " + piece)
+
+    def _count_words(self, text: str) -> int:
+        return sum(map(self.word, self.split(text)))
 
-    def count(self, texts: list[str]) -> list[int]:
-        usual = [not any(s in t for s in self.special) for t in texts]
-        words = [self.split(t) if plain else [] for t, plain in zip(texts, usual, strict=True)]
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        if new := list({w for text in words for w in text}.difference(self.known)):
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known |= zip(new, map(len, found), strict=True)
-        return [sum([self.known[w] for w in text]) if plain else len(self.tokenizer.encode(t, add_special_tokens=False).ids)
-                for t, text, plain in zip(texts, words, usual, strict=True)]
+    def count(self, text: str) -> int:
+        """The tokens of ``text``."""
+        if any(s in text for s in self.special):
+            return len(self.tokenizer.encode(text, add_special_tokens=False))
+        first, *pieces = text.split(" ")
+        if not first or first[-1].isspace():
+            return self._count_words(text)
+        try:
+            return sum(map(self.piece, pieces), self._count_words(first))
+        except KeyError:
+            return self._count_words(text)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024, carried: Sequence[str] = ()) -> DataFrame:
@@ -135,14 +163,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024, carrie
     schema = StructType(schema.fields + [docs.schema[c] for c in carried])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = once_per_worker(WordCounter, tokenizer_path)
+        counter = once_per_worker(TokenCounter, tokenizer_path)
         for batch in batches:
-            sizes, counts = [], []
-            for texts in grouped([t or "" for t in batch.column("text").to_pylist()]):
-                sizes += [len(t.encode()) for t in texts]
-                counts += counter.count(texts) if len(texts[0]) <= HUGE else [count_huge(counter.tokenizer, texts[0])]
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            counts = [counter.count(t) if len(t) <= HUGE else count_huge(counter.tokenizer, t) for t in texts]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(counts, pa.int64()),
+                [batch.column("doc_id"), pa.array([len(t.encode()) for t in texts], pa.int64()), pa.array(counts, pa.int64()),
                  pa.array([n > limit for n in counts], pa.bool_()), *map(batch.column, carried)],
                 names=["doc_id", "n_bytes", "n_tokens", "over_limit", *carried])
 

@@ -55,6 +55,14 @@ def test_tokens_agree_with_the_library(docs):
         assert encoded[i]["decoded_sha256"] == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_pieces_between_spaces_have_the_tokens_of_the_whole_text():
+    library, counter, rng = token_counts.load_tokenizer(TOKENIZER), token_counts.TokenCounter(TOKENIZER), random.Random(1)
+    parts = [" ", "  ", "\n", "\t", "a", "B", "1", "é", "!", "\xa0", "'s", "\x85", "\x1c", " x"]
+    for _ in range(3000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randrange(12)))
+        assert counter.count(text) == len(library.encode(text, add_special_tokens=False).ids)
+
+
 def test_huge_texts_are_spliced_and_overlaps_widened():
     library = token_counts.load_tokenizer(TOKENIZER)
     for text in ("".join(t or "" for t in texts()), "ab" * 700, "<|endoftext|>'re " * 90):
@@ -108,6 +116,13 @@ def test_near_duplicates(docs, words, percent):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {i: (len(s), head[i]) for i, s in sets.items()}
 
 
+def test_documents_with_a_shared_or_missing_id_are_told_apart(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    rows = [(3, text), (5, text + " more"), (5, "another text about quite different things"), (None, text + " end"), (None, "alone"), (None, None)]
+    kept = shingle_join.keep_first(spark.createDataFrame(rows, "doc_id long, text string").repartition(2)).collect()
+    assert {tuple(r) for r in kept} == {rows[0], rows[2], rows[4], rows[5]}
+
+
 def test_repeated_passages(docs):
     raw, first = {i: (t or "").encode() for i, t in enumerate(texts())}, {}
     for i, b in raw.items():
