@@ -24,13 +24,14 @@ class StoreView:
     Chunk sizes (one small row per chunk) are computed once, on first use,
     and written to the scratch folder: the catalog, the stream placement
     and the store lengths all read that table instead of decoding the id
-    arrays again.
+    arrays again. ``chunks`` replaces the folder's ``shard_chunks`` table, for
+    example by the shard files of a written store.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, chunks: DataFrame | None = None):
         self.spark = spark
         self.folder = folder
-        self.raw = read_table(spark, folder, "shard_chunks")
+        self.raw = read_table(spark, folder, "shard_chunks") if chunks is None else chunks
         self._sizes = None
 
     @property

@@ -19,7 +19,7 @@ from shardloom.sources.versioned import VersionedTable
 SETTINGS = prepare.PrepareSettings()
 
 
-def _clean_corpus(spark: SparkSession, folder: str) -> DataFrame:
+def clean_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus, after writing its null-text rows to a quarantine table."""
     write_quarantine(corpus_jobs.null_text_rows(spark, folder), "null-text")
     return corpus_jobs.corpus(spark, folder)
@@ -27,27 +27,27 @@ def _clean_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_write(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the budgeted shards as .npy files; one row per written file."""
-    return prepare.prepare_store(_clean_corpus(spark, folder), output or new_scratch_dir(spark, "store"),
+    return prepare.prepare_store(clean_corpus(spark, folder), output or new_scratch_dir(spark, "store"),
                                  SETTINGS).written
 
 
 def shard_manifest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the store and return its metadata.json as one row."""
     out = output or new_scratch_dir(spark, "store")
-    prepare.prepare_store(_clean_corpus(spark, folder), out, SETTINGS)
+    prepare.prepare_store(clean_corpus(spark, folder), out, SETTINGS)
     return prepare.read_manifest(spark, out)
 
 
 def build_token_shards(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Whole preparation: corpus to budgeted shard files and manifest."""
-    store = prepare.prepare_store(_clean_corpus(spark, folder), output or new_scratch_dir(spark, "store"),
+    store = prepare.prepare_store(clean_corpus(spark, folder), output or new_scratch_dir(spark, "store"),
                                   SETTINGS)
     return prepare.shard_report(store)
 
 
 def budget_waves(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Preparation that tokenizes doc_id ranges only until the budget is met."""
-    store, _ = prepare.prepare_store_in_waves(_clean_corpus(spark, folder),
+    store, _ = prepare.prepare_store_in_waves(clean_corpus(spark, folder),
                                               output or new_scratch_dir(spark, "store"), SETTINGS)
     return prepare.shard_report(store)
 

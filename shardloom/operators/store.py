@@ -97,6 +97,25 @@ def chunk_positions(chunks: DataFrame, starts: DataFrame) -> DataFrame:
     return joined.select("store_id", "file_name", "shard_index", "shard_start", "chunk_no", "cstart", "n", "ids")
 
 
+def stored_documents(positions: DataFrame, placement: DataFrame) -> DataFrame:
+    """The ids that a store holds of each document: ``doc_id, start, n_tokens, ids``.
+
+    ``placement`` has ``doc_id, start, n_tokens`` in the stream of the one store of
+    ``positions``. Documents and chunks meet by the blocks that both touch, and each
+    overlap is taken once, in the block where it begins.
+    """
+    blocks = lambda start, n: F.explode(F.sequence(F.floor(start / BLOCK), F.floor((start + n - 1) / BLOCK))).alias("_block")
+    at, size, start = F.col("cstart"), F.col("n"), F.col("start")
+    docs = placement.where("n_tokens > 0").select("doc_id", "start", "n_tokens", blocks(start, F.col("n_tokens")))
+    chunks = positions.where(size > 0).select("cstart", "n", "ids", blocks(at, size))
+    low, high = F.greatest("start", "cstart"), F.least(start + F.col("n_tokens"), at + size)
+    pieces = docs.join(chunks, "_block").where((low < high) & (F.floor(low / BLOCK) == F.col("_block"))).select(
+        "doc_id", "start", "n_tokens",
+        F.struct(low.alias("at"), F.slice("ids", (low - at + 1).cast("int"), (high - low).cast("int")).alias("ids")).alias("_piece"))
+    return pieces.groupBy("doc_id", "start", "n_tokens").agg(F.array_sort(F.collect_list("_piece")).alias("_p")).select(
+        "doc_id", "start", "n_tokens", F.flatten("_p.ids").alias("ids"))
+
+
 def shard_scan(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per shard file with its digest: ``store_id, file_name, shard_no, shard_index, n_tokens, ids_md5``."""
     digests = ordered_digest(chunks, ["store_id", "file_name"], ["chunk_no"])

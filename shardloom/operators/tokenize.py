@@ -3,11 +3,14 @@ pretrained subword tokenizers in Arrow-batched Python tasks."""
 
 from __future__ import annotations
 
+import os
+import re
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from shardloom.functions import EOS_ID, append_eos, word_hash_ids
 
@@ -52,6 +55,29 @@ class SubwordTokenizer:
     vocab_size: int | None = None
     pattern: str | None = None
     special_tokens: tuple[tuple[str, int], ...] = ()
+    # Whether text that spells a special token of a JSON file is ordinary text.
+    special_as_text: bool = False
+
+    @property
+    def name(self) -> str:
+        """The file's name without its ending."""
+        return os.path.splitext(os.path.basename(self.path))[0]
+
+    @classmethod
+    def from_file(cls, path: str) -> SubwordTokenizer:
+        """The tokenizer of a ``.model`` or ``.json`` file, with the vocabulary size and EOS id it declares.
+
+        A ``.json`` file has no field for the EOS: it is the last special token whose
+        text names an end.
+        """
+        if path.endswith(".model"):
+            model = _load(cls("sentencepiece", path, eos_id=-1))
+            return cls("sentencepiece", path, eos_id=model.eos_id(), vocab_size=model.vocab_size())
+        model = _load(cls("tokenizers", path, eos_id=-1))
+        ends = [i for i, t in model.get_added_tokens_decoder().items() if re.search(r"end|eos|</s>", t.content)]
+        if not ends:
+            raise ValueError(f"{path} declares no end-of-text token; name its id in a SubwordTokenizer")
+        return cls("tokenizers", path, eos_id=max(ends), vocab_size=model.get_vocab_size(), special_as_text=True)
 
 
 _MODELS: dict[SubwordTokenizer, object] = {}
@@ -69,6 +95,9 @@ def _load(spec: SubwordTokenizer):
         from tokenizers import Tokenizer
 
         model = Tokenizer.from_file(spec.path)
+        model.no_truncation()
+        model.no_padding()
+        model.encode_special_tokens = spec.special_as_text
     elif spec.kind == "tiktoken":
         import tiktoken
         from tiktoken.load import load_tiktoken_bpe
@@ -93,12 +122,14 @@ def _encode(spec: SubwordTokenizer, model, texts: list[str]) -> list[list[int]]:
 
 
 def tokenize_subword(docs: DataFrame, spec: SubwordTokenizer, text_col: str = "text") -> DataFrame:
-    """``doc_id, ids, n_tokens`` with a pretrained subword tokenizer.
+    """``doc_id, ids, n_tokens`` (plus other columns of ``docs`` but the text) with a pretrained subword tokenizer.
 
     Runs in ``mapInArrow``: one Arrow batch of texts per encoder call, the
     model loaded once per worker. Project and filter before calling, as
     Catalyst cannot push through the Python task.
     """
+    rest = [c for c in docs.columns if c != text_col]
+
     def encode(batches):
         model = _load(spec)
         for batch in batches:
@@ -108,14 +139,15 @@ def tokenize_subword(docs: DataFrame, spec: SubwordTokenizer, text_col: str = "t
             ids = _encode(spec, model, texts)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id"),
+                    *map(batch.column, rest),
                     pa.array(ids, type=pa.list_(pa.int32())),
                     pa.array([len(x) for x in ids], type=pa.int64()),
                 ],
-                names=["doc_id", "ids", "n_tokens"],
+                names=[*rest, "ids", "n_tokens"],
             )
 
-    return docs.select("doc_id", text_col).mapInArrow(encode, "doc_id long, ids array<int>, n_tokens long")
+    schema = StructType([docs.schema[c] for c in rest]).add("ids", ArrayType(IntegerType(), False)).add("n_tokens", LongType())
+    return docs.mapInArrow(encode, schema)
 
 
 def decode_subword(tokens: DataFrame, spec: SubwordTokenizer) -> DataFrame:

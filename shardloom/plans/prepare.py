@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from shardloom.functions import EOS_ID, VOCAB_SIZE
 from shardloom.operators import packing
-from shardloom.operators.tokenize import tokenize_word_hash, with_eos
+from shardloom.operators.tokenize import SubwordTokenizer, tokenize_subword, tokenize_word_hash, with_eos
 from shardloom.session import write_scratch_table
 from shardloom.sources.files import create_fresh_dir, join, read_bytes, write_bytes_atomic
 from shardloom.sources.npy import write_shards
@@ -50,6 +50,19 @@ class PrepareSettings:
     batch_size: int = 1000
     # Reproduce a writer that flushes at most one shard per document.
     one_shard_per_doc: bool = False
+    # A pretrained tokenizer instead of the word hash.
+    subword: SubwordTokenizer | None = None
+
+    def with_tokenizer(self, path: str) -> PrepareSettings:
+        """These settings with a pretrained tokenizer file, which gives name, vocabulary size and EOS id."""
+        subword = SubwordTokenizer.from_file(path)
+        return replace(self, subword=subword, tokenizer=subword.name, vocab_size=subword.vocab_size, eos_id=subword.eos_id)
+
+
+def document_tokens(docs: DataFrame, settings: PrepareSettings) -> DataFrame:
+    """``docs`` with ``ids`` and ``n_tokens`` instead of the text, one EOS at the end of each."""
+    tokens = tokenize_subword(docs, settings.subword) if settings.subword else tokenize_word_hash(docs)
+    return with_eos(tokens, settings.eos_id)
 
 
 def write_manifest(folder: str, settings: PrepareSettings, total_tokens: int, num_shards: int) -> dict:
@@ -75,12 +88,13 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 @dataclass
 class PreparedStore:
-    """What a preparation run wrote: shard rows, their documents and the manifest."""
+    """What a preparation run wrote: shard rows, their documents, the manifest and the placed token stream."""
 
     folder: str
     written: DataFrame
     shard_docs: DataFrame
     manifest: dict
+    stream: DataFrame
 
 
 def write_store(stream: DataFrame, folder: str, settings: PrepareSettings) -> PreparedStore:
@@ -112,7 +126,7 @@ def write_store(stream: DataFrame, folder: str, settings: PrepareSettings) -> Pr
     total = sum(r["n_tokens"] for r in rows)
     manifest = write_manifest(folder, settings, total, len(rows))
     docs = pieces.groupBy("shard_id").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-    return PreparedStore(folder, written, docs, manifest)
+    return PreparedStore(folder, written, docs, manifest, stream)
 
 
 def shard_report(store: PreparedStore) -> DataFrame:
@@ -133,7 +147,7 @@ def prepare_store(corpus: DataFrame, folder: str, settings: PrepareSettings = Pr
 
         kept = doc_batches(docs.select("doc_id"), settings.batch_size, drop_last=True)
         docs = docs.join(kept.select("doc_id"), "doc_id", "left_semi")
-    tokens = write_scratch_table(with_eos(tokenize_word_hash(docs), settings.eos_id), "prepare-tokens")
+    tokens = write_scratch_table(document_tokens(docs, settings), "prepare-tokens")
     stream = tokens.join(packing.stream_offsets(tokens, "doc_id"), "doc_id")
     return write_store(stream, folder, settings)
 
@@ -168,7 +182,7 @@ def prepare_store_in_waves(corpus: DataFrame, folder: str, settings: PrepareSett
             cond = cond & (F.col("doc_id") >= F.lit(lo))
         if hi is not None:
             cond = cond & (F.col("doc_id") < F.lit(hi))
-        wave = with_eos(tokenize_word_hash(corpus.where(cond).select("doc_id", "text")), settings.eos_id)
+        wave = document_tokens(corpus.where(cond).select("doc_id", "text"), settings)
         wave.write.mode("append").parquet(table)
         waves += 1
         seen = packing.stream_length(spark.read.parquet(table))

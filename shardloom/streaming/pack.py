@@ -26,8 +26,7 @@ from pyspark.sql import types as T
 
 from shardloom.operators.offsets import global_offsets
 from shardloom.operators.packing import cut_windows
-from shardloom.operators.tokenize import tokenize_word_hash, with_eos
-from shardloom.plans.prepare import PrepareSettings, write_manifest
+from shardloom.plans.prepare import PrepareSettings, document_tokens, write_manifest
 from shardloom.sources.files import create_fresh_dir, join, list_names, read_bytes, write_bytes_atomic
 from shardloom.sources.npy import write_shards
 from shardloom.streaming.common import run_available
@@ -100,7 +99,7 @@ def pack_stream(stream: DataFrame, output: str, work: str, checkpoint: str,
         quarantine_folder = state.new_folder("quarantine")
         firsts.where(F.col("text").isNull()).select("doc_id", "arrived_at").write.parquet(join(work, quarantine_folder))
         docs = firsts.where(F.col("text").isNotNull())
-        toks = with_eos(tokenize_word_hash(docs), settings.eos_id)
+        toks = document_tokens(docs, settings)
         tok_folder = state.new_folder("tokens")
         toks.withColumn("_akey", F.unix_micros("arrived_at")).write.parquet(join(work, tok_folder))
         toks = spark.read.parquet(join(work, tok_folder))
