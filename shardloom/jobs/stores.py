@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shardloom.operators import audits, sketches
 from shardloom.operators import store as store_ops
+from shardloom.operators.fingerprint import stream_fingerprints, with_first_twin
 from shardloom.operators.samples import sample_counts, sample_pieces, sample_windows as windows_of
 from shardloom.operators.stages import run_config_problems
 from shardloom.session import write_quarantine, write_scratch_table
@@ -107,6 +108,15 @@ def store_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.store_audit(v.raw, v.catalog, v.chunks, v.manifests(), VOCAB_SIZE)
 
 
+def store_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """A short text for each store's tokens, equal only for equal streams, and the first store with the same one.
+
+    Tells whether a copy elsewhere, or one with other shard sizes, is complete.
+    """
+    v = StoreView(spark, folder)
+    return with_first_twin(stream_fingerprints(v.positions, v.lengths))
+
+
 def stray_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard files beyond the count the store's manifest records."""
     v = StoreView(spark, folder)

@@ -16,6 +16,7 @@ from shardloom.functions import ids_md5, stage_key
 from shardloom.jobs.stores import StoreView
 from shardloom.operators import stages as st
 from shardloom.operators.offsets import dense_positions
+from shardloom.operators.passes import full_run_places, with_samples
 from shardloom.operators.samples import GROUP, collated_samples, sample_counts, sample_order, sample_pieces
 from shardloom.session import new_scratch_dir, write_quarantine
 from shardloom.sources.tables import read_table
@@ -210,6 +211,25 @@ def plan_training_batches(spark: SparkSession, folder: str, output: str | None =
     return plan.select("run_id", "stage_name", "step", "rank", "micro_batch", "slot", "position", "sample_id")
 
 
+def full_run_steps(v: TrainingView, first_step: int | None = None, last_step: int | None = None) -> DataFrame:
+    """What runs are served from ``first_step`` to ``last_step`` if they start again from fresh, pass after pass."""
+    places = with_samples(full_run_places(v.stage_table(), first_step, last_step))
+    return st.schedule(places).select(
+        "run_id", "stage_name", "position", "step", "rank", "micro_batch", "slot", "store_id", "pass_no", "sample_id")
+
+
+def plan_full_runs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Plan every run to its last step on stores too small for one pass.
+
+    Each pass over a store serves all its samples in a new order, so that no step
+    goes unfed and no sample is served much more often than another.
+    """
+    plan = full_run_steps(TrainingView(spark, folder))
+    path = output or new_scratch_dir(spark, "full-plan")
+    plan.repartitionByRange("run_id", "position").write.partitionBy("run_id").parquet(path)
+    return spark.read.schema(plan.schema).parquet(path).select(*plan.columns)
+
+
 def write_batches(batches: DataFrame, path: str) -> None:
     """Write batches partitioned by run, rank and step.
 
