@@ -397,6 +397,6 @@ top AS (SELECT store_id, token_id AS most_frequent_id FROM (
 e AS (SELECT l.store_id, l.T, coalesce(m.eos_token_id, 3) AS eos_id FROM l LEFT JOIN m USING (store_id))
 SELECT e.store_id, e.eos_id, coalesce(f.n, 0) AS eos_count,
        CASE WHEN coalesce(f.n, 0) > 0 THEN e.T / f.n END AS mean_doc_tokens,
-       top.most_frequent_id, coalesce(top.most_frequent_id = e.eos_id, false) AS eos_is_most_frequent
+       top.most_frequent_id, top.most_frequent_id = e.eos_id AS eos_is_most_frequent
 FROM e LEFT JOIN f ON f.store_id = e.store_id AND f.token_id = e.eos_id LEFT JOIN top ON top.store_id = e.store_id
 """

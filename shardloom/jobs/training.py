@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shardloom.functions import ids_md5, stage_key
+from shardloom.functions import ids_md5, is_shard_file, stage_key
 from shardloom.jobs.stores import StoreView
 from shardloom.operators import stages as st
+from shardloom.operators.audits import vocab_range_audit
 from shardloom.operators.offsets import dense_positions
 from shardloom.operators.passes import full_run_places, with_samples
 from shardloom.operators.samples import GROUP, collated_samples, sample_counts, sample_order, sample_pieces
-from shardloom.session import new_scratch_dir, write_quarantine
+from shardloom.session import new_scratch_dir, write_quarantine, write_scratch_table
 from shardloom.sources.tables import read_table
 
 SEED = 42
@@ -42,7 +43,8 @@ class TrainingView(StoreView):
         return sample_counts(run_pairs.union(stage_pairs).distinct(), self.lengths)
 
     def problems(self) -> DataFrame:
-        return st.stage_problems(self.runs, self.stages, self.raw.select("store_id"))
+        stores = self.raw.where(is_shard_file(F.col("file_name"))).select("store_id")
+        return st.stage_problems(self.runs, self.stages, stores)
 
     def stage_table(self) -> DataFrame:
         return st.stage_table(self.runs, self.stages, self.problems(), self.counts())
@@ -218,6 +220,60 @@ def full_run_steps(v: TrainingView, first_step: int | None = None, last_step: in
         "run_id", "stage_name", "position", "step", "rank", "micro_batch", "slot", "store_id", "pass_no", "sample_id")
 
 
+def launch_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    """Which runs can train, what stops the others, and how many steps their stores cannot feed.
+
+    Asked before a launch or a restart. ``problems`` names the checks that a run
+    fails; the counts are null where such a problem leaves no schedule to count.
+    """
+    v = TrainingView(spark, folder)
+    progress = write_scratch_table(v.progress(), "progress")
+    left = F.greatest(F.col("N") - F.col("consumed"), F.lit(0))
+    unfed = F.greatest(F.col("remaining_steps") - F.floor(left / F.greatest("G", F.lit(1))), F.lit(0))
+    counted = progress.groupBy("run_id").agg(
+        F.sum("remaining_steps").cast("long").alias("remaining_steps"), F.sum(unfed).cast("long").alias("unfed_steps"))
+    found = {
+        "config": st.run_config_problems(v.runs, v.lengths),
+        "no_stage": v.runs.join(v.stages, "run_id", "left_anti"),
+        "progress": st.runs_with_errors(progress),
+        "stages": v.problems(),
+        "vocabulary": vocab_range_audit(v.runs, v.chunks, v.manifests()).where("not ok"),
+    }
+    rows = None
+    for problem, runs in found.items():
+        named = runs.select("run_id", F.lit(problem).alias("problem"))
+        rows = named if rows is None else rows.unionByName(named)
+    lists = rows.groupBy("run_id").agg(F.array_sort(F.collect_set("problem")).alias("problems"))
+    problems = F.coalesce("problems", F.array().cast("array<string>"))
+    schedulable = F.size(F.array_remove(problems, "vocabulary")) == 0
+    return v.runs.select("run_id").join(lists, "run_id", "left").join(counted, "run_id", "left").select(
+        "run_id", (F.size(problems) == 0).alias("ready"), problems.alias("problems"),
+        *(F.when(schedulable, F.col(c)).alias(c) for c in ("remaining_steps", "unfed_steps")))
+
+
+def roll_back_runs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Return each run to the checkpoint before its latest and plan the rest without the data served since.
+
+    For runs whose loss diverged: the model goes back, the sample order does not,
+    so the data that came before the divergence is not served again. Runs with
+    missing or corrupt progress go to a quarantine table.
+    """
+    v = TrainingView(spark, folder)
+    progress = write_scratch_table(v.progress(), "progress")
+    write_quarantine(progress.where(F.col("status").isin("missing", "corrupt")).select("run_id", "stage_name", "status"), "progress")
+    steps = v.checkpoints.groupBy("run_id").agg(F.array_sort(F.collect_set("step")).alias("_steps"))
+    back = F.coalesce(F.try_element_at("_steps", F.lit(-2)), F.lit(0))
+    first = F.greatest(F.col("start_step"), back + 1)
+    bounds = st.serve_bounds(progress.join(steps, "run_id").withColumn("_first", first).withColumn(
+        "remaining_steps", F.greatest(F.col("start_step") + F.col("steps") - F.col("_first"), F.lit(0))).drop("_steps"))
+    rows = st.stage_positions(bounds, ORDER).where(F.col("position") >= F.col("first_position")).select(
+        "run_id", "stage_name", "position", "sample_id",
+        (F.col("_first") + F.floor((F.col("position") - F.col("first_position")) / F.col("G"))).cast("long").alias("step"))
+    path = output or new_scratch_dir(spark, "rolled-back")
+    rows.repartitionByRange("run_id", "position").write.partitionBy("run_id").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def plan_full_runs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Plan every run to its last step on stores too small for one pass.
 
@@ -305,7 +361,7 @@ def step_one_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def dropped_samples_report(spark: SparkSession, folder: str) -> DataFrame:
     """Samples lost per stage to the capacity cap, the rank split and partial micro-batches."""
-    t = TrainingView(spark, folder).stage_table()
+    t = st.plannable_runs(TrainingView(spark, folder).stage_table())
     req = (F.col("G") * F.col("steps")).cast("long")
     m = F.least(req, F.col("N"))
     dp, mbs = F.col("dp").cast("long"), F.col("micro_batch_size").cast("long")
@@ -429,7 +485,8 @@ v AS (
          CASE WHEN train_steps IS NULL THEN 'unknown_run'
               WHEN same_name > 1 THEN 'duplicate_stage'
               WHEN start_training_step < 1 OR start_training_step > train_steps OR same_start > 1 THEN 'bad_start'
-              WHEN store_id IS NOT NULL AND store_id NOT IN (SELECT DISTINCT store_id FROM shard_chunks)
+              WHEN store_id IS NOT NULL AND store_id NOT IN (
+                SELECT store_id FROM shard_chunks WHERE regexp_full_match(file_name, '[A-Za-z0-9_]+_[0-9]+\\.npy'))
                 THEN 'unknown_store' END AS reason
   FROM s
 )
@@ -454,11 +511,11 @@ t AS (
          r.dp::BIGINT * r.micro_batch_size * r.batch_accumulation_per_replica AS g, r.sequence_length AS l
   FROM data_stages d JOIN train_runs r USING (run_id)
   WHERE d.run_id NOT IN (SELECT run_id FROM problems)
-    AND r.dp >= 1 AND r.micro_batch_size >= 1 AND r.batch_accumulation_per_replica >= 1
-    AND r.sequence_length >= 1 AND r.train_steps >= 0
 )
-SELECT t.*, coalesce(lengths.T, 0) // (t.l + 1) AS n FROM t LEFT JOIN lengths USING (store_id)
+SELECT t.*, CASE WHEN t.l >= 0 THEN coalesce(lengths.T, 0) // (t.l + 1) ELSE 0 END AS n
+FROM t LEFT JOIN lengths USING (store_id)
 """
+_PLANNED_STAGES = f"SELECT * FROM ({_STAGES}) WHERE dp >= 1 AND mbs >= 1 AND acc >= 1 AND l >= 1"
 
 STAGE_PLAN_SUMMARY_SQL = f"""
 SELECT run_id, stage_name, start_step, start_step + steps - 1 AS end_step, steps, seed, store_id,
@@ -467,7 +524,7 @@ FROM ({_STAGES})
 """
 
 DROPPED_SAMPLES_REPORT_SQL = f"""
-WITH m AS (SELECT run_id, stage_name, g * steps AS requested, least(g * steps, n) AS m, dp, mbs FROM ({_STAGES}))
+WITH m AS (SELECT run_id, stage_name, g * steps AS requested, least(g * steps, n) AS m, dp, mbs FROM ({_PLANNED_STAGES}))
 SELECT run_id, stage_name, requested, m - m % dp - dp * ((m // dp) % mbs) AS served, requested - m AS capped,
        m % dp AS rank_drop, dp * ((m // dp) % mbs) AS batch_drop
 FROM m
@@ -567,7 +624,8 @@ FROM g, range(0, g.n::BIGINT) AS t(sid)
 PLAN_TRAINING_BATCHES_HASH_SQL = f"""
 WITH p AS ({_PROGRESS.replace("SELECT t.run_id, t.stage_name, t.store_id, t.l,",
                               "SELECT t.run_id, t.stage_name, t.store_id, t.l, t.seed, t.n, t.g, t.dp, t.mbs, t.acc, t.start_step,")}),
-ok AS (SELECT * FROM p WHERE run_id NOT IN (SELECT run_id FROM p WHERE status IN ('missing', 'corrupt'))),
+ok AS (SELECT * FROM p WHERE run_id NOT IN (SELECT run_id FROM p WHERE status IN ('missing', 'corrupt'))
+       AND dp >= 1 AND mbs >= 1 AND acc >= 1 AND l >= 1),
 b AS (SELECT *, least(g * remaining_steps + coalesce(consumed, 0), n) AS m FROM ok),
 groups AS (SELECT DISTINCT store_id, l, seed, n FROM b WHERE m > 0),
 orders AS (

@@ -179,5 +179,5 @@ def eos_audit(frequency: DataFrame, lengths: DataFrame, manifests: DataFrame) ->
         "store_id", "eos_id", cnt.alias("eos_count"),
         F.when(cnt > 0, F.col("T") / cnt).alias("mean_doc_tokens"),
         "most_frequent_id",
-        F.coalesce(F.col("most_frequent_id") == F.col("eos_id"), F.lit(False)).alias("eos_is_most_frequent"),
+        (F.col("most_frequent_id") == F.col("eos_id")).alias("eos_is_most_frequent"),
     )

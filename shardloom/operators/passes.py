@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from shardloom.operators.offsets import dense_positions
+from shardloom.operators.stages import plannable_runs
 
 ROUNDS = 6
 
@@ -44,7 +45,8 @@ def permute(position: np.ndarray, n: np.ndarray, key: np.ndarray, inverse: bool
 def full_run_places(stages: DataFrame, first_step: int | None = None, last_step: int | None = None) -> DataFrame:
     """Every position of runs that are served to their last step, with ``served`` and the run's ``seed``.
 
-    ``stages`` is the stage table with ``N``. Runs with an empty stage are left out.
+    ``stages`` is the stage table with ``N``. Runs with an empty stage, or a shape
+    that allows no schedule, are left out.
     Only steps from ``first_step`` to ``last_step`` are listed; the others take no work.
     """
     run = Window.partitionBy("run_id")
@@ -52,7 +54,7 @@ def full_run_places(stages: DataFrame, first_step: int | None = None, last_step:
     size = (F.col("G") * F.col("steps")).cast("long")
     low = F.greatest("start_step", F.lit(first_step or 1))
     high = F.least(F.col("start_step") + F.col("steps"), F.lit((1 << 62) if last_step is None else last_step + 1))
-    table = stages.select(
+    table = plannable_runs(stages).select(
         "*", F.min("N").over(run).alias("_least"), F.coalesce(F.sum(size).over(earlier), F.lit(0)).alias("_earlier"),
         F.min_by("seed", "start_step").over(run).alias("_seed"), size.alias("M"),
         ((low - F.col("start_step")) * F.col("G")).alias("_skipped"), ((high - low) * F.col("G")).cast("long").alias("_places"),

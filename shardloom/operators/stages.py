@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shardloom.functions import stage_key, trimmed
 from shardloom.operators.offsets import dense_positions
 from shardloom.operators.samples import GROUP, sample_order
+from shardloom.session import write_scratch_table
 
 
 def global_batch() -> F.Column:
@@ -85,7 +86,7 @@ def stage_table(runs: DataFrame, stages: DataFrame, problems: DataFrame, counts:
     """
     bad = problems.select("run_id").distinct()
     ok = stages.join(bad, "run_id", "left_anti")
-    r = plannable_runs(runs).select(
+    r = runs.select(
         "run_id", F.col("store_id").alias("_run_store"), "dp", "micro_batch_size",
         "batch_accumulation_per_replica", "sequence_length", "train_steps")
     s = ok.join(r, "run_id")
@@ -155,9 +156,10 @@ def runs_with_errors(progress: DataFrame) -> DataFrame:
 def serve_bounds(progress: DataFrame, skip_consumed: bool = True) -> DataFrame:
     """Per stage: ``M = min(G*R + c, N)`` positions and the first one served.
 
-    Runs with a missing or corrupt stage are left out entirely.
+    Runs with a missing or corrupt stage, or a shape that allows no schedule, are
+    left out entirely.
     """
-    ok = progress.join(runs_with_errors(progress), "run_id", "left_anti")
+    ok = plannable_runs(progress).join(runs_with_errors(progress), "run_id", "left_anti")
     c = F.coalesce(F.col("consumed"), F.lit(0))
     m = F.least(F.col("G") * F.col("remaining_steps") + c, F.col("N"))
     return ok.select("*", m.cast("long").alias("M"),
@@ -172,7 +174,7 @@ def stage_positions(bounds: DataFrame, order: str = "exact") -> DataFrame:
     stages. Positions are generated per stage and joined on (group,
     position), so no stage gathers in one task.
     """
-    need = bounds.where(F.col("M") > 0)
+    need = write_scratch_table(bounds.where(F.col("M") > 0), "stage-bounds")  # small, and read three times
     groups = need.groupBy(*GROUP).agg(F.max("N").alias("N"), F.max("M").alias("limit"))
     orders = sample_order(groups, order)
     pos = dense_positions(need, ["run_id", "stage_key"], "M").select("run_id", "stage_key", "position")

@@ -40,7 +40,8 @@ def key(name):
 def valid_stages(folder):
     runs = load(folder, "train_runs").set_index("run_id")
     st = load(folder, "data_stages")
-    known = set(load(folder, "shard_chunks").store_id)
+    chunks = load(folder, "shard_chunks")
+    known = set(chunks[chunks.file_name.str.fullmatch(r"[A-Za-z0-9_]+_[0-9]+\.npy")].store_id)
     bad = set()
     for run_id, g in st.groupby("run_id"):
         if run_id not in runs.index:
@@ -107,6 +108,8 @@ def plan(folder, fresh=False):
             continue
         dp, mbs, acc, L = int(r.dp), int(r.micro_batch_size), int(r.batch_accumulation_per_replica), int(r.sequence_length)
         g = dp * mbs * acc
+        if min(dp, mbs, acc, L) < 1:
+            continue
         for st in stages:
             c, rem = (0, st["steps"]) if fresh else prog[(run_id, st["key"])][:2]
             n = len(streams.get(st["store"], [])) // (L + 1)

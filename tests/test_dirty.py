@@ -10,6 +10,7 @@ import datetime as dt
 import os
 import tempfile
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -61,6 +62,8 @@ def dirty(sf001):
         (608, "anneal", 30, 5, 4242, 0),        # store override that does not exist
         (605, "pretrain", 1, 42, None, 0),      # store too short for a sample
         (604, "pretrain", 1, 42, None, 0),      # run store unknown
+        (600, "pretrain", 1, 42, None, 0), (601, "pretrain", 1, 42, None, 0), (609, "pretrain", 1, 42, None, 0),  # no schedule
+        (606, "pretrain", 1, 42, 80, 0),        # store override with a partial file only
     ]
     stages = pd.concat([stages, pd.DataFrame(extra, columns=stages.columns)], ignore_index=True)
     stages["store_id"] = stages["store_id"].astype("Int64")
@@ -77,7 +80,7 @@ def dirty(sf001):
     _write(folder, "checkpoints", ck)
 
     chunks = pd.read_parquet(f"{sf001}/shard_chunks.parquet")
-    short = pd.DataFrame([(77, "s_00000.npy", 0, "<u4", [5, 6, 7])], columns=chunks.columns)
+    short = pd.DataFrame([(77, "s_00000.npy", 0, "<u4", [5, 6, 7]), (80, "s_00000.npy.tmp", 0, "<u4", [5])], columns=chunks.columns)
     _write(folder, "shard_chunks", pd.concat([chunks, short], ignore_index=True))
 
     man = pd.read_parquet(f"{sf001}/store_manifests.parquet")
@@ -124,6 +127,52 @@ def test_dirty_plan_matches_sequential_planner(spark, dirty):
     assert got == sorted(want)
 
 
+@pytest.mark.parametrize("name", ["dirty", "sf0.01", "sf0.1"])
+def test_launch_readiness_names_what_stops_a_run(spark, dirty, data_dir, name):
+    dirty = dirty if name == "dirty" else f"{data_dir}/{name}"
+    got = {r["run_id"]: r for r in jobs.launch_readiness(spark, dirty).collect()}
+    plans = brute.valid_stages(dirty)
+    progress, streams, runs = brute.progress(dirty, plans), brute.store_streams(dirty), brute.load(dirty, "train_runs")
+    listed = lambda name: {r["run_id"] for r in name.collect()}
+    checks = {"config": listed(store_jobs.run_config_validation(spark, dirty)), "stages": listed(jobs.stage_validation(spark, dirty)),
+              "no_stage": set(runs.run_id) - set(brute.load(dirty, "data_stages").run_id),
+              "progress": {run for (run, _), p in progress.items() if p[2] in ("missing", "corrupt")},
+              "vocabulary": listed(store_jobs.vocab_range_audit(spark, dirty).where("not ok"))}
+    assert set(got) == set(runs.run_id)
+    for run, r in got.items():
+        problems = sorted(name for name, bad in checks.items() if run in bad)
+        assert (r["problems"], r["ready"]) == (problems, not problems)
+        if set(problems) - {"vocabulary"}:
+            assert r["remaining_steps"] is None and r["unfed_steps"] is None
+            continue
+        row, stages = plans[run]
+        g = int(row.dp) * int(row.micro_batch_size) * int(row.batch_accumulation_per_replica)
+        left = [(progress[run, s["key"]][1], max(0, len(streams.get(s["store"], [])) // (int(row.sequence_length) + 1)
+                                                 - progress[run, s["key"]][0]) // g) for s in stages]
+        assert (r["remaining_steps"], r["unfed_steps"]) == (sum(a for a, _ in left), sum(max(0, a - b) for a, b in left))
+
+
+@pytest.mark.parametrize("name,planned", [("dirty", False), ("sf0.01", True), ("sf0.1", True)])
+def test_rolled_back_runs_skip_what_they_were_served(spark, dirty, data_dir, name, planned):
+    dirty = dirty if name == "dirty" else f"{data_dir}/{name}"
+    plans, checkpoints, streams = brute.valid_stages(dirty), brute.load(dirty, "checkpoints"), brute.store_streams(dirty)
+    progress, want = brute.progress(dirty, plans), []
+    for run, (row, stages) in plans.items():
+        steps = sorted(set(checkpoints[checkpoints.run_id == run].step))
+        shape = [int(row[c]) for c in ("dp", "micro_batch_size", "batch_accumulation_per_replica", "sequence_length")]
+        if not steps or min(shape) < 1 or any(progress[run, s["key"]][2] in ("missing", "corrupt") for s in stages):
+            continue
+        back, g = ([0, *steps][-2]), shape[0] * shape[1] * shape[2]
+        for s in stages:
+            c, n = progress[run, s["key"]][0], len(streams.get(s["store"], [])) // (shape[3] + 1)
+            first = max(s["start"], back + 1)
+            order = np.random.RandomState(s["seed"]).permutation(n)
+            want += [(run, s["name"], p, int(order[p]), first + (p - c) // g)
+                     for p in range(c, min(c + g * max(0, s["start"] + s["steps"] - first), n))]
+    got = jobs.roll_back_runs(spark, dirty).collect()
+    assert sorted(map(tuple, got)) == sorted(want) and bool(want) == planned
+
+
 def test_dirty_manifests(spark, dirty):
     m = {r.store_id: r for r in store_jobs.manifest_parse(spark, dirty).collect()}
     assert m[77].valid and m[77].vocab_size == 64014 and m[77].num_shards == 1
