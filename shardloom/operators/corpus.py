@@ -34,6 +34,16 @@ def corpus_documents(web_docs: DataFrame, subset: str = SUBSET, split: str = SPL
     return best.select("doc_id", F.col("_row.text").alias("text"), F.col("_row.host").alias("host"))
 
 
+def crawl_documents(web_docs: DataFrame, subset: str = SUBSET, split: str = SPLIT) -> DataFrame:
+    """``crawl, doc_id, text``: the documents that each crawl would give alone, by the rule of ``corpus_documents``.
+
+    Rows without a crawl's name form one of their own, named by an empty text.
+    """
+    rows = subset_rows(web_docs, subset, split).where(F.col("text").isNotNull())
+    return rows.groupBy(F.coalesce("crawl", F.lit("")).alias("crawl"), "doc_id").agg(
+        F.min_by("text", F.struct("arrived_at", "text")).alias("text"))
+
+
 def corpus_lengths(web_docs: DataFrame, length, subset: str = SUBSET, split: str = SPLIT) -> DataFrame:
     """``doc_id, host, n_tokens`` per document, without moving any text.
 
