@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardloom.llm.components import components
@@ -35,6 +35,8 @@ from shardloom.session import write_scratch_table
 GROUP = 64
 #: Shingles whose tokens one task brings together.
 PART_SHINGLES = 5_000_000
+#: Slices of a set beyond those that partners can differ in, in percent of these; the most frequent are left out again.
+SPARE = 50
 #: Bits that tell which documents to open; they are broadcast, 64 to a row, so that is a million small rows at most.
 FILTER_BITS = 1 << 26
 #: Shingles compared at once when groups are opened.
@@ -72,27 +74,37 @@ class SetSlicer:
             self.tops.append(max(self.tops[-1] + 1, self.tops[-1] * 100 // self.percent))
         return int(np.searchsorted(self.tops, n))
 
-    def _slices(self, hashes: np.ndarray, size_class: int, tag: int, level: int = 0) -> list[np.ndarray]:
-        # The smaller of two partners has at most top shingles, so they differ in at most this many.
-        count = (100 - self.percent) * self.tops[size_class] // self.percent + 1
+    def _slices(self, hashes: np.ndarray, size_class: int, level: int = 0) -> list[tuple[np.ndarray, np.ndarray]]:
+        # The smaller of two partners has at most top shingles, so they differ in at most this many slices.
+        differ = (100 - self.percent) * self.tops[size_class] // self.percent
+        count = differ + 1 + -(-(differ + 1) * SPARE // 100)
         if count not in self.cuts:
             self.cuts[count] = np.array([(i << 64) // count for i in range(1, count)], np.uint64)
         ends = np.concatenate([[0], np.searchsorted(hashes, self.cuts[count]), [len(hashes)]])
         sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes), dtype=np.uint64)])
         filled = np.flatnonzero(np.diff(ends))
-        names = np.arange(count, dtype=np.uint64)[filled] + np.uint64((tag << 40) + (level << 32))
-        out = [mix((sums[ends[1:]] - sums[ends[:-1]])[filled] + mix(names + np.uint64(1)))]
-        if len(filled) < count <= 16 and level < 12:
-            # The slice that a partner shares might be an empty one; cut the same set again in another way.
-            out += self._slices(np.sort(mix(hashes + np.uint64(level + 1))), size_class, tag, level + 1)
+        cut = (size_class << 4) + level
+        names = np.arange(count, dtype=np.uint64)[filled] + np.uint64(cut << 32)
+        tokens = mix((sums[ends[1:]] - sums[ends[:-1]])[filled] + mix(names + np.uint64(1)))
+        spare = max(len(filled) - differ - 1, 0)
+        out = [(tokens, np.full(len(tokens), (cut << 32) + spare, np.int64))]
+        if len(filled) <= differ and level < 15:
+            # The slices that a partner shares might all be empty; cut the same set again in another way.
+            out += self._slices(np.sort(mix(hashes + np.uint64(level + 1))), size_class, level + 1)
         return out
 
-    def tokens(self, hashes: np.ndarray) -> np.ndarray:
-        """Slices for partners of at least this size, and for smaller ones of the class below."""
+    def tokens(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Slices for partners of at least this size, and for smaller ones of the class below.
+
+        Beside each token stands how its set was cut (the upper half) and how many
+        of the tokens from that cut can be left out with all partners still found,
+        if they are the most frequent ones.
+        """
         if not len(hashes):
-            return np.empty(0, np.int64)
+            return np.empty(0, np.int64), np.empty(0, np.int64)
         own = self.size_class(len(hashes))
-        return np.concatenate([x for c in {own, max(own - 1, 1)} for x in self._slices(hashes, c, c)]).view(np.int64)
+        tokens, cuts = zip(*(x for c in {own, max(own - 1, 1)} for x in self._slices(hashes, c)), strict=True)
+        return np.concatenate(tokens).view(np.int64), np.concatenate(cuts)
 
 
 def _identity(s: np.ndarray) -> tuple[int, int]:
@@ -190,32 +202,57 @@ def matrix_tokens(docs: DataFrame, words: int, percent: int, parts: int) -> Data
             sets = {_identity(s)[0]: slicer.tokens(s) for s in shingle_sets(batch.column("text"), words) if len(s)}
             if not sets:
                 continue
-            tokens = np.concatenate(list(sets.values())).view(np.uint64)
-            owners = np.repeat(np.array(list(sets), np.int64), [len(t) for t in sets.values()])
+            tokens = np.concatenate([t for t, _ in sets.values()]).view(np.uint64)
+            cuts = np.concatenate([c for _, c in sets.values()])
+            owners = np.repeat(np.array(list(sets), np.int64), [len(t) for t, _ in sets.values()])
             part = (tokens % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             found, first = np.unique(part[order], return_index=True)
             split = np.split(order, first[1:])
+            # Ten bits name the cut; names come again after 64 size classes, never within one set. The others hold the spare tokens.
+            short = ((cuts >> 32 << 22) + np.minimum(cuts & 0xFFFFFFFF, (1 << 22) - 1)).astype(np.uint32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found, pa.int64()), pa.array([tokens[k].tobytes() for k in split], pa.binary()),
-                 pa.array([owners[k].tobytes() for k in split], pa.binary())], names=["part", "tokens", "owners"])
+                [pa.array(found, pa.int64()), *(pa.array([x[k].tobytes() for k in split], pa.binary()) for x in (tokens, owners, short))],
+                names=["part", "tokens", "owners", "cuts"])
+
+    return docs.select("text").mapInArrow(run, "part long, tokens binary, owners binary, cuts binary")
 
-    return docs.select("text").mapInArrow(run, "part long, tokens binary, owners binary")
+
+SHARED = "token long, _one long, cut int, spare int, owners int, times int"
 
 
 def _shared_tokens(table: pa.Table) -> pa.Table:
-    """The tokens that several sets have, one for each combination of sets."""
-    tokens, owners = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in ("tokens", "owners"))
+    """The tokens that several sets have, one for each combination of sets, with the number it stands for."""
+    tokens, owners, cuts = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (
+        ("tokens", np.int64), ("owners", np.int64), ("cuts", np.uint32)))
     order = np.lexsort((owners, tokens))
-    tokens, owners = tokens[order], owners[order]
+    tokens, owners, cuts = tokens[order], owners[order], cuts[order]
     new = np.r_[True, (tokens[1:] != tokens[:-1]) | (owners[1:] != owners[:-1])][: len(tokens)]
-    tokens, owners = tokens[new], owners[new]
+    tokens, owners, cuts = tokens[new], owners[new], cuts[new]
     start = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]][: len(tokens)])
     stop = np.r_[start[1:], len(tokens)][: len(start)]
     several = stop - start > 1
-    chosen = {hash(owners[a:b].tobytes()): (a, b) for a, b in zip(start[several].tolist(), stop[several].tolist(), strict=True)}
-    at = np.concatenate([np.arange(a, b) for a, b in chosen.values()]) if chosen else np.empty(0, np.int64)
-    return pa.table({"token": pa.array(tokens[at], pa.int64()), "_one": pa.array(owners[at], pa.int64())})
+    chosen: dict[int, list[int]] = {}
+    for a, b in zip(start[several].tolist(), stop[several].tolist(), strict=True):
+        chosen.setdefault(hash((owners[a:b].tobytes(), int(cuts[a]) >> 22)), [a, b, 0])[2] += 1
+    at = np.concatenate([np.arange(a, b) for a, b, _ in chosen.values()]) if chosen else np.empty(0, np.int64)
+    sizes = [b - a for a, b, _ in chosen.values()]
+    return pa.table({
+        "token": pa.array(tokens[at], pa.int64()), "_one": pa.array(owners[at], pa.int64()),
+        "cut": pa.array(cuts[at] >> 22, pa.int32()), "spare": pa.array(cuts[at] & ((1 << 22) - 1), pa.int32()),
+        "owners": pa.array(np.repeat(sizes, sizes).astype(np.int32)),
+        "times": pa.array(np.repeat([n for *_, n in chosen.values()], sizes).astype(np.int32))})
+
+
+def without_common(shared: DataFrame) -> DataFrame:
+    """``shared`` tokens without those most frequent ones that each set can spare.
+
+    All sets leave tokens out in the same order, so the rarest token that two
+    partners share stays with both. Pages whose template makes up less than about
+    half of each thus don't meet by the template alone, however many there are.
+    """
+    order = Window.partitionBy("_one", "cut").orderBy(F.desc("owners"), "token")
+    return shared.withColumn("_passed", F.sum("times").over(order)).where("_passed > spare").select("token", "_one")
 
 
 def _pack_groups(words: int):
@@ -366,7 +403,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.xxhash64("_least", F.pmod(F.xxhash64("first_id"), F.col("_parts"))).alias("_group")), "set-groups")
 
     parts = (described.agg(F.sum("n_shingles")).first()[0] or 0) // PART_SHINGLES + 1
-    shared = matrix_tokens(docs, words, percent, parts).groupBy("part").applyInArrow(_shared_tokens, "token long, _one long")
+    shared = without_common(matrix_tokens(docs, words, percent, parts).groupBy("part").applyInArrow(_shared_tokens, SHARED))
     lists = write_scratch_table(
         shared.join(members.select("_one", "_group"), "_one").groupBy("token")
         .agg(F.sort_array(F.collect_set("_group")).alias("groups")).where("size(groups) > 1")

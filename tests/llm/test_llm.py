@@ -116,6 +116,19 @@ def test_near_duplicates(docs, words, percent):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {i: (len(s), head[i]) for i, s in sets.items()}
 
 
+def test_pages_of_one_template_meet_in_few_pairs(spark):
+    """Made-up pages that share two fifths of their words; each tenth one has a near copy."""
+    rng, template = random.Random(2), " ".join(f"menu{i}" for i in range(80))
+    pages = [template + " " + " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(120)) for _ in range(600)]
+    pages += [page + " more" for page in pages[::10]]
+    docs = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string").repartition(4)
+    shared = shingle_join.matrix_tokens(docs, 5, 80, 3).groupBy("part").applyInArrow(shingle_join._shared_tokens, shingle_join.SHARED)
+    pairs = lambda tokens: sum(r["n"] * (r["n"] - 1) // 2 for r in tokens.groupBy("token").agg({"_one": "count"}).toDF("token", "n").collect())
+    assert pairs(shared) > 100_000 > 10_000 > pairs(shingle_join.without_common(shared))
+    got = {i: r["component_id"] for i, r in by_id(shingle_join.near_duplicates(docs, 5, 80)).items()}
+    assert got == {i: i if i < 600 else (i - 600) * 10 for i in range(len(pages))}
+
+
 def test_documents_with_a_shared_or_missing_id_are_told_apart(spark):
     text = " ".join(f"w{i}" for i in range(80))
     rows = [(3, text), (5, text + " more"), (5, "another text about quite different things"), (None, text + " end"), (None, "alone"), (None, None)]
