@@ -16,9 +16,8 @@ from shardloom.functions import ids_md5, is_shard_file, stage_key
 from shardloom.jobs.stores import StoreView
 from shardloom.operators import stages as st
 from shardloom.operators.audits import vocab_range_audit
-from shardloom.operators.offsets import dense_positions
 from shardloom.operators.passes import full_run_places, with_samples
-from shardloom.operators.samples import GROUP, collated_samples, sample_counts, sample_order, sample_pieces
+from shardloom.operators.samples import collated_samples, sample_counts, sample_order, sample_pieces
 from shardloom.session import new_scratch_dir, write_quarantine, write_scratch_table
 from shardloom.sources.tables import read_table
 
@@ -96,15 +95,7 @@ def limit_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 def cycle_samples(spark: SparkSession, folder: str) -> DataFrame:
     """As many positions as a run asks for, repeating the order when N is too small."""
-    v = TrainingView(spark, folder)
-    bounds = v.run_bounds(capped=False).where((F.col("N") > 0) & (F.col("M") > 0))
-    groups = bounds.groupBy(*GROUP).agg(F.max("N").alias("N")).withColumn("limit", F.col("N"))
-    orders = sample_order(groups, ORDER).withColumnRenamed("position", "_slot")
-    pos = dense_positions(bounds.select("run_id", *GROUP, "N", "M"), ["run_id", *GROUP, "N"], "M")
-    pos = pos.withColumn("_slot", F.pmod(F.col("position"), F.col("N")))
-    joined = pos.join(orders, [*GROUP, "_slot"])
-    return joined.select("run_id", "position", "sample_id",
-                         F.floor(F.col("position") / F.col("N")).cast("long").alias("pass_no"))
+    return st.repeated_positions(TrainingView(spark, folder).run_bounds(capped=False), ORDER)
 
 
 def rank_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -142,12 +142,19 @@ def grouped_offsets(
     return out.drop("_coarse")
 
 
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Deal rows that are about to become many more to all shuffle partitions, however few bytes they have now."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cols)
+
+
 def dense_positions(counts: DataFrame, keys: Sequence[str], n_col: str, chunk: int = 1 << 16) -> DataFrame:
     """Expand each row of ``counts`` into positions ``0..n-1`` as ``position``.
 
     Positions are generated in two steps (chunk numbers, then positions in a
     chunk) after a repartition, so a group of a billion positions is spread
-    over many tasks instead of exploding inside one.
+    over many tasks instead of exploding inside one. Name all columns needed
+    later as ``keys``: Spark takes the result for as small as ``counts``, and a
+    join with it might broadcast every position.
     """
     n = F.col(n_col)
     chunks = counts.where(n > 0).select(
@@ -155,7 +162,7 @@ def dense_positions(counts: DataFrame, keys: Sequence[str], n_col: str, chunk: i
         n_col,
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / F.lit(chunk)).cast("long"))).alias("_chunk"),
     )
-    chunks = chunks.repartition(*keys, "_chunk")
+    chunks = spread(chunks, *keys, "_chunk")
     lo = F.col("_chunk") * F.lit(chunk)
     hi = F.least(lo + F.lit(chunk), n) - 1
     return chunks.select(*keys, n_col, F.explode(F.sequence(lo, hi)).alias("position"))

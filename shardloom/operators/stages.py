@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardloom.functions import stage_key, trimmed
-from shardloom.operators.offsets import dense_positions
+from shardloom.operators.offsets import spread
 from shardloom.operators.samples import GROUP, sample_order
 from shardloom.session import write_scratch_table
 
@@ -171,14 +171,30 @@ def stage_positions(bounds: DataFrame, order: str = "exact") -> DataFrame:
 
     Keeps the stage columns and adds ``position`` and ``sample_id``. Each
     (store, L, seed) order is computed once, up to the largest M of its
-    stages. Positions are generated per stage and joined on (group,
-    position), so no stage gathers in one task.
+    stages. The stages, a small table, go to the orders, which stay where
+    they are.
     """
-    need = write_scratch_table(bounds.where(F.col("M") > 0), "stage-bounds")  # small, and read three times
+    need = write_scratch_table(bounds.where(F.col("M") > 0), "stage-bounds")  # small, and read twice
     groups = need.groupBy(*GROUP).agg(F.max("N").alias("N"), F.max("M").alias("limit"))
-    orders = sample_order(groups, order)
-    pos = dense_positions(need, ["run_id", "stage_key"], "M").select("run_id", "stage_key", "position")
-    return need.join(pos, ["run_id", "stage_key"]).join(orders, [*GROUP, "position"])
+    return sample_order(groups, order).join(F.broadcast(need), GROUP).where(F.col("position") < F.col("M"))
+
+
+def repeated_positions(runs: DataFrame, order: str = "exact", passes: int = 1 << 16) -> DataFrame:
+    """The positions 0 to M - 1 of each run, whose order starts again after N samples.
+
+    ``run_id, position, sample_id, pass_no``. A sample of the order becomes its
+    positions in up to ``passes`` passes at once, so only the order is moved.
+    """
+    need = write_scratch_table(runs.where((F.col("N") > 0) & (F.col("M") > 0)), "run-bounds")
+    groups = need.groupBy(*GROUP).agg(F.max("N").alias("N"), F.max(F.least("M", "N")).alias("limit"))
+    last = lambda slot: F.floor((F.col("M") - 1 - slot) / F.col("N"))
+    blocks = need.select("run_id", *GROUP, "N", "M", F.explode(F.sequence(F.lit(0).cast("long"), last(F.lit(0)), F.lit(passes).cast("long"))).alias("_from"))
+    rows = sample_order(groups, order).withColumnRenamed("position", "_slot").join(F.broadcast(blocks), GROUP).where(
+        F.col("_slot") + F.col("_from") * F.col("N") < F.col("M"))
+    numbers = F.sequence("_from", F.least(F.col("_from") + passes - 1, last(F.col("_slot"))))
+    return spread(rows, "run_id", "_slot", "_from").select(
+        "run_id", "N", "_slot", "sample_id", F.explode(numbers).alias("pass_no")).select(
+        "run_id", (F.col("_slot") + F.col("pass_no") * F.col("N")).alias("position"), "sample_id", "pass_no")
 
 
 def schedule(positions: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shardloom.jobs import training
 from shardloom.operators.passes import permute
-from shardloom.operators.stages import serve_bounds, fresh_progress
+from shardloom.operators.stages import fresh_progress, repeated_positions, serve_bounds
 
 
 def test_every_order_is_a_permutation_and_can_be_undone():
@@ -45,6 +45,16 @@ def test_full_runs_serve_all_samples_equally_often(spark, sf0001):
             assert len(samples) == numbers[run, store]
 
 
+def test_runs_longer_than_their_store_start_the_order_again(spark):
+    lengths = {1: (3, 20), 2: (5, 5), 3: (5, 4), 4: (1, 9), 5: (0, 9), 6: (3, 0)}
+    runs = spark.createDataFrame([(r, n, 8, 42, n, m) for r, (n, m) in lengths.items()],
+                                 "run_id long, store_id long, sequence_length int, seed long, N long, M long")
+    want = {(r, p, int(np.random.RandomState(42).permutation(n)[p % n]), p // n) for r, (n, m) in lengths.items() if n for p in range(m)}
+    for passes in (1, 2, 100):
+        got = [tuple(r) for r in repeated_positions(runs, passes=passes).collect()]
+        assert len(got) == len(want) and set(got) == want
+
+
 def test_one_step_is_the_same_alone_and_in_the_whole_plan(spark, sf0001):
     v = training.TrainingView(spark, sf0001)
     whole = training.full_run_steps(v, last_step=30).where(F.col("step") == 17)
