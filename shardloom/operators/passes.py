@@ -59,8 +59,8 @@ def full_run_places(stages: DataFrame, first_step: int | None = None, last_step:
         F.min_by("seed", "start_step").over(run).alias("_seed"), size.alias("M"),
         ((low - F.col("start_step")) * F.col("G")).alias("_skipped"), ((high - low) * F.col("G")).cast("long").alias("_places"),
     ).where("_least > 0").drop("seed")
-    places = dense_positions(table, ["run_id", "stage_key"], "_places").withColumnRenamed("position", "_place")
-    return table.drop("_places").join(places.drop("_places"), ["run_id", "stage_key"]).select(
+    places = dense_positions(table, [c for c in table.columns if c != "_places"], "_places").withColumnRenamed("position", "_place")
+    return places.drop("_places").select(
         "*", (F.col("_skipped") + F.col("_place")).cast("long").alias("position"), F.col("_seed").alias("seed"),
     ).withColumn("served", (F.col("_earlier") + F.col("position")).cast("long")).drop(
         "_least", "_earlier", "_seed", "_skipped", "_place")

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shardloom.jobs import training
-from shardloom.operators.passes import permute
+from shardloom.operators.passes import full_run_places, permute
 from shardloom.operators.stages import fresh_progress, repeated_positions, serve_bounds
 
 
@@ -45,6 +45,16 @@ def test_full_runs_serve_all_samples_equally_often(spark, sf0001):
             assert len(samples) == numbers[run, store]
 
 
+def test_full_runs_join_no_positions(spark):
+    stage = spark.createDataFrame(
+        [(1, "a", "a", 7, 1, 3, 1, 100000, 2, 1, 1, 2, 8, 100000)],
+        "run_id long, stage_name string, stage_key string, store_id long, start_step long, N long, seed long, steps long,"
+        "dp int, micro_batch_size int, batch_accumulation_per_replica int, G long, sequence_length int, train_steps long")
+    places = full_run_places(stage)
+    assert "Join" not in places._jdf.queryExecution().optimizedPlan().toString()
+    assert places.count() == 200000
+
+
 def test_runs_longer_than_their_store_start_the_order_again(spark):
     lengths = {1: (3, 20), 2: (5, 5), 3: (5, 4), 4: (1, 9), 5: (0, 9), 6: (3, 0)}
     runs = spark.createDataFrame([(r, n, 8, 42, n, m) for r, (n, m) in lengths.items()],
