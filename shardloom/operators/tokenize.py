@@ -5,9 +5,12 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
@@ -80,6 +83,9 @@ class SubwordTokenizer:
         return cls("tokenizers", path, eos_id=max(ends), vocab_size=model.get_vocab_size(), special_as_text=True)
 
 
+#: Bytes of text or ids that a task encodes or decodes before it hands them on.
+SLICE = 1 << 20
+
 _MODELS: dict[SubwordTokenizer, object] = {}
 
 
@@ -113,30 +119,50 @@ def _load(spec: SubwordTokenizer):
     return model
 
 
-def _encode(spec: SubwordTokenizer, model, texts: list[str]) -> list[list[int]]:
+def _encode(spec: SubwordTokenizer, model, text: str) -> np.ndarray:
     if spec.kind == "sentencepiece":
-        return model.encode(texts)
-    if spec.kind == "tokenizers":
-        return [e.ids for e in model.encode_batch(texts, add_special_tokens=False)]
-    return model.encode_ordinary_batch(texts, num_threads=1)
+        ids = model.encode(text)
+    elif spec.kind == "tokenizers":
+        ids = model.encode(text, add_special_tokens=False).ids
+    else:
+        ids = model.encode_ordinary(text)
+    return np.array(ids, dtype=np.int32)
+
+
+def even_slices(batches: Iterator[pa.RecordBatch], column: str, most: int | None = None) -> Iterator[pa.RecordBatch]:
+    """All rows in smaller batches, whose texts or lists in ``column`` have ``most`` bytes or ids together.
+
+    A longer one comes alone. Spark bounds the rows of a batch, not their size.
+    """
+    most = most or SLICE
+    for batch in batches:
+        values = batch.column(column)
+        sizes = (pc.binary_length if pa.types.is_string(values.type) or pa.types.is_large_string(values.type) else pc.list_value_length)(values)
+        start, held = 0, 0
+        for i, size in enumerate(sizes.fill_null(0).to_pylist()):
+            if i > start and held + size > most:
+                yield batch.slice(start, i - start)
+                start, held = i, 0
+            held += size
+        yield batch.slice(start)
 
 
 def tokenize_subword(docs: DataFrame, spec: SubwordTokenizer, text_col: str = "text") -> DataFrame:
     """``doc_id, ids, n_tokens`` (plus other columns of ``docs`` but the text) with a pretrained subword tokenizer.
 
-    Runs in ``mapInArrow``: one Arrow batch of texts per encoder call, the
-    model loaded once per worker. Project and filter before calling, as
-    Catalyst cannot push through the Python task.
+    Runs in ``mapInArrow``, the model loaded once per worker. A worker holds the
+    encoder's result of one text and the ids of about ``SLICE`` bytes at a time.
+    Project and filter before calling, as Catalyst cannot push through the
+    Python task.
     """
     rest = [c for c in docs.columns if c != text_col]
 
     def encode(batches):
         model = _load(spec)
-        for batch in batches:
-            texts = batch.column(text_col).to_pylist()
-            if any(t is None for t in texts):
+        for batch in even_slices(batches, text_col):
+            if batch.column(text_col).null_count:
                 raise ValueError("null text reached the tokenizer")
-            ids = _encode(spec, model, texts)
+            ids = [_encode(spec, model, t.as_py()) for t in batch.column(text_col)]
             yield pa.RecordBatch.from_arrays(
                 [
                     *map(batch.column, rest),
