@@ -129,6 +129,10 @@ def _encode(spec: SubwordTokenizer, model, text: str) -> np.ndarray:
     return np.array(ids, dtype=np.int32)
 
 
+def _decode(spec: SubwordTokenizer, model, ids: list[int]) -> str:
+    return model.decode(ids, skip_special_tokens=False) if spec.kind == "tokenizers" else model.decode(ids)
+
+
 def even_slices(batches: Iterator[pa.RecordBatch], column: str, most: int | None = None) -> Iterator[pa.RecordBatch]:
     """All rows in smaller batches, whose texts or lists in ``column`` have ``most`` bytes or ids together.
 
@@ -180,14 +184,8 @@ def decode_subword(tokens: DataFrame, spec: SubwordTokenizer) -> DataFrame:
     """``doc_id, text`` decoded back from ``ids`` (for round-trip checks)."""
     def decode(batches):
         model = _load(spec)
-        for batch in batches:
-            ids = batch.column("ids").to_pylist()
-            if spec.kind == "sentencepiece":
-                texts = model.decode(ids)
-            elif spec.kind == "tokenizers":
-                texts = model.decode_batch(ids, skip_special_tokens=False)
-            else:
-                texts = [model.decode(x) for x in ids]
+        for batch in even_slices(batches, "ids"):
+            texts = [_decode(spec, model, ids.as_py()) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(texts, type=pa.string())], names=["doc_id", "text"]
             )
