@@ -2,32 +2,71 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardloom.functions import EOS_ID
 from shardloom.jobs.training import ORDER, TrainingView
-from shardloom.operators import audits
 from shardloom.operators import stages as st
 from shardloom.operators.replays import uneven_ranges
-from shardloom.operators.samples import assemble_samples, sample_pieces
 from shardloom.session import write_scratch_table
 
 SAMPLE = ["store_id", "sequence_length", "sample_id"]
+#: Stream positions whose chunks are profiled together.
+SPAN = 1 << 21
 
 
-def sample_profiles(samples: DataFrame, frequency: DataFrame, lengths: DataFrame, eos_id: int = EOS_ID) -> DataFrame:
-    """``n_eos, loss`` of each sample's labels: its separators, and the summed loss of a model that knows only frequencies.
+def _profile_span(eos_id: int):
+    """Sums over the part of each sample that a span of a store's stream holds, for every shape of run."""
+    def run(chunks: pa.Table, tokens: pa.Table) -> pa.Table:
+        ids = pc.list_flatten(chunks["ids"])
+        sizes = pc.list_value_length(chunks["ids"]).to_numpy().astype(np.int64)
+        place = np.arange(len(ids)) + np.repeat(chunks["cstart"].to_numpy() - np.cumsum(sizes) + sizes, sizes)
+        place, ids = place[pc.is_valid(ids).to_numpy()], ids.drop_null().to_numpy()
+        order = np.argsort(tokens["token_id"].to_numpy())
+        loss = tokens["loss"].to_numpy()[order][np.searchsorted(tokens["token_id"].to_numpy()[order], ids)]
+        out = []
+        for shape in chunks["shapes"][0].as_py() if len(ids) else []:
+            sample, offset = np.divmod(place, shape["sequence_length"] + 1)
+            first = np.flatnonzero(np.r_[True, sample[1:] != sample[:-1]])
+            total = lambda x: np.add.reduceat(x, first, dtype=x.dtype if x.dtype == np.float64 else np.int64)
+            out.append(pa.table({
+                "store_id": np.full(len(first), chunks["store_id"][0].as_py()),
+                "sequence_length": np.full(len(first), shape["sequence_length"], np.int32),
+                "vocab_size": np.full(len(first), shape["vocab_size"], np.int64), "sample_id": sample[first],
+                "n_eos": total((offset > 0) & (ids == eos_id)), "out_of_vocab": total((ids < 0) | (ids >= shape["vocab_size"])),
+                "loss": total(np.where(offset > 0, loss, 0.0))}))
+        return pa.concat_tables(out) if out else PROFILE.empty_table()
+    return run
 
-    A sample's ids are counted where the sample was put together, so that the
-    join with the frequencies moves each different id once.
+
+PROFILE = pa.schema([("store_id", pa.int64()), ("sequence_length", pa.int32()), ("vocab_size", pa.int64()), ("sample_id", pa.int64()),
+                     ("n_eos", pa.int64()), ("out_of_vocab", pa.int64()), ("loss", pa.float64())])
+
+
+def sample_profiles(positions: DataFrame, lengths: DataFrame, shapes: DataFrame, eos_id: int = EOS_ID) -> DataFrame:
+    """``n_eos, out_of_vocab, loss`` of each sample for every ``store_id, sequence_length, vocab_size`` of ``shapes``.
+
+    Separators and loss are those of the labels; the loss is summed, for a model that
+    knows only frequencies. The stream is cut into spans. Each gets the frequencies of
+    the ids that it holds, so that no row is moved for a single id of a sample.
     """
-    labels = samples.select(*SAMPLE, F.explode(F.slice("ids", 2, F.col("sequence_length")).cast("array<long>")).alias("token_id"))
-    counted = labels.groupBy(*SAMPLE, "token_id").agg(F.count("*").alias("_times"))
-    surprise = frequency.join(lengths, "store_id").select("store_id", "token_id", (-F.log(F.col("n") / F.col("T"))).alias("_loss"))
-    return counted.join(surprise, ["store_id", "token_id"]).groupBy(*SAMPLE).agg(
-        F.sum(F.when(F.col("token_id") == eos_id, F.col("_times")).otherwise(0)).alias("n_eos"),
-        F.sum(F.col("_times") * F.col("_loss")).alias("loss"))
+    span = ["store_id", "_span"]
+    lists = shapes.groupBy("store_id").agg(F.collect_set(F.struct("sequence_length", "vocab_size")).alias("shapes"))
+    chunks = write_scratch_table(positions.where("n > 0").join(F.broadcast(lists), "store_id").select(
+        "store_id", F.floor(F.col("cstart") / SPAN).alias("_span"), "cstart", "ids", "shapes").repartition(*span), "placed-chunks")
+    counted = chunks.select(*span, F.explode("ids").alias("token_id")).where("token_id is not null").groupBy(
+        *span, "token_id").agg(F.count("*").alias("_n"))
+    n = F.sum("_n").over(Window.partitionBy("store_id", "token_id"))
+    surprise = counted.withColumn("_all", n).join(F.broadcast(lengths), "store_id").select(
+        F.col("store_id").alias("_store"), F.col("_span").alias("_part"), "token_id", (-F.log(F.col("_all") / F.col("T"))).alias("loss"))
+    parts = chunks.groupBy(*span).cogroup(surprise.groupBy("_store", "_part")).applyInArrow(
+        _profile_span(eos_id),
+        "store_id long, sequence_length int, vocab_size long, sample_id long, n_eos long, out_of_vocab long, loss double")
+    return parts.groupBy(*SAMPLE, "vocab_size").agg(*(F.sum(c).alias(c) for c in ("n_eos", "out_of_vocab", "loss")))
 
 
 def profile_steps(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,23 +77,15 @@ def profile_steps(spark: SparkSession, folder: str) -> DataFrame:
     """
     v = TrainingView(spark, folder)
     served = st.schedule(st.stage_positions(st.serve_bounds(st.fresh_progress(v.stage_table())), ORDER))
-    plan = write_scratch_table(served.select("run_id", "stage_name", "step", *SAMPLE), "fresh-plan")
-    vocabularies = v.runs.select("run_id", "vocab_size")
-    wanted = write_scratch_table(plan.join(vocabularies, "run_id").groupBy(*SAMPLE).agg(F.min("vocab_size").alias("_least")), "served-samples")
-    pieces = sample_pieces(v.positions, v.counts()).join(wanted.select(*SAMPLE), SAMPLE, "left_semi")
-    samples = write_scratch_table(assemble_samples(pieces), "samples")
-    # Ids that some run's vocabulary lacks; each run then counts its own.
-    high = samples.join(wanted, SAMPLE).select(
-        *SAMPLE, F.filter("ids", lambda x: (x < 0) | (x >= F.col("_least"))).alias("_high"))
-    profiles = write_scratch_table(
-        sample_profiles(samples, audits.token_frequency(v.chunks), v.lengths).join(high, SAMPLE), "sample-profiles")
+    vocabularies = v.runs.select("run_id", F.col("vocab_size").cast("long").alias("vocab_size"))
+    plan = write_scratch_table(served.join(F.broadcast(vocabularies), "run_id").select(
+        "run_id", "stage_name", "step", *SAMPLE, "vocab_size"), "fresh-plan")
+    profiles = sample_profiles(v.positions, v.lengths, plan.select("store_id", "sequence_length", "vocab_size").distinct())
     first = F.min("step").over(Window.partitionBy("run_id", "store_id", "sample_id"))
-    outside = F.size(F.filter("_high", lambda x: (x < 0) | (x >= F.col("vocab_size"))))
-    return plan.withColumn("_first", first).join(vocabularies, "run_id").join(profiles, SAMPLE).groupBy("run_id", "step", "stage_name").agg(
+    return plan.withColumn("_first", first).join(profiles, [*SAMPLE, "vocab_size"]).groupBy("run_id", "step", "stage_name").agg(
         F.count("*").alias("samples"), F.count_if(F.col("step") > F.col("_first")).alias("repeated_samples"),
-        F.sum("n_eos").cast("long").alias("n_eos"), F.sum(outside).cast("long").alias("out_of_vocab"),
-        (F.sum("loss") / F.sum("sequence_length")).alias("baseline_loss")).select(
-        "run_id", "step", "stage_name", "samples", "repeated_samples", "n_eos", "out_of_vocab", "baseline_loss")
+        F.sum("n_eos").cast("long").alias("n_eos"), F.sum("out_of_vocab").cast("long").alias("out_of_vocab"),
+        (F.sum("loss") / F.sum("sequence_length")).alias("baseline_loss"))
 
 
 def replayed_samples(spark: SparkSession, folder: str) -> DataFrame:

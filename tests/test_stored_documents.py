@@ -96,6 +96,24 @@ def test_step_profiles(spark, folder):
         seen[run].update(served)
 
 
+def test_samples_are_profiled_across_spans(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "SPAN", 5)
+    stream = [7, 3, 9, 9, 3, -1, 8, 7, 7, 3, 12, 9, 9, 4]
+    rows = [(1, at, len(stream[at:at + 4]), stream[at:at + 4]) for at in range(0, len(stream), 4)]
+    positions = spark.createDataFrame([*rows, (2, 0, 1, [5])], "store_id long, cstart long, n long, ids array<int>")
+    lengths = spark.createDataFrame([(1, len(stream)), (2, 1)], "store_id long, T long")
+    shapes = spark.createDataFrame([(1, 2, 9), (1, 6, 9), (1, 6, 13)], "store_id long, sequence_length int, vocab_size long")
+    got = {tuple(r)[:4]: r for r in profiles.sample_profiles(positions, lengths, shapes).select(
+        *profiles.SAMPLE, "vocab_size", "n_eos", "out_of_vocab", "loss").collect()}
+    for length, vocabulary in ((2, 9), (6, 9), (6, 13)):
+        for j in range(len(stream) // (length + 1)):
+            ids = stream[j * (length + 1):(j + 1) * (length + 1)]
+            r = got[1, length, j, vocabulary]
+            assert (r["n_eos"], r["out_of_vocab"]) == (ids[1:].count(3), sum(not 0 <= x < vocabulary for x in ids))
+            assert r["loss"] == pytest.approx(-sum(math.log(stream.count(x) / len(stream)) for x in ids[1:]))
+    assert {k[0] for k in got} == {1}
+
+
 def test_grown_store_by_crawl(spark, folder):
     assert_same(growing.grow_store_by_crawl(spark, folder), folder, growing.GROW_STORE_BY_CRAWL_SQL)
 
