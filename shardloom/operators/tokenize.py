@@ -119,14 +119,15 @@ def _load(spec: SubwordTokenizer):
     return model
 
 
-def _encode(spec: SubwordTokenizer, model, text: str) -> np.ndarray:
+def _encode(spec: SubwordTokenizer, model, texts: list[str]) -> list[np.ndarray]:
+    """The ids of each text, encoded one by one, since an encoder's full result takes far more memory than the ids."""
     if spec.kind == "sentencepiece":
-        ids = model.encode(text)
+        encode = model.encode
     elif spec.kind == "tokenizers":
-        ids = model.encode(text, add_special_tokens=False).ids
+        encode = lambda text: model.encode(text, add_special_tokens=False).ids
     else:
-        ids = model.encode_ordinary(text)
-    return np.array(ids, dtype=np.int32)
+        encode = model.encode_ordinary
+    return [np.array(encode(t), dtype=np.int32) for t in texts]
 
 
 def _decode(spec: SubwordTokenizer, model, ids: list[int]) -> str:
@@ -166,7 +167,7 @@ def tokenize_subword(docs: DataFrame, spec: SubwordTokenizer, text_col: str = "t
         for batch in even_slices(batches, text_col):
             if batch.column(text_col).null_count:
                 raise ValueError("null text reached the tokenizer")
-            ids = [_encode(spec, model, t.as_py()) for t in batch.column(text_col)]
+            ids = _encode(spec, model, batch.column(text_col).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [
                     *map(batch.column, rest),
