@@ -33,8 +33,10 @@ from shardloom.session import write_scratch_table
 
 #: Documents in a group, about.
 GROUP = 64
-#: Shingles whose tokens one task brings together.
-PART_SHINGLES = 5_000_000
+#: Shingles whose tokens one task brings together, about; it takes some 100 bytes for each.
+PART_SHINGLES = 1_000_000
+#: Tokens that are packed at once.
+PACKED_TOKENS = 1_000_000
 #: Slices of a set beyond those that partners can differ in, in percent of these; the most frequent are left out again.
 SPARE = 50
 #: Bits that tell which documents to open; they are broadcast, 64 to a row, so that is a million small rows at most.
@@ -173,8 +175,11 @@ def _some_close(one: list[dict], other: list[dict], percent: int) -> bool:
 def _bound(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = [a is not None and _qualifies(a, b, percent) and _qualifies(b, a, percent) and _some_close(a, b, percent)
-                    for a, b in zip(batch.column("members").to_pylist(), batch.column("other_members").to_pylist(), strict=True)]
+            good = []
+            # One pair at a time: as Python objects, the sketches of a whole batch take many times its size.
+            for one, other in zip(batch.column("members"), batch.column("other_members"), strict=True):
+                a, b = one.as_py(), other.as_py()
+                good.append(_qualifies(a, b, percent) and _qualifies(b, a, percent) and _some_close(a, b, percent))
             yield batch.select(["_group", "_other"]).filter(pa.array(good, pa.bool_()))
     return run
 
@@ -194,26 +199,37 @@ def describe(docs: DataFrame, words: int) -> DataFrame:
         run, "doc_id long, n_shingles long, _one long, _two long, _least long, _bits binary")
 
 
+def _pack_tokens(sets: dict[int, tuple[np.ndarray, np.ndarray]], parts: int) -> pa.RecordBatch:
+    """A row for each part that some tokens of ``sets`` belong to."""
+    tokens = np.concatenate([t for t, _ in sets.values()]).view(np.uint64)
+    cuts = np.concatenate([c for _, c in sets.values()])
+    owners = np.repeat(np.array(list(sets), np.int64), [len(t) for t, _ in sets.values()])
+    part = (tokens % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    found, first = np.unique(part[order], return_index=True)
+    split = np.split(order, first[1:])
+    # Ten bits name the cut; names come again after 64 size classes, never within one set. The others hold the spare tokens.
+    short = ((cuts >> 32 << 22) + np.minimum(cuts & 0xFFFFFFFF, (1 << 22) - 1)).astype(np.uint32)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(found, pa.int64()), *(pa.array([x[k].tobytes() for k in split], pa.binary()) for x in (tokens, owners, short))],
+        names=["part", "tokens", "owners", "cuts"])
+
+
 def matrix_tokens(docs: DataFrame, words: int, percent: int, parts: int) -> DataFrame:
-    """The tokens of all sets with the sets that have them, packed by part; equal sets count once in a batch."""
+    """The tokens of all sets with the sets that have them, packed by part; equal sets of a batch mostly count once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slicer = SetSlicer(percent)
         for batch in batches:
-            sets = {_identity(s)[0]: slicer.tokens(s) for s in shingle_sets(batch.column("text"), words) if len(s)}
-            if not sets:
-                continue
-            tokens = np.concatenate([t for t, _ in sets.values()]).view(np.uint64)
-            cuts = np.concatenate([c for _, c in sets.values()])
-            owners = np.repeat(np.array(list(sets), np.int64), [len(t) for t, _ in sets.values()])
-            part = (tokens % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            found, first = np.unique(part[order], return_index=True)
-            split = np.split(order, first[1:])
-            # Ten bits name the cut; names come again after 64 size classes, never within one set. The others hold the spare tokens.
-            short = ((cuts >> 32 << 22) + np.minimum(cuts & 0xFFFFFFFF, (1 << 22) - 1)).astype(np.uint32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found, pa.int64()), *(pa.array([x[k].tobytes() for k in split], pa.binary()) for x in (tokens, owners, short))],
-                names=["part", "tokens", "owners", "cuts"])
+            sets, size = {}, 0
+            for s in shingle_sets(batch.column("text"), words):
+                if len(s) and (one := _identity(s)[0]) not in sets:
+                    sets[one] = slicer.tokens(s)
+                    size += len(sets[one][0])
+                if size >= PACKED_TOKENS:
+                    yield _pack_tokens(sets, parts)
+                    sets, size = {}, 0
+            if sets:
+                yield _pack_tokens(sets, parts)
 
     return docs.select("text").mapInArrow(run, "part long, tokens binary, owners binary, cuts binary")
 

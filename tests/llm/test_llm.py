@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -129,6 +130,26 @@ def test_pages_of_one_template_meet_in_few_pairs(spark):
     assert got == {i: i if i < 600 else (i - 600) * 10 for i in range(len(pages))}
 
 
+def peak_mb(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_near_duplicate_tasks_take_little_memory():
+    """A part of the matrix, and a batch with many pairs of groups of made-up sketches."""
+    n, rng = shingle_join.PART_SHINGLES, np.random.default_rng(1)
+    part = pa.table({"tokens": [rng.integers(1 << 62, size=n).tobytes()], "owners": [np.arange(n).tobytes()], "cuts": [bytes(4 * n)]})
+    assert peak_mb(lambda: shingle_join._shared_tokens(part)) < 150
+
+    groups = [[{"n": 100, "bits": rng.bytes(32), "component": 64 * g + i} for i in range(64)] for g in range(2)]
+    batch = pa.RecordBatch.from_pydict({"_group": [1] * 300, "_other": [2] * 300, "members": groups[:1] * 300, "other_members": groups[1:] * 300})
+    assert peak_mb(lambda: list(shingle_join._bound(80)(iter([batch])))) < 5
+
+
 def test_documents_with_a_shared_or_missing_id_are_told_apart(spark):
     text = " ".join(f"w{i}" for i in range(80))
     rows = [(3, text), (5, text + " more"), (5, "another text about quite different things"), (None, text + " end"), (None, "alone"), (None, None)]
